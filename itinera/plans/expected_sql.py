@@ -220,10 +220,10 @@ CONTENT_EMBEDDINGS_BY_INDEX_SQL = f"""WITH {CLICKS_CTE}, {COUNTS_CTE}, {VOCABULA
 SELECT v.tour_index, c.description_embeddings FROM vocabulary v JOIN content c USING (tour_id)"""
 
 CONTENT_EMBEDDING_MATRIX_SQL = f"""WITH {CLICKS_CTE}, {COUNTS_CTE}, {VOCABULARY_CTE}, {CONTENT_CTE}
-SELECT 0 AS item_index, CAST(list_transform(range({CONTENT_DIM}), x -> 0.0) AS FLOAT[]) AS embedding
+SELECT 0 AS item_index, CAST(list_transform(range({CONTENT_DIM}), lambda x: 0.0) AS FLOAT[]) AS embedding
 UNION ALL
 SELECT v.tour_index, coalesce(c.description_embeddings,
-       CAST(list_transform(range({CONTENT_DIM}), x -> 0.0) AS FLOAT[]))
+       CAST(list_transform(range({CONTENT_DIM}), lambda x: 0.0) AS FLOAT[]))
 FROM vocabulary v LEFT JOIN content c USING (tour_id)"""
 
 CONTENT_EMBEDDING_COVERAGE_SQL = f"""WITH {CLICKS_CTE}, {COUNTS_CTE}, {VOCABULARY_CTE}, {CONTENT_CTE}
@@ -234,3 +234,23 @@ SELECT (SELECT COUNT(*) FROM vocabulary) AS vocabulary_size,
        (SELECT COUNT(*) FROM tour_content_embeddings
          WHERE description_embeddings IS NULL OR len(description_embeddings) <> {CONTENT_DIM}
             OR list_count(description_embeddings) <> {CONTENT_DIM}) AS unusable_rows"""
+
+SESSION_CONTENT_VECTORS_SQL = f"""WITH {CLICKS_CTE}, {COUNTS_CTE}, {NARRATIVES_CTE}, {CONTENT_CTE},
+keyed AS (
+    SELECT platform, locale_code, visitor_id, session_id, narrative,
+           ROW_NUMBER() OVER () AS rid FROM narratives
+),
+tokens AS (
+    SELECT rid, len(narrative) AS n, CAST(substr(unnest(narrative), 2) AS BIGINT) AS tour_id FROM keyed
+),
+cells AS (
+    SELECT t.rid, t.n, d.dim, SUM(c.description_embeddings[d.dim + 1]) AS s
+    FROM tokens t JOIN content c USING (tour_id), range({CONTENT_DIM}) d(dim)
+    GROUP BY t.rid, t.n, d.dim
+),
+sums AS (
+    SELECT rid, list(CAST(s AS DOUBLE) / n ORDER BY dim) AS vector FROM cells GROUP BY rid
+)
+SELECT k.platform, k.locale_code, k.visitor_id, k.session_id,
+       coalesce(s.vector, list_transform(range({CONTENT_DIM}), lambda x: CAST(0.0 AS DOUBLE))) AS vector
+FROM keyed k LEFT JOIN sums s USING (rid)"""

@@ -146,3 +146,117 @@ def with_dataset(params: JobParams = DEFAULT, **changes) -> JobParams:
     from dataclasses import replace
 
     return replace(params, dataset=DatasetParams(**{**params.dataset.__dict__, **changes}))
+
+
+# ---------------------------------------------------------------- validation and round trips
+
+
+def validate_event_payloads(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
+    """Raw view rows that cannot form a token, written to the quarantine folder."""
+    from itinera.operators.validation import destination_payload_failures, tour_payload_failures
+
+    layout = TableLayout(data_dir)
+    failures = (
+        tour_payload_failures(spark.read.parquet(layout.path("tour_page_views")), "tour_page_views")
+        .unionByName(tour_payload_failures(spark.read.parquet(layout.path("tour_page_views_legacy")), "tour_page_views_legacy"))
+        .unionByName(destination_payload_failures(spark.read.parquet(layout.path("destination_page_views")), "destination_page_views"))
+    )
+    path = output_dir(spark, "quarantine", "event_payloads")
+    failures.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def narratives_json_roundtrip(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
+    """Narratives and vocabulary written as JSON Lines; the narratives read back with the declared schema."""
+    from itinera.schemas import NARRATIVE_SCHEMA
+    from itinera.sources.jsonl import read_jsonl, write_jsonl
+
+    build = _build(spark, data_dir, params)
+    base = output_dir(spark, "json_roundtrip")
+    write_jsonl(build.vocabulary, f"{base}/vocabulary")
+    write_jsonl(build.narratives, f"{base}/narratives")
+    return read_jsonl(spark, f"{base}/narratives", NARRATIVE_SCHEMA)
+
+
+# ---------------------------------------------------------------- content vectors and encodings
+
+
+def _content(spark: SparkSession, data_dir: str, params: JobParams) -> DataFrame:
+    from itinera.operators.content import clean_content
+
+    return clean_content(spark.read.parquet(TableLayout(data_dir).content_embeddings), params.content.dimension)
+
+
+def clean_content_embeddings(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
+    """One latest usable vector per tour, written as the catalog later jobs read."""
+    path = output_dir(spark, "content", "clean")
+    _content(spark, data_dir, params).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def validate_content_embeddings(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
+    """Unusable embedding rows and tours with conflicting latest vectors, written aside."""
+    from itinera.operators.content import validate_content
+
+    bad = validate_content(spark.read.parquet(TableLayout(data_dir).content_embeddings), params.content.dimension)
+    path = output_dir(spark, "quarantine", "content_embeddings")
+    bad.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def content_embeddings_by_index(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
+    """Vocabulary index and content vector of each vocabulary tour that has one."""
+    from itinera.operators.content import content_by_index
+
+    return content_by_index(_build(spark, data_dir, params).vocabulary, _content(spark, data_dir, params))
+
+
+def content_embedding_matrix(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
+    """One content vector per index 0..V, zeros where a tour has none."""
+    from itinera.operators.content import content_matrix
+
+    return content_matrix(_build(spark, data_dir, params).vocabulary, _content(spark, data_dir, params),
+                          params.content.dimension)
+
+
+def content_embedding_coverage(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
+    """How many vocabulary tours have a content vector, and how many rows are unusable."""
+    from itinera.operators.content import content_coverage
+
+    raw = spark.read.parquet(TableLayout(data_dir).content_embeddings)
+    return content_coverage(_build(spark, data_dir, params).vocabulary, _content(spark, data_dir, params), raw,
+                            params.content.dimension)
+
+
+def session_content_vectors(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
+    """Average content vector of each narrative over its full length."""
+    from itinera.operators.content import session_content_vectors as _vectors
+
+    return _vectors(_build(spark, data_dir, params).narratives, _content(spark, data_dir, params),
+                    params.content.dimension)
+
+
+def narrative_index_sequences(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
+    """Each narrative as vocabulary indices, in order, repeats kept; unknown tokens fail."""
+    from itinera.operators.encoding import encode_narratives
+
+    build = _build(spark, data_dir, params)
+    return encode_narratives(build.narratives, build.vocabulary, "error").drop("n_dropped")
+
+
+def session_multi_hot(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
+    """Each narrative as its sorted set of vocabulary indices, with the model width V+1."""
+    from itinera.operators.encoding import encode_narratives, multi_hot
+
+    build = _build(spark, data_dir, params)
+    vocab_size = build.vocabulary.count()
+    return multi_hot(encode_narratives(build.narratives, build.vocabulary, "error"), vocab_size)
+
+
+def mixed_narrative_index_sequences(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
+    """Mixed narratives as tour indices; location tokens are dropped and counted."""
+    from itinera.operators.encoding import encode_narratives
+
+    build = _build(spark, data_dir, params)
+    mixed = compute_mixed_narratives(spark, data_dir, params)
+    return encode_narratives(mixed, build.vocabulary, "drop")

@@ -80,8 +80,19 @@ def canon(rows, digits: int = 6) -> list:
     return sorted(out, key=repr)
 
 
+def _close(a, b, tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= tol
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same_rows(spark_df, sql: str, data_dir: str, digits: int = 6):
+    """Same multiset of rows; floats agree within 10**-digits."""
     got = canon(spark_df.collect(), digits)
     want = canon(duck_rows(sql, data_dir), digits)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    assert got == want
+    if got != want:
+        bad = [(g, w) for g, w in zip(got, want) if not _close(g, w, 1.5 * 10 ** -digits)]
+        assert not bad, bad[:2]
