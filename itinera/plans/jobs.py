@@ -260,3 +260,113 @@ def mixed_narrative_index_sequences(spark: SparkSession, data_dir: str, params:
     build = _build(spark, data_dir, params)
     mixed = compute_mixed_narratives(spark, data_dir, params)
     return encode_narratives(mixed, build.vocabulary, "drop")
+
+
+# ---------------------------------------------------------------- similarity
+
+
+def _content_candidates(spark: SparkSession, data_dir: str, params: JobParams) -> DataFrame:
+    from itinera.operators.content import content_by_index
+
+    vocab = _build(spark, data_dir, params).vocabulary
+    by_index = content_by_index(vocab, _content(spark, data_dir, params))
+    return by_index.join(vocab, "tour_index")
+
+
+def _neighbour_columns(top: DataFrame) -> DataFrame:
+    return top.select(F.col("item").alias("tour_token"), F.col("neighbour").alias("neighbour_token"), "rank", "similarity")
+
+
+def content_similar_tours(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
+    """The 10 most content-similar vocabulary tours of every vocabulary tour with a vector."""
+    from itinera.operators.similarity import exact_top_k
+
+    sim = params.similarity
+    top = exact_top_k(_content_candidates(spark, data_dir, params), "tour_token", "tour_index",
+                      "description_embeddings", sim.k, sim.block_size)
+    return _neighbour_columns(top)
+
+
+def approx_content_similar_tours(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
+    """Approximate content neighbours by cluster probing, for catalogues too large for all pairs."""
+    from itinera.operators.similarity import approximate_top_k
+
+    sim = params.similarity
+    top = approximate_top_k(_content_candidates(spark, data_dir, params), "tour_token", "tour_index",
+                            "description_embeddings", sim.k, sim.n_clusters, sim.n_probe, sim.block_size, sim.seed)
+    return _neighbour_columns(top)
+
+
+# ---------------------------------------------------------------- Word2Vec
+
+
+def _word2vec(spark: SparkSession, data_dir: str, params: JobParams):
+    """The fitted model, or None when no token occurs often enough."""
+    from itinera.models.word2vec import EmptyVocabularyError, fit_word2vec
+
+    narratives = _build(spark, data_dir, params).narratives
+    try:
+        return fit_word2vec(narratives, params.word2vec), narratives
+    except EmptyVocabularyError:
+        return None, narratives
+
+
+def w2v_vocabulary(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
+    """Tokens a Word2Vec fit keeps, with their occurrence counts."""
+    from itinera.models.word2vec import token_counts
+
+    return token_counts(_build(spark, data_dir, params).narratives, params.word2vec.min_count)
+
+
+def train_word2vec(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
+    """Fit Word2Vec on the narratives, save the model, and return its word table.
+
+    With no token frequent enough there is no model; the word table is empty.
+    """
+    from itinera.models.word2vec import save_model, word_vectors
+
+    model, _ = _word2vec(spark, data_dir, params)
+    if model is None:
+        return spark.createDataFrame([], "word string, vector array<float>")
+    save_model(model, output_dir(spark, "word2vec", "model"))
+    return word_vectors(model)
+
+
+def w2v_tour_vectors(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
+    """Each known tour's learned vector keyed by tour id."""
+    from itinera.functions.tokens import token_tour_id
+
+    model, _ = _word2vec(spark, data_dir, params)
+    if model is None:
+        return spark.createDataFrame([], "tour_id bigint, word string, vector array<double>")
+    return model.getVectors().select(
+        token_tour_id("word").alias("tour_id"), "word", F.col("vector").cast("string").alias("_v")
+    ).drop("_v").join(_vector_table(model), "word").select("tour_id", "word", "vector")
+
+
+def _vector_table(model) -> DataFrame:
+    from pyspark.ml.functions import vector_to_array
+
+    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
+
+
+def w2v_session_embeddings(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
+    """Each narrative's average token vector over its full length."""
+    from itinera.models.word2vec import session_embeddings, zero_embeddings
+
+    model, narratives = _word2vec(spark, data_dir, params)
+    if model is None:
+        return zero_embeddings(narratives, params.word2vec.vector_size)
+    return session_embeddings(model, narratives)
+
+
+def w2v_similar_tours(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
+    """The 10 nearest tokens of every model token by cosine similarity; ties by smaller token."""
+    from itinera.operators.similarity import exact_top_k
+
+    model, _ = _word2vec(spark, data_dir, params)
+    if model is None:
+        return spark.createDataFrame([], "word string, rank int, neighbour string, similarity double")
+    sim = params.similarity
+    top = exact_top_k(_vector_table(model), "word", "word", "vector", sim.k, sim.block_size)
+    return top.select(F.col("item").alias("word"), "rank", "neighbour", "similarity")
