@@ -370,3 +370,38 @@ def w2v_similar_tours(spark: SparkSession, data_dir: str, params: JobParams = DE
     sim = params.similarity
     top = exact_top_k(_vector_table(model), "word", "word", "vector", sim.k, sim.block_size)
     return top.select(F.col("item").alias("word"), "rank", "neighbour", "similarity")
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_dir(spark: SparkSession, name: str, data_dir: str, params: JobParams) -> str:
+    from itinera.streaming.jobs import state_tag
+
+    return output_dir(spark, "streams", name, state_tag(data_dir, params.dataset))
+
+
+def streaming_tour_clicks(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
+    """Ingest both tour view tables as a stream into the clean click table."""
+    from itinera.streaming.jobs import ingest_clicks
+
+    base = _stream_dir(spark, "tour_clicks", data_dir, params)
+    return ingest_clicks(spark, TableLayout(data_dir).tour_views, params.dataset, f"{base}/table", f"{base}/checkpoint")
+
+
+def streaming_tour_visitor_counts(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
+    """Per-tour distinct visitor and view counts kept current from the view stream."""
+    from itinera.streaming.jobs import maintain_visitor_counts
+
+    base = _stream_dir(spark, "tour_visitor_counts", data_dir, params)
+    return maintain_visitor_counts(spark, TableLayout(data_dir).tour_views, params.dataset, f"{base}/changes",
+                                   f"{base}/checkpoint")
+
+
+def streaming_session_narratives(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
+    """Session narratives kept current from the view stream."""
+    from itinera.streaming.jobs import maintain_narratives
+
+    base = _stream_dir(spark, "session_narratives", data_dir, params)
+    return maintain_narratives(spark, TableLayout(data_dir).tour_views, params.dataset, f"{base}/store",
+                               f"{base}/checkpoint")
