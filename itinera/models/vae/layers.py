@@ -127,7 +127,7 @@ def weights_from_table(weights: DataFrame, max_bytes: int) -> VaeWeights:
     dims = {r["layer"]: (r["rows"], r["cols"]) for r in shape}
     W = {t: np.zeros(d, dtype=np.float64) for t, d in dims.items()}
     b = {t: np.zeros(d[0], dtype=np.float64) for t, d in dims.items()}
-    for row in weights.toLocalIterator():
+    for row in weights.collect():
         W[row["layer"]][row["row"], :] = row["weights"]
         b[row["layer"]][row["row"]] = row["bias"]
     return VaeWeights(W, b)

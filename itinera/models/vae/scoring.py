@@ -52,7 +52,7 @@ def item_projection(spark: SparkSession, matrix: DataFrame, weights: VaeWeights)
 def score_vector(projection: DataFrame, n: int) -> np.ndarray:
     """The N content scores as one array (N doubles, the size of one model row)."""
     scores = np.zeros(n)
-    for row in projection.select("item_index", "score").toLocalIterator():
+    for row in projection.select("item_index", "score").collect():
         scores[row["item_index"]] = row["score"]
     return scores
 

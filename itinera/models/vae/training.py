@@ -73,7 +73,7 @@ def content_matrix_array(matrix: DataFrame, n: int, max_bytes: int) -> np.ndarra
     if 4 * n * dim > max_bytes:
         raise ValueError(f"content matrix of {n} x {dim} floats is above the {max_bytes}-byte limit")
     e = np.zeros((n, dim), dtype=np.float32)
-    for row in matrix.toLocalIterator():
+    for row in matrix.collect():
         e[row["item_index"]] = row["embedding"]
     return e
 
@@ -96,7 +96,7 @@ def _collect_gradients(summed: DataFrame, weights: VaeWeights) -> tuple[dict[str
     shapes = {f"W{t}": w.shape for t, w in weights.W.items()} | {f"b{t}": b.shape for t, b in weights.b.items()}
     flat = {name: np.zeros(int(np.prod(shape))) for name, shape in shapes.items()}
     loss, count = 0.0, 0
-    for row in summed.toLocalIterator():
+    for row in summed.collect():
         values = np.asarray(row["total"].toArray())
         if row["name"] == LOSS_ROW:
             loss, count = float(values[0]), int(round(values[1]))
@@ -168,7 +168,7 @@ def train(spark: SparkSession, sessions: DataFrame, matrix: DataFrame, initial:
     n_batches = max(1, math.ceil(n_sessions / train_params.batch_size))
     state = kernels.AdamState.zeros(weights)
     result = TrainResult(weights)
-    best, since_best = None, 0
+    stopper = EarlyStopping(train_params.patience)
     for epoch in range(1, train_params.epochs + 1):
         batch_id = F.pmod(F.xxhash64(F.lit(train_params.seed), F.lit(epoch), *[F.col(k) for k in keys]), F.lit(n_batches))
         epoch_dir = f"{staging}/epoch={epoch}"
@@ -190,20 +190,36 @@ def train(spark: SparkSession, sessions: DataFrame, matrix: DataFrame, initial:
             continue
         record.precision, record.recall = validate(validation, weights, e, params, keys)
         _keep_best(result, record, weights, train_params.n_saved)
-        if best is None or record.recall > best:
-            best, since_best = record.recall, 0
-        else:
-            since_best += 1
-            if since_best >= train_params.patience:
-                break
+        if stopper.should_stop(record.recall):
+            break
     e_bc.unpersist()
     return result
 
 
+class EarlyStopping:
+    """Stop after ``patience`` consecutive scores that do not beat the best so far."""
+
+    def __init__(self, patience: int):
+        self.patience = patience
+        self.best: float | None = None
+        self.stale = 0
+
+    def should_stop(self, score: float) -> bool:
+        if self.best is None or score > self.best:
+            self.best, self.stale = score, 0
+            return False
+        self.stale += 1
+        return self.stale >= self.patience
+
+
+def best_epochs(history: Sequence[EpochRecord], n_saved: int) -> set[int]:
+    """The ``n_saved`` epochs of highest recall; earlier epochs win ties."""
+    return {r.epoch for r in sorted(history, key=lambda r: (-r.recall, r.epoch))[:n_saved]}
+
+
 def _keep_best(result: TrainResult, record: EpochRecord, weights: VaeWeights, n_saved: int) -> None:
     """Keep the weights of the ``n_saved`` best epochs by recall; earlier epochs win ties."""
-    ranked = sorted(result.history, key=lambda r: (-r.recall, r.epoch))[:n_saved]
-    keep = {r.epoch for r in ranked}
+    keep = best_epochs(result.history, n_saved)
     for r in result.history:
         r.saved = r.epoch in keep
     if record.epoch in keep:

@@ -64,13 +64,18 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    A reliable checkpoint survives the loss of the executors that computed it,
-    unlike a cached or locally checkpointed copy.
+    The table survives the loss of the executors that computed it, unlike a
+    cached or locally checkpointed copy. Unlike an RDD checkpoint, which runs
+    the plan once to count and again to save, the plan runs once; the copy is
+    columnar and carries file sizes, so later size checks and join planning see
+    its real size.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/itinera-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def local_path(path: str) -> str:
