@@ -22,7 +22,7 @@ from itinera.config import SESSION_KEY
 from itinera.functions.tokens import event_token
 
 
-def _event_struct(strict: bool) -> F.Column:
+def _event_struct(strict: bool, extra: tuple[str, ...] = ()) -> F.Column:
     return F.struct(
         F.col("timestamp").alias("ts"),
         event_token(strict=strict).alias("token"),
@@ -30,23 +30,31 @@ def _event_struct(strict: bool) -> F.Column:
         F.col("location_id").cast("bigint").alias("location_id"),
         F.col("location_type").cast("string").alias("location_type"),
         F.col("event_name").alias("event_name"),
+        *[F.col(c) for c in extra],
     )
 
 
-def compute_narratives(clicks: DataFrame, min_narrative_size: int, group_by: tuple[str, ...] = (),
-                       strict: bool = True) -> DataFrame:
-    """One row per session with at least ``min_narrative_size`` tokens.
+def collect_session_events(clicks: DataFrame, group_by: tuple[str, ...] = (), extra: tuple[str, ...] = (),
+                           strict: bool = True) -> DataFrame:
+    """Grouping columns and ``_evs``: every click of the session as a struct, in narrative order.
 
-    ``group_by`` adds leading grouping columns, such as the split side. Events
-    whose name carries no token stay in ``events`` but add nothing to
-    ``narrative``.
+    ``extra`` carries more click columns inside each struct (such as the split
+    side), so several narrative sets can be cut from one grouping.
     """
     keys = [*group_by, *SESSION_KEY]
-    grouped = clicks.select(*keys, _event_struct(strict).alias("e")).groupBy(*keys).agg(
+    return clicks.select(*keys, _event_struct(strict, extra).alias("e")).groupBy(*keys).agg(
         F.array_sort(F.collect_list("e")).alias("_evs")
     )
+
+
+def narratives_from_events(grouped: DataFrame, min_narrative_size: int, keep=None,
+                           group_by: tuple[str, ...] = ()) -> DataFrame:
+    """Narratives from collected events, optionally keeping only events that pass ``keep``."""
+    keys = [*group_by, *SESSION_KEY]
+    evs = F.filter("_evs", keep) if keep is not None else F.col("_evs")
     return (
-        grouped.select(
+        grouped.select(*keys, evs.alias("_evs"))
+        .select(
             *keys,
             F.transform(
                 "_evs",
@@ -63,6 +71,18 @@ def compute_narratives(clicks: DataFrame, min_narrative_size: int, group_by: tup
     )
 
 
+def compute_narratives(clicks: DataFrame, min_narrative_size: int, group_by: tuple[str, ...] = (),
+                       strict: bool = True) -> DataFrame:
+    """One row per session with at least ``min_narrative_size`` tokens.
+
+    ``group_by`` adds leading grouping columns, such as the split side. Events
+    whose name carries no token stay in ``events`` but add nothing to
+    ``narrative``.
+    """
+    grouped = collect_session_events(clicks, group_by, strict=strict)
+    return narratives_from_events(grouped, min_narrative_size, group_by=group_by)
+
+
 def narrative_clicks_with_locations(popular_clicks: DataFrame, destination_clicks: DataFrame) -> DataFrame:
     """Popular tour clicks plus destination clicks, which skip the popularity filter."""
     tours = popular_clicks.drop("n_visitors")
@@ -73,3 +93,22 @@ def train_test_narratives(sided_clicks: DataFrame, min_narrative_size: int) -> D
     """Narratives per side from the train and test clicks only."""
     kept = sided_clicks.filter(F.col("side").isin("train", "test"))
     return compute_narratives(kept, min_narrative_size, group_by=("side",))
+
+
+def split_narrative_sets(sided_events: DataFrame, min_narrative_size: int) -> tuple[DataFrame, DataFrame]:
+    """All-session narratives and the train and test narratives, from one grouping.
+
+    ``sided_events`` comes from :func:`collect_session_events` over sided clicks
+    with ``extra=("side",)``. A session belongs to one visitor, so its clicks are
+    either train or discarded, or test or discarded; each side's narrative keeps
+    only that side's events, and the all-session narrative keeps every event.
+    """
+    def on_side(side: str):
+        return lambda e: e["side"] == F.lit(side)
+
+    everything = narratives_from_events(sided_events, min_narrative_size)
+    sides = [
+        narratives_from_events(sided_events, min_narrative_size, keep=on_side(side)).withColumn("side", F.lit(side))
+        for side in ("train", "test")
+    ]
+    return everything, sides[0].unionByName(sides[1])

@@ -2,11 +2,11 @@
 
 :class:`DatasetBuild` declares every intermediate table lazily, so a caller that
 needs only the narratives gets one plan from the scan to the grouping.
-:func:`prepare_dataset` runs the whole job: it materialises the popular clicks
-once in the shared checkpoint folder (the reference design rescanned the raw
-events for each of its eleven actions), then writes the vocabulary, the
-train and test narratives (one grouping, partitioned by side) and all
-narratives, and finally reports counts read from what it wrote.
+:func:`prepare_dataset` runs the whole job with two passes over the raw views
+(one for popularity, one for the popular clicks) and a single shuffle of the
+popular clicks by session: the grouped sessions, tagged with their split side,
+are materialised once and the all, train and test narrative sets are cut from
+them. The report counts are read back from what the job wrote.
 """
 
 from __future__ import annotations
@@ -18,7 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itinera.config import DatasetParams
-from itinera.operators.narratives import compute_narratives, train_test_narratives
+from itinera.operators.narratives import (
+    collect_session_events,
+    compute_narratives,
+    split_narrative_sets,
+)
 from itinera.operators.popularity import attach_popularity, popular_tours, tour_visitor_counts
 from itinera.operators.split import split_clicks
 from itinera.operators.vocabulary import build_vocabulary
@@ -63,15 +67,14 @@ class DatasetBuild:
         return compute_narratives(self.popular_clicks.drop("n_visitors"), self.params.min_narrative_size)
 
     @cached_property
-    def train_test_narratives(self) -> DataFrame:
-        return train_test_narratives(self.sided_clicks, self.params.min_narrative_size)
+    def sided_events(self) -> DataFrame:
+        """Each session's popular clicks, with their split side, in narrative order."""
+        return collect_session_events(self.sided_clicks, extra=("side",))
 
-    def materialise_popular_clicks(self) -> None:
-        """Freeze the popular clicks so every later table reads them, not the raw views."""
-        frozen = cut_lineage(self.popular_clicks)
-        self.__dict__["popular_clicks"] = frozen
-        for name in ("sided_clicks", "narratives", "train_test_narratives"):
-            self.__dict__.pop(name, None)
+    @cached_property
+    def train_test_narratives(self) -> DataFrame:
+        """Train and test narratives with their ``side``, from the one sided grouping."""
+        return split_narrative_sets(self.sided_events, self.params.min_narrative_size)[1]
 
 
 def dataset_counts(clicks_counts: DataFrame, popular_clicks: DataFrame, all_narratives: DataFrame,
@@ -139,10 +142,15 @@ def prepare_dataset(spark: SparkSession, layout: TableLayout, out_dir: str,
                     params: DatasetParams | None = None) -> PreparedDataset:
     """Run the whole dataset job and write its four outputs and a report below ``out_dir``.
 
-    Each output folder is replaced whole, so a rerun after a stop is safe.
+    The popular clicks, tagged with their split side, are grouped by session once;
+    that grouping is materialised in the shared checkpoint folder and the all,
+    train and test narrative sets are cut from it. Each output folder is replaced
+    whole, so a rerun after a stop is safe.
     """
     build = DatasetBuild(spark, layout, params)
-    build.materialise_popular_clicks()
+    p = build.params
+    sided_events = cut_lineage(build.sided_events)
+    everything, split = split_narrative_sets(sided_events, p.min_narrative_size)
     out = PreparedDataset(
         vocabulary_path=f"{out_dir}/vocabulary",
         all_path=f"{out_dir}/narratives/all",
@@ -150,8 +158,8 @@ def prepare_dataset(spark: SparkSession, layout: TableLayout, out_dir: str,
         report_path=f"{out_dir}/report",
     )
     write_jsonl(build.vocabulary, out.vocabulary_path)
-    write_jsonl(build.train_test_narratives, out.split_path, partition_by=("side",))
-    write_jsonl(build.narratives, out.all_path)
-    report = dataset_counts(build.counts, build.popular_clicks, out.all_narratives(spark), out.split_narratives(spark))
+    write_jsonl(split, out.split_path, partition_by=("side",))
+    write_jsonl(everything, out.all_path)
+    report = dataset_counts(build.counts, sided_events, out.all_narratives(spark), out.split_narratives(spark))
     write_jsonl(report.coalesce(1), out.report_path)
     return out

@@ -131,8 +131,13 @@ def event_tokens(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT
 
 def dataset_report(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Counts of the dataset job: tours, popular tours, visitors, vocabulary and set sizes."""
+    from itinera.operators.narratives import split_narrative_sets
+    from itinera.session import cut_lineage
+
     build = _build(spark, data_dir, params)
-    return dataset_counts(build.counts, build.popular_clicks, build.narratives, build.train_test_narratives)
+    events = cut_lineage(build.sided_events)
+    everything, split = split_narrative_sets(events, params.dataset.min_narrative_size)
+    return dataset_counts(build.counts, events, everything, split)
 
 
 def prepare_dataset(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
