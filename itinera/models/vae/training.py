@@ -65,6 +65,7 @@ class TrainResult:
     weights: VaeWeights
     history: list[EpochRecord] = field(default_factory=list)
     saved: dict[int, VaeWeights] = field(default_factory=dict)
+    batch_losses: list[tuple[int, int, float]] = field(default_factory=list)
 
 
 def content_matrix_array(matrix: DataFrame, n: int, max_bytes: int) -> np.ndarray:
@@ -169,26 +170,23 @@ def train(spark: SparkSession, sessions: DataFrame, matrix: DataFrame, initial:
     state = kernels.AdamState.zeros(weights)
     result = TrainResult(weights)
     stopper = EarlyStopping(train_params.patience)
+    n_validation = validation.count() if validation is not None else 0
     for epoch in range(1, train_params.epochs + 1):
-        batch_id = F.pmod(F.xxhash64(F.lit(train_params.seed), F.lit(epoch), *[F.col(k) for k in keys]), F.lit(n_batches))
-        epoch_dir = f"{staging}/epoch={epoch}"
-        prepared.withColumn("_batch", batch_id).write.mode("overwrite").partitionBy("_batch").parquet(epoch_dir)
-        epoch_sessions = spark.read.parquet(epoch_dir) if n_sessions else None
         losses = []
-        for b in range(n_batches):
-            if epoch_sessions is None:
-                break
-            batch = epoch_sessions.filter(F.col("_batch") == b)
+        for b, batch in enumerate(_epoch_batches(spark, prepared, n_sessions, n_batches, epoch, train_params, staging,
+                                                 keys), start=1):
             grads, loss, count = gradient_step(spark, batch, weights, e_bc, _scores, params, epoch, keys)
             if count == 0:
                 continue
             kernels.adam_step(weights, grads, state, params.learning_rate, params.beta1, params.beta2, params.eps)
             losses.append(loss)
+            result.batch_losses.append((epoch, b, loss))
         record = EpochRecord(epoch, float(np.mean(losses)) if losses else 0.0)
         result.history.append(record)
         if validation is None:
             continue
-        record.precision, record.recall = validate(validation, weights, e, params, keys)
+        if n_validation:
+            record.precision, record.recall = validate(validation, weights, e, params, keys)
         _keep_best(result, record, weights, train_params.n_saved)
         if stopper.should_stop(record.recall):
             break
@@ -196,6 +194,39 @@ def train(spark: SparkSession, sessions: DataFrame, matrix: DataFrame, initial:
     return result
 
 
+def _epoch_batches(spark: SparkSession, prepared: DataFrame, n_sessions: int, n_batches: int, epoch: int,
+                   train_params: TrainParams, staging: str, keys: Sequence[str]):
+    """The epoch's batches. Several batches are written partitioned by batch id so each step reads only its own."""
+    if n_sessions == 0:
+        return
+    if n_batches == 1:
+        yield prepared
+        return
+    batch_id = F.pmod(F.xxhash64(F.lit(train_params.seed), F.lit(epoch), *[F.col(k) for k in keys]), F.lit(n_batches))
+    epoch_dir = f"{staging}/epoch={epoch}"
+    prepared.withColumn("_batch", batch_id).write.mode("overwrite").partitionBy("_batch").parquet(epoch_dir)
+    epoch_sessions = spark.read.parquet(epoch_dir)
+    for b in range(n_batches):
+        yield epoch_sessions.filter(F.col("_batch") == b)
+
+
+def loss_history(spark: SparkSession, result: "TrainResult") -> DataFrame:
+    """Per-batch losses with the epoch's mean and the running mean over all batches so far.
+
+    Both means divide by the number of batches, not sessions, since each batch
+    loss is already a sum over its sessions.
+    """
+    from pyspark.sql import Window
+
+    rows = spark.createDataFrame(result.batch_losses, "epoch int, batch int, loss double")
+    running = Window.orderBy("epoch", "batch").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.select(
+        "epoch", "batch", "loss",
+        F.avg("loss").over(Window.partitionBy("epoch")).alias("epoch_mean_loss"),
+        F.avg("loss").over(running).alias("running_mean_loss"),
+    )
+
+
 class EarlyStopping:
     """Stop after ``patience`` consecutive scores that do not beat the best so far."""
 

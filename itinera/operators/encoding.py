@@ -50,6 +50,18 @@ def multi_hot(encoded: DataFrame, vocabulary_size: int, keys: Sequence[str] = SE
     )
 
 
+def dense_multi_hot(hot: DataFrame, width: int, keys: Sequence[str] = SESSION_KEY) -> DataFrame:
+    """The multi-hot set as a dense ML vector of ``width`` values, for estimators that need one.
+
+    This is N values per session; keep ``item_indices`` for anything large.
+    """
+    from pyspark.ml.functions import array_to_vector
+
+    slots = F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
+                        lambda i: F.when(F.array_contains("item_indices", i), F.lit(1.0)).otherwise(F.lit(0.0)))
+    return hot.select(*keys, array_to_vector(slots).alias("features"))
+
+
 def decode_indices(encoded: DataFrame, vocabulary: DataFrame, keys: Sequence[str] = SESSION_KEY) -> DataFrame:
     """Inverse of :func:`encode_narratives`: indices back to tokens, in order."""
     keys = list(keys)

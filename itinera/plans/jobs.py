@@ -189,7 +189,10 @@ def narratives_json_roundtrip(spark: SparkSession, data_dir: str, params: JobPar
 def _content(spark: SparkSession, data_dir: str, params: JobParams) -> DataFrame:
     from itinera.operators.content import clean_content
 
-    return clean_content(spark.read.parquet(TableLayout(data_dir).content_embeddings), params.content.dimension)
+    from itinera.sources.content import read_content_embeddings
+
+    return clean_content(read_content_embeddings(spark, TableLayout(data_dir).content_embeddings),
+                         params.content.dimension)
 
 
 def clean_content_embeddings(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
@@ -203,7 +206,10 @@ def validate_content_embeddings(spark: SparkSession, data_dir: str, params: JobP
     """Unusable embedding rows and tours with conflicting latest vectors, written aside."""
     from itinera.operators.content import validate_content
 
-    bad = validate_content(spark.read.parquet(TableLayout(data_dir).content_embeddings), params.content.dimension)
+    from itinera.sources.content import read_content_embeddings
+
+    raw = read_content_embeddings(spark, TableLayout(data_dir).content_embeddings)
+    bad = validate_content(raw, params.content.dimension)
     path = output_dir(spark, "quarantine", "content_embeddings")
     bad.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -228,7 +234,9 @@ def content_embedding_coverage(spark: SparkSession, data_dir: str, params: JobPa
     """How many vocabulary tours have a content vector, and how many rows are unusable."""
     from itinera.operators.content import content_coverage
 
-    raw = spark.read.parquet(TableLayout(data_dir).content_embeddings)
+    from itinera.sources.content import read_content_embeddings
+
+    raw = read_content_embeddings(spark, TableLayout(data_dir).content_embeddings)
     return content_coverage(_build(spark, data_dir, params).vocabulary, _content(spark, data_dir, params), raw,
                             params.content.dimension)
 

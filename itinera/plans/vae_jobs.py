@@ -24,12 +24,14 @@ from itinera.models.vae.scoring import (
     score_vector,
     with_modes,
 )
-from itinera.models.vae.training import TrainParams, train
+from itinera.models.vae.training import TrainParams, loss_history, train
 from itinera.operators.content import clean_content, content_matrix
 from itinera.operators.encoding import encode_narratives, multi_hot
+from itinera.operators.joins import join_dimension
 from itinera.plans.dataset import DatasetBuild
 from itinera.schemas import WEIGHTS_SCHEMA
 from itinera.session import output_dir, run_dir
+from itinera.sources.content import read_content_embeddings
 from itinera.sources.layout import TableLayout
 
 DEFAULT = JobParams()
@@ -66,7 +68,7 @@ def vae_inputs(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT)
     build = DatasetBuild(spark, layout, params.dataset)
     vocabulary = build.vocabulary
     n = vocabulary.count() + 1
-    content = clean_content(spark.read.parquet(layout.content_embeddings), params.content.dimension)
+    content = clean_content(read_content_embeddings(spark, layout.content_embeddings), params.content.dimension)
     matrix = content_matrix(vocabulary, content, params.content.dimension)
     check_content_matrix(matrix, n, params.vae.content_dim)
     return VaeInputs(build, vocabulary, n, matrix, init_weights(spark, n, params.vae), params)
@@ -132,8 +134,8 @@ def vae_top_k_recommendations(spark: SparkSession, data_dir: str, params: JobPar
         *KEYS, (F.col("pos") + 1).cast("int").alias("rank"), F.col("t.top_indices").alias("tour_index"),
         F.col("t.top_p").alias("p"),
     )
-    return ranked.join(F.broadcast(inputs.vocabulary), "tour_index").select(*KEYS, "rank", "tour_token", "p") \
-        if inputs.n <= 2_000_000 else ranked.join(inputs.vocabulary, "tour_index").select(*KEYS, "rank", "tour_token", "p")
+    named = join_dimension(ranked, inputs.vocabulary, "tour_index", "inner", n_rows=inputs.n - 1)
+    return named.select(*KEYS, "rank", "tour_token", "p")
 
 
 def vae_weights_roundtrip(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
@@ -154,8 +156,7 @@ def train_vae(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT,
     inputs = vae_inputs(spark, data_dir, params)
     result = train(spark, _split_sessions(inputs, "train"), inputs.matrix, inputs.weights, params.vae,
                    train_params, run_dir(spark, "vae-train"), keys=KEYS)
-    history = spark.createDataFrame([(r.epoch, r.mean_loss) for r in result.history], "epoch int, mean_loss double")
-    history.write.mode("overwrite").parquet(output_dir(spark, "vae", "trained_history"))
+    loss_history(spark, result).write.mode("overwrite").parquet(output_dir(spark, "vae", "trained_history"))
     path = output_dir(spark, "vae", "trained_weights")
     weights_to_table(spark, result.weights).write.mode("overwrite").parquet(path)
     return spark.read.schema(WEIGHTS_SCHEMA).parquet(path)
