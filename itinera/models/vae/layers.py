@@ -118,13 +118,21 @@ class VaeWeights:
         return sum(w.nbytes for w in self.W.values()) + sum(v.nbytes for v in self.b.values())
 
 
-def weights_from_table(weights: DataFrame, max_bytes: int) -> VaeWeights:
-    """Load the weights table into NumPy, after checking its size against ``max_bytes``."""
-    shape = weights.groupBy("layer").agg(F.count(F.lit(1)).alias("rows"), F.max(F.size("weights")).alias("cols")).collect()
-    total = sum(8 * r["rows"] * (r["cols"] + 1) for r in shape)
+def weights_from_table(weights: DataFrame, max_bytes: int,
+                       shapes: dict[int, tuple[int, int]] | None = None) -> VaeWeights:
+    """Load the weights table into NumPy, after checking its size against ``max_bytes``.
+
+    ``shapes`` (layer -> (inputs, outputs)), when known, saves the pass that measures the table.
+    """
+    if shapes is None:
+        shape = weights.groupBy("layer").agg(F.count(F.lit(1)).alias("rows"),
+                                             F.max(F.size("weights")).alias("cols")).collect()
+        dims = {r["layer"]: (r["rows"], r["cols"]) for r in shape}
+    else:
+        dims = {t: (outputs, inputs) for t, (inputs, outputs) in shapes.items()}
+    total = sum(8 * rows * (cols + 1) for rows, cols in dims.values())
     if total > max_bytes:
         raise ValueError(f"VAE weights take {total} bytes, above the {max_bytes}-byte limit for shipping to tasks")
-    dims = {r["layer"]: (r["rows"], r["cols"]) for r in shape}
     W = {t: np.zeros(d, dtype=np.float64) for t, d in dims.items()}
     b = {t: np.zeros(d[0], dtype=np.float64) for t, d in dims.items()}
     for row in weights.collect():

@@ -20,13 +20,20 @@ from itinera.operators.joins import join_dimension, materialise
 
 
 def encode_narratives(narratives: DataFrame, vocabulary: DataFrame, on_unknown: str = "error",
-                      keys: Sequence[str] = SESSION_KEY) -> DataFrame:
-    """Session key, ``indices`` in narrative order with repeats, and ``n_dropped``."""
+                      keys: Sequence[str] = SESSION_KEY, n_vocabulary: int | None = None) -> DataFrame:
+    """Session key, ``indices`` in narrative order with repeats, and ``n_dropped``.
+
+    Pass ``n_vocabulary`` when ``vocabulary`` is already a materialised table of
+    that many rows; otherwise it is materialised and counted here.
+    """
     if on_unknown not in ("error", "drop"):
         raise ValueError("on_unknown must be 'error' or 'drop'")
     keys = list(keys)
     exploded = narratives.select(*keys, F.posexplode_outer("narrative").alias("_pos", "tour_token"))
-    vocab, n = materialise(vocabulary.select("tour_token", "tour_index"))
+    if n_vocabulary is None:
+        vocab, n = materialise(vocabulary.select("tour_token", "tour_index"))
+    else:
+        vocab, n = vocabulary.select("tour_token", "tour_index"), n_vocabulary
     joined = join_dimension(exploded, vocab, "tour_token", "left", n_rows=n)
     unknown = F.col("tour_token").isNotNull() & F.col("tour_index").isNull()
     if on_unknown == "error":

@@ -124,7 +124,7 @@ def approximate_top_k(items: DataFrame, id_col: str, key_col: str, vec_col: str,
     clusters = n_clusters or max(1, int(math.sqrt(n_items)))
     clusters = min(clusters, n_items)
     probe = min(clusters, n_probe or max(3, clusters // 4))
-    model = KMeans(k=clusters, seed=seed, maxIter=20, featuresCol="features", predictionCol="cluster").fit(
+    model = KMeans(k=clusters, seed=seed, maxIter=10, featuresCol="features", predictionCol="cluster").fit(
         unit.select(array_to_vector("vec").alias("features"))
     )
     centers = np.stack(model.clusterCenters())

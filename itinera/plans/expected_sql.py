@@ -254,3 +254,42 @@ sums AS (
 SELECT k.platform, k.locale_code, k.visitor_id, k.session_id,
        coalesce(s.vector, list_transform(range({CONTENT_DIM}), lambda x: CAST(0.0 AS DOUBLE))) AS vector
 FROM keyed k LEFT JOIN sums s USING (rid)"""
+
+# The VAE's seven layers with N = V+1; NULL stands for N.
+_LAYERS_CTE = """
+layer_sizes AS (
+    SELECT layer, coalesce(inputs, (SELECT COUNT(*) + 1 FROM vocabulary)) AS inputs,
+           coalesce(outputs, (SELECT COUNT(*) + 1 FROM vocabulary)) AS outputs
+    FROM (VALUES (1, 768, 300), (2, 300, 1), (3, NULL, 256), (4, 256, 20), (5, 256, 20), (6, 20, 256), (7, 256, NULL))
+         t(layer, inputs, outputs)
+),
+weight_rows AS (SELECT layer, inputs, unnest(range(outputs)) AS "row" FROM layer_sizes)"""
+
+VAE_INIT_WEIGHTS_SQL = f"""WITH {CLICKS_CTE}, {COUNTS_CTE}, {VOCABULARY_CTE}, {_LAYERS_CTE}
+SELECT CAST(layer AS INTEGER) AS layer, CAST("row" AS INTEGER) AS "row",
+       list_transform(range(inputs),
+           lambda j: CAST(((31 * "row" + 17 * j + 7 * layer) % 23) - 11 AS DOUBLE) / (20 * sqrt(inputs))) AS weights,
+       CAST(((13 * "row" + 5 * layer) % 11) - 5 AS DOUBLE) / 50 AS bias
+FROM weight_rows"""
+
+VAE_ITEM_PROJECTION_SQL = f"""WITH {CLICKS_CTE}, {COUNTS_CTE}, {VOCABULARY_CTE}, {CONTENT_CTE},
+matrix AS (
+    SELECT 0 AS item_index, CAST(list_transform(range({CONTENT_DIM}), lambda x: 0.0) AS FLOAT[]) AS embedding
+    UNION ALL
+    SELECT v.tour_index, coalesce(c.description_embeddings,
+           CAST(list_transform(range({CONTENT_DIM}), lambda x: 0.0) AS FLOAT[]))
+    FROM vocabulary v LEFT JOIN content c USING (tour_id)
+),
+cells AS (
+    SELECT item_index, unnest(range({CONTENT_DIM})) AS j, unnest(embedding) AS e FROM matrix
+),
+projected AS (
+    SELECT c.item_index, o.o,
+           SUM(CAST(c.e AS DOUBLE) * (CAST(((31 * o.o + 17 * c.j + 7) % 23) - 11 AS DOUBLE) / (20 * sqrt({CONTENT_DIM}))))
+             + CAST(((13 * o.o + 5) % 11) - 5 AS DOUBLE) / 50 AS p
+    FROM cells c, range(300) o(o)
+    GROUP BY c.item_index, o.o
+)
+SELECT CAST(item_index AS INTEGER) AS item_index, list(p ORDER BY o) AS projection,
+       SUM(p * CAST(((17 * o + 14) % 23) - 11 AS DOUBLE) / (20 * sqrt(300))) + 0.1 AS score
+FROM projected GROUP BY item_index"""

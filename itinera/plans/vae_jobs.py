@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itinera.config import SESSION_KEY, JobParams
-from itinera.models.vae.layers import check_content_matrix, init_weights, weights_from_table, weights_to_table
+from itinera.models.vae.layers import (
+    check_content_matrix,
+    init_weights,
+    layer_shapes,
+    weights_from_table,
+    weights_to_table,
+)
 from itinera.models.vae.scoring import (
     CONTENT_MODES,
     item_projection,
@@ -30,7 +36,7 @@ from itinera.operators.encoding import encode_narratives, multi_hot
 from itinera.operators.joins import join_dimension
 from itinera.plans.dataset import DatasetBuild
 from itinera.schemas import WEIGHTS_SCHEMA
-from itinera.session import output_dir, run_dir
+from itinera.session import cut_lineage, output_dir, run_dir
 from itinera.sources.content import read_content_embeddings
 from itinera.sources.layout import TableLayout
 
@@ -51,12 +57,13 @@ class VaeInputs:
     @property
     def weights(self):
         if self._weights is None:
-            self._weights = weights_from_table(self.weights_table, self.params.vae.max_broadcast_bytes)
+            self._weights = weights_from_table(self.weights_table, self.params.vae.max_broadcast_bytes,
+                                               layer_shapes(self.n, self.params.vae))
         return self._weights
 
     def sessions(self, narratives: DataFrame | None = None) -> DataFrame:
         narratives = self.build.narratives if narratives is None else narratives
-        return multi_hot(encode_narratives(narratives, self.vocabulary, "error"), self.n - 1)
+        return multi_hot(encode_narratives(narratives, self.vocabulary, "error", n_vocabulary=self.n - 1), self.n - 1)
 
     def scores(self):
         return score_vector(item_projection(self.build.spark, self.matrix, self.weights), self.n)
@@ -66,7 +73,7 @@ def vae_inputs(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT)
     """Vocabulary, N, the checked content matrix and the initial weights table."""
     layout = TableLayout(data_dir)
     build = DatasetBuild(spark, layout, params.dataset)
-    vocabulary = build.vocabulary
+    vocabulary = cut_lineage(build.vocabulary)
     n = vocabulary.count() + 1
     content = clean_content(read_content_embeddings(spark, layout.content_embeddings), params.content.dimension)
     matrix = content_matrix(vocabulary, content, params.content.dimension)
