@@ -76,7 +76,11 @@ def main(argv: list[str] | None = None) -> int:
         from pyspark.sql import SparkSession
 
         spark = SparkSession.builder.appName(f"itinera-{args.job}").getOrCreate()
-    result = table[args.job](spark, args.data, _dataset_params(args.set))
+    fn = table[args.job]
+    if "params" in inspect.signature(fn).parameters:
+        result = fn(spark, args.data, _dataset_params(args.set))
+    else:
+        result = fn(spark, args.data)
     if args.out:
         result.write.mode("overwrite").format(args.format).save(args.out)
     if args.show:
