@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from itinera.config import SESSION_KEY
 from itinera.functions.tokens import token_tour_id
-from itinera.operators.joins import join_dimension, materialise
+from itinera.operators.joins import DEFAULT_MAX_BROADCAST_BYTES, fits_broadcast, materialise
 
 
 def usable_vector(dimension: int, col: str = "description_embeddings") -> Column:
@@ -130,20 +130,32 @@ def content_coverage(vocabulary: DataFrame, content: DataFrame, embeddings: Data
     )
 
 
-def session_content_vectors(narratives: DataFrame, content: DataFrame, dimension: int) -> DataFrame:
+def session_content_vectors(narratives: DataFrame, content: DataFrame, dimension: int,
+                            max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
     """Per narrative: sum of its tours' vectors (repeats counted) over its full token count.
 
-    Tokens are exploded and joined to the vectors (broadcast only when the vector
-    table is provably small); the sums are a JVM vector aggregate per session.
+    When the vector table is provably small it is broadcast: tokens are exploded
+    and matched inside the narrative's own partition, and each session's vectors
+    are summed there by a JVM vector aggregate, so no vector crosses a shuffle
+    per token. Otherwise the tokens are first counted per (session, tour), so the
+    shuffle join with the vector table carries one row per distinct pair, and the
+    scaled vectors are summed per session.
     """
     keys = list(SESSION_KEY)
+    vectors, n = materialise(content.select("tour_id", F.col("description_embeddings").alias("_vec")))
     tokens = narratives.select(*keys, F.size("narrative").alias("_n"), F.explode_outer("narrative").alias("_token"))
     tokens = tokens.withColumn("tour_id", token_tour_id("_token"))
-    vectors, n = materialise(content.select("tour_id", F.col("description_embeddings").alias("_vec")))
-    joined = join_dimension(tokens, vectors, "tour_id", "left", n_rows=n)
-    summed = joined.groupBy(*keys, "_n").agg(
-        Summarizer.sum(array_to_vector(F.coalesce(F.col("_vec"), zeros(dimension)))).alias("_sum")
-    )
+    if fits_broadcast(vectors, n, max_broadcast_bytes):
+        joined = tokens.join(F.broadcast(vectors), "tour_id", "left").select(
+            *keys, "_n", F.coalesce(F.col("_vec"), zeros(dimension)).alias("_w")
+        )
+    else:
+        pairs = tokens.groupBy(*keys, "_n", "tour_id").agg(F.count(F.lit(1)).alias("_k"))
+        joined = pairs.join(vectors, "tour_id", "left").select(
+            *keys, "_n",
+            F.coalesce(F.transform("_vec", lambda x: x * F.col("_k")), zeros(dimension, "double")).alias("_w"),
+        )
+    summed = joined.groupBy(*keys, "_n").agg(Summarizer.sum(array_to_vector("_w")).alias("_sum"))
     return summed.select(
         *keys,
         F.transform(vector_to_array("_sum"), lambda x: F.when(F.col("_n") > 0, x / F.col("_n")).otherwise(F.lit(0.0)))

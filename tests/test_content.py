@@ -35,3 +35,21 @@ def test_validate_lists_every_bad_row(spark):
     got = sorted((r["tour_id"], r["reason"]) for r in validate_content(df, 2).collect())
     assert got == [(3, "conflicting_vectors"), (4, "null_vector"), (5, "wrong_dimension"), (6, "null_value"),
                    (6, "null_value"), (7, "wrong_dimension")]
+
+
+def test_session_vectors_same_with_and_without_broadcast(spark):
+    import numpy as np
+
+    from conftest import sf_dir
+    from itinera.config import ContentParams
+    from itinera.operators.content import session_content_vectors
+    from itinera.plans import jobs
+
+    d = sf_dir("sf0.1")
+    narratives = jobs.compute_narratives(spark, d)
+    content = clean_content(spark.read.parquet(f"{d}/tour_content_embeddings.parquet"), ContentParams().dimension)
+    small = {tuple(r[:4]): r["vector"] for r in session_content_vectors(narratives, content, 768).collect()}
+    large = {tuple(r[:4]): r["vector"] for r in session_content_vectors(narratives, content, 768, 0).collect()}
+    assert small.keys() == large.keys() and small
+    for k in small:
+        np.testing.assert_allclose(small[k], large[k], rtol=1e-9, atol=1e-12)
