@@ -13,10 +13,11 @@ each query's checkpoint folder, below the shared output root.
   over many tasks. Each batch writes the pairs it changed to its own
   ``batch_id`` folder, replacing that folder on a replay; the current counts
   take the latest row of each pair and add them up per tour.
-* Narratives append each batch's clean clicks to a click store (again one folder
-  per batch id) and then refresh the narrative table from the store, because a
-  tour crossing the popularity threshold changes the narratives of every
-  session that viewed it.
+* Narratives append each batch's clean clicks to a click store (one folder per
+  batch id, replaced on a replay), so a trigger costs only its own batch. Once
+  the run has consumed everything available, the narrative table is rebuilt
+  from the store in one pass, because a tour crossing the popularity threshold
+  changes the narratives of every session that viewed it.
 """
 
 from __future__ import annotations
@@ -102,7 +103,7 @@ def current_visitor_counts(spark: SparkSession, changes: str, min_visitors: int)
 
 def maintain_narratives(spark: SparkSession, view_paths: Sequence[str], params: DatasetParams, store: str,
                         checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append new clean clicks to the store, refresh the narrative table, and return it."""
+    """Append new clean clicks to the store, then rebuild the narrative table from it and return it."""
     clicks_dir, narratives_dir = f"{store}/clicks", f"{store}/narratives"
 
     def refresh() -> None:
@@ -110,21 +111,18 @@ def maintain_narratives(spark: SparkSession, view_paths: Sequence[str], params:
         popular = attach_popularity(clicks, params.min_visitors_per_tour).drop("n_visitors")
         compute_narratives(popular, params.min_narrative_size).write.mode("overwrite").parquet(narratives_dir)
 
-    def append_and_refresh(batch: DataFrame, batch_id: int) -> None:
+    def append(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{clicks_dir}/batch_id={batch_id}")
-        refresh()
 
     query = (
         click_stream(spark, view_paths, params, max_files_per_trigger)
-        .writeStream.foreachBatch(append_and_refresh)
+        .writeStream.foreachBatch(append)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if not _path_exists(spark, narratives_dir):
-        if _path_exists(spark, clicks_dir):
-            refresh()
-        else:
-            return spark.createDataFrame([], NARRATIVE_SCHEMA)
+    if not _path_exists(spark, clicks_dir):
+        return spark.createDataFrame([], NARRATIVE_SCHEMA)
+    refresh()
     return spark.read.schema(NARRATIVE_SCHEMA).parquet(narratives_dir)
