@@ -119,8 +119,9 @@ def approximate_top_k(items: DataFrame, id_col: str, key_col: str, vec_col: str,
     spark = items.sparkSession
     unit = _unit_items(items, id_col, key_col, vec_col)
     n_items = unit.count()
-    if n_items == 0:
-        return exact_top_k(items, id_col, key_col, vec_col, k, block_size, n_items=0)
+    if n_items <= block_size:
+        # One block holds the whole catalogue: the exact search is a single task, cheaper than clustering.
+        return exact_top_k(items, id_col, key_col, vec_col, k, block_size, n_items=n_items)
     clusters = n_clusters or max(1, int(math.sqrt(n_items)))
     clusters = min(clusters, n_items)
     probe = min(clusters, n_probe or max(3, clusters // 4))

@@ -352,9 +352,7 @@ def w2v_tour_vectors(spark: SparkSession, data_dir: str, params: JobParams = DEF
     model, _ = _word2vec(spark, data_dir, params)
     if model is None:
         return spark.createDataFrame([], "tour_id bigint, word string, vector array<double>")
-    return model.getVectors().select(
-        token_tour_id("word").alias("tour_id"), "word", F.col("vector").cast("string").alias("_v")
-    ).drop("_v").join(_vector_table(model), "word").select("tour_id", "word", "vector")
+    return _vector_table(model).select(token_tour_id("word").alias("tour_id"), "word", "vector")
 
 
 def _vector_table(model) -> DataFrame:

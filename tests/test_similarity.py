@@ -44,6 +44,7 @@ def test_exact_matches_brute_force_across_blocks(spark):
 
 
 def test_approximate_recall(spark):
+    """Blocks smaller than the catalogue, so the cluster search runs."""
     df, vecs = items(spark)
     want = brute(vecs, 10)
     found = {}
