@@ -36,9 +36,14 @@ from itinera.sources.views import flatten_tour_views
 from itinera.streaming.sources import tour_view_stream
 
 
+# Version of the streaming plans; a new version starts from fresh checkpoints, since
+# a changed plan cannot resume from state written by an older one.
+PLAN_VERSION = 1
+
+
 def state_tag(*parts: object) -> str:
-    """Short stable name for the state of one source and parameter set."""
-    return hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:16]
+    """Short stable name for the state of one source, parameter set and plan version."""
+    return hashlib.sha1("|".join(map(str, (PLAN_VERSION, *parts))).encode()).hexdigest()[:16]
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
