@@ -70,7 +70,10 @@ class Word2VecParams:
     max_iter: int = 1
     step_size: float = 0.025
     max_sentence_length: int = 1000
-    num_partitions: int = 1
+    # 0 chooses from the data: one partition up to ``tokens_per_partition`` tokens
+    # (so small fits repeat exactly), more beyond that; a positive value is used as is.
+    num_partitions: int = 0
+    tokens_per_partition: int = 10_000_000
     seed: int = 42
 
 

@@ -4,7 +4,8 @@ Each narrative is one sentence. The model's vocabulary is every token that
 occurs at least ``min_count`` times across all narratives, repeats included.
 The seed is always set (without it PySpark derives one from a per-process
 string hash), and with one partition a refit on the same input gives the same
-vectors. ``num_partitions`` trades that reproducibility for parallel training.
+vectors. Large inputs train on several partitions (one per ten million tokens
+by default), trading that exact repeatability for parallel training.
 
 A narrative's embedding is the sum of the vectors of its known tokens divided by
 its full length, unknown tokens included, which is what the fitted model's
@@ -13,6 +14,8 @@ its full length, unknown tokens included, which is what the fitted model's
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -39,7 +42,16 @@ def token_counts(narratives: DataFrame, min_count: int) -> DataFrame:
     )
 
 
-def estimator(params: Word2VecParams) -> Word2Vec:
+def training_partitions(narratives: DataFrame, params: Word2VecParams) -> int:
+    """Partitions for training: the configured number, or one per ``tokens_per_partition`` tokens."""
+    if params.num_partitions > 0:
+        return params.num_partitions
+    tokens = narratives.agg(F.sum(F.size("narrative"))).first()[0] or 0
+    parallelism = narratives.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(parallelism, math.ceil(tokens / params.tokens_per_partition)))
+
+
+def estimator(params: Word2VecParams, num_partitions: int | None = None) -> Word2Vec:
     return Word2Vec(
         vectorSize=params.vector_size,
         minCount=params.min_count,
@@ -47,7 +59,7 @@ def estimator(params: Word2VecParams) -> Word2Vec:
         maxIter=params.max_iter,
         stepSize=params.step_size,
         maxSentenceLength=params.max_sentence_length,
-        numPartitions=params.num_partitions,
+        numPartitions=num_partitions or max(1, params.num_partitions),
         seed=params.seed,
         inputCol="narrative",
         outputCol="embedding",
@@ -60,7 +72,7 @@ def fit_word2vec(narratives: DataFrame, params: Word2VecParams) -> Word2VecModel
         raise EmptyVocabularyError(
             f"no narrative token occurs {params.min_count} or more times; there is nothing for Word2Vec to learn"
         )
-    return estimator(params).fit(narratives.select("narrative"))
+    return estimator(params, training_partitions(narratives, params)).fit(narratives.select("narrative"))
 
 
 def save_model(model: Word2VecModel, path: str) -> str:

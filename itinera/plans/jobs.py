@@ -317,7 +317,10 @@ def _word2vec(spark: SparkSession, data_dir: str, params: JobParams):
     """The fitted model, or None when no token occurs often enough."""
     from itinera.models.word2vec import EmptyVocabularyError, fit_word2vec
 
-    narratives = _build(spark, data_dir, params).narratives
+    from itinera.session import cut_lineage
+
+    # Word2Vec reads its input several times (vocabulary, sizes, training): freeze it once.
+    narratives = cut_lineage(_build(spark, data_dir, params).narratives)
     try:
         return fit_word2vec(narratives, params.word2vec), narratives
     except EmptyVocabularyError:
