@@ -72,3 +72,27 @@ def approx_popular_tours(clicks: DataFrame, min_visitors: int, relative_sd: floa
 def approx_popular_clicks(clicks: DataFrame, min_visitors: int, relative_sd: float = 0.01) -> DataFrame:
     tours, n = materialise(approx_popular_tours(clicks, min_visitors, relative_sd))
     return join_dimension(clicks, tours, "tour_id", "left_semi", n_rows=n)
+
+
+def daily_visitor_sketches(clicks: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """One row per tour and date: views and a mergeable HyperLogLog sketch of its visitors.
+
+    A new date partition only needs its own sketches; any date window's counts
+    come from merging the stored sketches, without rescanning the views. NULL
+    visitors are not counted.
+    """
+    return clicks.groupBy("tour_id", "date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_views"),
+        F.hll_sketch_agg("visitor_id", lg_config_k).alias("visitor_sketch"),
+    )
+
+
+def merged_visitor_counts(sketches: DataFrame, min_visitors: int | None = None) -> DataFrame:
+    """Per tour: estimated distinct visitors over all given sketch rows, and exact views."""
+    out = sketches.groupBy("tour_id").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("visitor_sketch")).cast("bigint").alias("n_visitors_est"),
+        F.sum("n_views").cast("bigint").alias("n_views"),
+    )
+    if min_visitors is not None:
+        out = out.withColumn("is_popular", F.col("n_visitors_est") >= F.lit(min_visitors))
+    return out

@@ -77,6 +77,21 @@ def approx_popular_tour_clicks(spark: SparkSession, data_dir: str, params: JobPa
     return kept.select("timestamp", "platform", "visitor_id", "session_id", "locale_code", "date", "event_name", "tour_id")
 
 
+def sketched_tour_visitor_counts(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
+    """Estimated distinct visitors per tour merged from daily visitor sketches, with exact views.
+
+    The daily sketches are written below the output folder, one partition per
+    date, so later runs can add new dates and merge any window without
+    rescanning older views.
+    """
+    from itinera.operators.popularity import daily_visitor_sketches, merged_visitor_counts
+
+    path = output_dir(spark, "popularity", "daily_sketches")
+    sketches = daily_visitor_sketches(_build(spark, data_dir, params).clicks)
+    sketches.write.mode("overwrite").partitionBy("date").parquet(path)
+    return merged_visitor_counts(spark.read.parquet(path)).select("tour_id", "n_visitors_est", "n_views")
+
+
 def build_vocabulary(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Popular tours numbered densely from 1 in ascending tour id."""
     return _build(spark, data_dir, params).vocabulary

@@ -29,3 +29,13 @@ def test_popular_clicks_from_estimates(spark):
             assert kept.get(tour) == views[tour]
         if n <= 475:
             assert tour not in kept
+
+
+def test_daily_sketches_merge_within_bound(spark):
+    d = sf_dir("sf0.1")
+    exact = {r["tour_id"]: r for r in jobs.tour_visitor_counts(spark, d).collect()}
+    est = {r["tour_id"]: r for r in jobs.sketched_tour_visitor_counts(spark, d).collect()}
+    assert set(est) == set(exact)
+    ok = [abs(est[t]["n_visitors_est"] - e["n_visitors"]) <= 0.05 * e["n_visitors"] + 1 for t, e in exact.items()]
+    assert sum(ok) >= 0.99 * len(ok)
+    assert all(est[t]["n_views"] == e["n_views"] for t, e in exact.items())
