@@ -112,3 +112,20 @@ def split_narrative_sets(sided_events: DataFrame, min_narrative_size: int) -> tu
         for side in ("train", "test")
     ]
     return everything, sides[0].unionByName(sides[1])
+
+
+def length_profile(clicks: DataFrame, min_narrative_size: int) -> DataFrame:
+    """Per platform and locale: sessions, tokens, sessions long enough to keep, longest and mean length.
+
+    Session lengths are counted first (a partial aggregate per session), then
+    summarised per platform and locale, so no session's events are collected.
+    """
+    tokens = clicks.select(*SESSION_KEY, event_token().alias("_token"))
+    lengths = tokens.groupBy(*SESSION_KEY).agg(F.count("_token").alias("_len"))
+    return lengths.groupBy("platform", "locale_code").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_sessions"),
+        F.sum("_len").cast("bigint").alias("n_tokens"),
+        F.count_if(F.col("_len") >= F.lit(min_narrative_size)).cast("bigint").alias("n_long_sessions"),
+        F.max("_len").cast("bigint").alias("max_length"),
+        F.avg("_len").cast("double").alias("mean_length"),
+    )

@@ -293,3 +293,13 @@ projected AS (
 SELECT CAST(item_index AS INTEGER) AS item_index, list(p ORDER BY o) AS projection,
        SUM(p * CAST(((17 * o + 14) % 23) - 11 AS DOUBLE) / (20 * sqrt(300))) + 0.1 AS score
 FROM projected GROUP BY item_index"""
+
+NARRATIVE_LENGTH_PROFILE_SQL = f"""WITH {CLICKS_CTE}, {COUNTS_CTE},
+lengths AS (
+    SELECT platform, locale_code, visitor_id, session_id, COUNT(*) AS len
+    FROM popular_clicks GROUP BY platform, locale_code, visitor_id, session_id
+)
+SELECT platform, locale_code, COUNT(*) AS n_sessions, SUM(len) AS n_tokens,
+       COUNT(*) FILTER (WHERE len >= {MIN_NARRATIVE}) AS n_long_sessions, MAX(len) AS max_length,
+       AVG(len) AS mean_length
+FROM lengths GROUP BY platform, locale_code"""

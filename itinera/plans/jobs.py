@@ -115,6 +115,14 @@ def compute_narratives(spark: SparkSession, data_dir: str, params: JobParams = D
     return _build(spark, data_dir, params).narratives
 
 
+def narrative_length_profile(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
+    """Session lengths over popular tours per platform and locale, to choose the minimum length."""
+    from itinera.operators.narratives import length_profile
+
+    build = _build(spark, data_dir, params)
+    return length_profile(build.popular_clicks.drop("n_visitors"), params.dataset.min_narrative_size)
+
+
 def compute_mixed_narratives(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Narratives over popular tour clicks and destination views together."""
     build = _build(spark, data_dir, params)

@@ -18,6 +18,7 @@ CASES = [
     ("compute_narratives", sql.COMPUTE_NARRATIVES_SQL),
     ("compute_mixed_narratives", sql.COMPUTE_MIXED_NARRATIVES_SQL),
     ("event_tokens", sql.EVENT_TOKENS_SQL),
+    ("narrative_length_profile", sql.NARRATIVE_LENGTH_PROFILE_SQL),
 ]
 
 
