@@ -185,3 +185,22 @@ def train_vae_early_stopping(spark: SparkSession, data_dir: str, params: JobPara
     path = output_dir(spark, "vae", "early_stop_history")
     history.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def vae_session_embeddings(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT,
+                           train_params: TrainParams = TrainParams()) -> DataFrame:
+    """Each narrative's 20-value latent mean under weights trained on the training sessions.
+
+    This is the session embedding the model exports: train as ``train_vae`` does,
+    then encode every narrative (content mode per_item) with the trained weights,
+    including the trained content layers.
+    """
+    inputs = vae_inputs(spark, data_dir, params)
+    result = train(spark, _split_sessions(inputs, "train"), inputs.matrix, inputs.weights, params.vae,
+                   train_params, run_dir(spark, "vae-embed"), keys=KEYS)
+    trained = result.weights
+    scores = score_vector(item_projection(spark, inputs.matrix, trained), inputs.n)
+    sessions = with_modes(inputs.sessions(), ["per_item"])
+    return score_sessions(sessions, trained, scores, ["latent"], params.vae, KEYS).select(
+        *KEYS, F.col("mu").alias("embedding")
+    )

@@ -80,3 +80,14 @@ def test_weights_table_round_trip(spark, scratch_dir):
     a, b = weights_from_table(table, 10**9), weights_from_table(back, 10**9)
     for t in a.W:
         assert np.array_equal(a.W[t], b.W[t]) and np.array_equal(a.b[t], b.b[t])
+
+
+def test_session_embeddings_job_gives_one_latent_per_narrative(spark):
+    from conftest import sf_dir
+    from itinera.plans import jobs, vae_jobs
+
+    d = sf_dir("sf0.1")
+    emb = vae_jobs.vae_session_embeddings(spark, d, train_params=TrainParams(epochs=2))
+    rows = emb.collect()
+    assert len(rows) == jobs.compute_narratives(spark, d).count() > 0
+    assert all(len(r["embedding"]) == 20 and all(np.isfinite(r["embedding"])) for r in rows)
