@@ -9,6 +9,7 @@ from itinera.sources.jsonl import read_jsonl, write_jsonl
 
 
 def test_round_trip_keeps_nulls_order_and_types(spark, scratch_dir):
+    # Sessions, visitors and tokens made up for the test.
     rows = [
         (None, "en-US", None, "s1", [(2, None, None, "ActivityDetailPageRequest"), (1, None, None, "x")], ["t2", "t1"]),
         ("web", None, "v2", "s2", [(None, 7, "City", "DestinationPageRequest")], ["city;l7"]),
