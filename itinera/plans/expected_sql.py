@@ -272,7 +272,7 @@ SELECT CAST(layer AS INTEGER) AS layer, CAST("row" AS INTEGER) AS "row",
        CAST(((13 * "row" + 5 * layer) % 11) - 5 AS DOUBLE) / 50 AS bias
 FROM weight_rows"""
 
-VAE_ITEM_PROJECTION_SQL = f"""WITH {CLICKS_CTE}, {COUNTS_CTE}, {VOCABULARY_CTE}, {CONTENT_CTE},
+_PROJECTION_CTE = f"""
 matrix AS (
     SELECT 0 AS item_index, CAST(list_transform(range({CONTENT_DIM}), lambda x: 0.0) AS FLOAT[]) AS embedding
     UNION ALL
@@ -289,10 +289,38 @@ projected AS (
              + CAST(((13 * o.o + 5) % 11) - 5 AS DOUBLE) / 50 AS p
     FROM cells c, range(300) o(o)
     GROUP BY c.item_index, o.o
+),
+projection AS (
+    SELECT CAST(item_index AS INTEGER) AS item_index, list(p ORDER BY o) AS projection,
+           SUM(p * CAST(((17 * o + 14) % 23) - 11 AS DOUBLE) / (20 * sqrt(300))) + 0.1 AS score
+    FROM projected GROUP BY item_index
+)"""
+
+VAE_ITEM_PROJECTION_SQL = f"""WITH {CLICKS_CTE}, {COUNTS_CTE}, {VOCABULARY_CTE}, {CONTENT_CTE}, {_PROJECTION_CTE}
+SELECT * FROM projection"""
+
+VAE_ENCODER_INPUT_SQL = f"""WITH {CLICKS_CTE}, {COUNTS_CTE}, {NARRATIVES_CTE}, {VOCABULARY_CTE}, {CONTENT_CTE},
+{_PROJECTION_CTE},
+visited AS (
+    SELECT DISTINCT n.platform, n.locale_code, n.visitor_id, n.session_id, v.tour_index
+    FROM (SELECT platform, locale_code, visitor_id, session_id, unnest(narrative) AS token FROM narratives) n
+    JOIN vocabulary v ON v.tour_token = n.token
+),
+slots AS (
+    SELECT *, min(tour_index) OVER (PARTITION BY platform, locale_code, visitor_id, session_id) AS first_index
+    FROM visited
+),
+moded AS (
+    SELECT s.*, m.content_mode,
+           CASE m.content_mode WHEN 'per_item' THEN s.tour_index ELSE s.first_index END AS source_index
+    FROM slots s, (VALUES ('first_item'), ('per_item')) m(content_mode)
 )
-SELECT CAST(item_index AS INTEGER) AS item_index, list(p ORDER BY o) AS projection,
-       SUM(p * CAST(((17 * o + 14) % 23) - 11 AS DOUBLE) / (20 * sqrt(300))) + 0.1 AS score
-FROM projected GROUP BY item_index"""
+SELECT platform, locale_code, visitor_id, session_id, content_mode,
+       list(tour_index ORDER BY tour_index) AS item_indices,
+       list(p.score ORDER BY tour_index) AS visited_values,
+       (SELECT score FROM projection WHERE item_index = 0) AS other_value
+FROM moded JOIN projection p ON p.item_index = moded.source_index
+GROUP BY platform, locale_code, visitor_id, session_id, content_mode"""
 
 NARRATIVE_LENGTH_PROFILE_SQL = f"""WITH {CLICKS_CTE}, {COUNTS_CTE},
 lengths AS (

@@ -17,3 +17,8 @@ def test_init_weights_match_sql(spark, scale):
 def test_item_projection_matches_sql(spark):
     d = sf_dir("sf0.1")
     assert_same_rows(vae_jobs.vae_item_projection(spark, d), sql.VAE_ITEM_PROJECTION_SQL, d, 9)
+
+
+def test_encoder_input_matches_sql(spark):
+    d = sf_dir("sf0.1")
+    assert_same_rows(vae_jobs.vae_encoder_input(spark, d), sql.VAE_ENCODER_INPUT_SQL, d, 9)
