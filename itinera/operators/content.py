@@ -4,8 +4,7 @@ A row is usable when its vector is present, has exactly ``dimension`` values and
 none of them is NULL. A tour's content vector is its latest usable vector (the
 greatest ``computed_at``); when different vectors share that latest time the
 tour has none, while exact copies of a row are harmless. The latest rows are
-found with a window partitioned by tour and reduced by a ``groupBy`` on the same
-key, so the embedding table is shuffled once.
+found by two partial aggregations, so copies collapse before any shuffle.
 
 The aligned matrix has one row per vocabulary index 0..V; row 0 and tours
 without a vector hold zeros. It stays a table keyed by index: nothing is
@@ -16,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itinera.config import SESSION_KEY
@@ -43,17 +42,22 @@ def zeros(dimension: int, dtype: str = "float") -> Column:
 
 
 def _latest_candidates(embeddings: DataFrame, dimension: int) -> DataFrame:
-    """Per tour: the latest time of a usable row and the smallest and largest vector then."""
+    """Per tour: the latest time of a usable row and the smallest and largest vector then.
+
+    Two partial aggregations, first by (tour, time) and then by tour, so copies of
+    a row collapse inside each task before any shuffle and no task ever sorts all
+    rows of one tour.
+    """
     usable = embeddings.filter(usable_vector(dimension))
-    latest = usable.withColumn("_latest", F.max("computed_at").over(Window.partitionBy("tour_id"))).filter(
-        F.col("computed_at") == F.col("_latest")
-    )
-    return latest.groupBy("tour_id").agg(
-        F.max("computed_at").alias("computed_at"),
+    per_time = usable.groupBy("tour_id", "computed_at").agg(
         F.min("description_embeddings").alias("_lo"),
         F.max("description_embeddings").alias("_hi"),
         F.min("model_version").alias("model_version"),
     )
+    best = per_time.groupBy("tour_id").agg(
+        F.max_by(F.struct("computed_at", "_lo", "_hi", "model_version"), "computed_at").alias("_best")
+    )
+    return best.select("tour_id", "_best.computed_at", "_best._lo", "_best._hi", "_best.model_version")
 
 
 def clean_content(embeddings: DataFrame, dimension: int) -> DataFrame:
