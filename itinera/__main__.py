@@ -57,6 +57,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--set", action="append", default=[], metavar="KEY=VALUE")
     run.add_argument("--master", help="build a session with this master, e.g. local[8]")
+    run.add_argument("--tune", action="store_true", help="size shuffles and scan splits from the input size")
     args = parser.parse_args(argv)
 
     table = job_table()
@@ -76,6 +77,14 @@ def main(argv: list[str] | None = None) -> int:
         from pyspark.sql import SparkSession
 
         spark = SparkSession.builder.appName(f"itinera-{args.job}").getOrCreate()
+    if args.tune:
+        from itinera.session import tune_for_input
+        from itinera.sources.layout import TableLayout
+
+        layout = TableLayout(args.data)
+        paths = [*layout.tour_views, *layout.destination_views, layout.content_embeddings]
+        for key, value in tune_for_input(spark, paths).items():
+            print(f"{key}={value}", file=sys.stderr)
     fn = table[args.job]
     if "params" in inspect.signature(fn).parameters:
         result = fn(spark, args.data, _dataset_params(args.set))

@@ -85,3 +85,42 @@ def local_path(path: str) -> str:
 
 def exists(path: str) -> bool:
     return os.path.exists(local_path(path))
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the given files or folders, read from the file system's own summary."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        if fs.exists(hpath):
+            total += fs.getContentSummary(hpath).getLength()
+    return total
+
+
+def tune_for_input(spark: SparkSession, paths: list[str], target_partition_bytes: int = 256 * 1024 * 1024) -> dict:
+    """Size shuffles and scan splits for the input, and return the settings applied.
+
+    The initial shuffle partition count is chosen so a shuffle of the whole
+    input gives partitions near ``target_partition_bytes``; AQE then merges small
+    ones and splits skewed ones at run time. Scan splits use the same size, and
+    streaming state goes to RocksDB so large state stays off the JVM heap.
+    """
+    size = input_bytes(spark, paths)
+    partitions = max(200, -(-size // target_partition_bytes))
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings
