@@ -331,3 +331,127 @@ SELECT platform, locale_code, COUNT(*) AS n_sessions, SUM(len) AS n_tokens,
        COUNT(*) FILTER (WHERE len >= {MIN_NARRATIVE}) AS n_long_sessions, MAX(len) AS max_length,
        AVG(len) AS mean_length
 FROM lengths GROUP BY platform, locale_code"""
+
+
+def _weight(t: int, i: str, j: str, inputs: str) -> str:
+    """The stand-in weight of layer t, output i, input j, as SQL."""
+    return f"(CAST(((31 * {i} + 17 * {j} + {7 * t}) % 23) - 11 AS DOUBLE) / (20 * sqrt({inputs})))"
+
+
+def _bias(t: int, i: str) -> str:
+    return f"(CAST(((13 * {i} + {5 * t}) % 11) - 5 AS DOUBLE) / 50)"
+
+
+# Each session's full encoder input over all N slots, then the two latent heads,
+# the decoder and the loss, written out as joins and sums.
+_VAE_FORWARD_CTE = f"""{CLICKS_CTE}, {COUNTS_CTE}, {NARRATIVES_CTE}, {VOCABULARY_CTE}, {CONTENT_CTE},
+{_PROJECTION_CTE},
+width AS (SELECT COUNT(*) + 1 AS n FROM vocabulary),
+visited AS (
+    SELECT DISTINCT n.platform, n.locale_code, n.visitor_id, n.session_id, v.tour_index
+    FROM (SELECT platform, locale_code, visitor_id, session_id, unnest(narrative) AS token FROM narratives) n
+    JOIN vocabulary v ON v.tour_token = n.token
+),
+slots AS (
+    SELECT *, min(tour_index) OVER (PARTITION BY platform, locale_code, visitor_id, session_id) AS first_index
+    FROM visited
+),
+moded AS (
+    SELECT s.*, m.content_mode,
+           CASE m.content_mode WHEN 'per_item' THEN s.tour_index ELSE s.first_index END AS source_index
+    FROM slots s, (VALUES ('first_item'), ('per_item')) m(content_mode)
+),
+sessions AS (SELECT DISTINCT platform, locale_code, visitor_id, session_id, content_mode FROM moded),
+inputs AS (
+    SELECT s.*, j.j, coalesce(p.score, (SELECT score FROM projection WHERE item_index = 0)) AS u,
+           CASE WHEN m.tour_index IS NULL THEN 0.0 ELSE 1.0 END AS x
+    FROM sessions s
+    CROSS JOIN (SELECT unnest(range((SELECT n FROM width))) AS j) j
+    LEFT JOIN moded m ON m.platform IS NOT DISTINCT FROM s.platform AND m.locale_code IS NOT DISTINCT FROM s.locale_code
+         AND m.visitor_id IS NOT DISTINCT FROM s.visitor_id AND m.session_id IS NOT DISTINCT FROM s.session_id
+         AND m.content_mode = s.content_mode AND m.tour_index = j.j
+    LEFT JOIN projection p ON p.item_index = m.source_index
+),
+hidden AS (
+    SELECT platform, locale_code, visitor_id, session_id, content_mode, h.h,
+           greatest(SUM({_weight(3, "h.h", "j", "(SELECT n FROM width)")} * u) + {_bias(3, "h.h")}, 0.0) AS a
+    FROM inputs, range(256) h(h)
+    GROUP BY platform, locale_code, visitor_id, session_id, content_mode, h.h
+),
+latent AS (
+    SELECT platform, locale_code, visitor_id, session_id, content_mode, k.k,
+           SUM({_weight(4, "k.k", "h", "256")} * a) + {_bias(4, "k.k")} AS mu,
+           SUM({_weight(5, "k.k", "h", "256")} * a) + {_bias(5, "k.k")} AS lv
+    FROM hidden, range(20) k(k)
+    GROUP BY platform, locale_code, visitor_id, session_id, content_mode, k.k
+),
+decoded AS (
+    SELECT platform, locale_code, visitor_id, session_id, content_mode, g.g,
+           greatest(SUM({_weight(6, "g.g", "k", "20")} * mu) + {_bias(6, "g.g")}, 0.0) AS a
+    FROM latent, range(256) g(g)
+    GROUP BY platform, locale_code, visitor_id, session_id, content_mode, g.g
+),
+logits AS (
+    SELECT platform, locale_code, visitor_id, session_id, content_mode, o.o AS j,
+           1.0 / (1.0 + exp(-(SUM({_weight(7, "o.o", "g", "256")} * a) + {_bias(7, "o.o")}))) AS p
+    FROM decoded, (SELECT unnest(range((SELECT n FROM width))) AS o) o
+    GROUP BY platform, locale_code, visitor_id, session_id, content_mode, o.o
+)"""
+
+VAE_LOSS_SQL = f"""WITH {_VAE_FORWARD_CTE},
+bce AS (
+    SELECT l.platform, l.locale_code, l.visitor_id, l.session_id, l.content_mode,
+           -SUM(i.x * greatest(ln(l.p), -100) + (1 - i.x) * greatest(ln(1 - l.p), -100)) AS bce
+    FROM logits l JOIN inputs i
+      ON i.platform IS NOT DISTINCT FROM l.platform AND i.locale_code IS NOT DISTINCT FROM l.locale_code
+     AND i.visitor_id IS NOT DISTINCT FROM l.visitor_id AND i.session_id IS NOT DISTINCT FROM l.session_id
+     AND i.content_mode = l.content_mode AND i.j = l.j
+    GROUP BY l.platform, l.locale_code, l.visitor_id, l.session_id, l.content_mode
+),
+kld AS (
+    SELECT platform, locale_code, visitor_id, session_id, content_mode,
+           -0.5 * SUM(1 + lv - mu * mu - exp(lv)) AS kld
+    FROM latent GROUP BY platform, locale_code, visitor_id, session_id, content_mode
+)
+SELECT b.platform, b.locale_code, b.visitor_id, b.session_id, b.content_mode, b.bce, k.kld, b.bce + k.kld AS loss
+FROM bce b JOIN kld k
+  ON k.platform IS NOT DISTINCT FROM b.platform AND k.locale_code IS NOT DISTINCT FROM b.locale_code
+ AND k.visitor_id IS NOT DISTINCT FROM b.visitor_id AND k.session_id IS NOT DISTINCT FROM b.session_id
+ AND k.content_mode = b.content_mode"""
+
+
+_PREDICTED_CTE = f"""{_VAE_FORWARD_CTE},
+predicted AS (
+    SELECT s.platform, s.locale_code, s.visitor_id, s.session_id, s.content_mode,
+           CAST(coalesce(list(l.j ORDER BY l.j) FILTER (WHERE round(l.p, 6) >= 0.5), []) AS INTEGER[]) AS predicted_indices
+    FROM sessions s LEFT JOIN logits l
+      ON l.platform IS NOT DISTINCT FROM s.platform AND l.locale_code IS NOT DISTINCT FROM s.locale_code
+     AND l.visitor_id IS NOT DISTINCT FROM s.visitor_id AND l.session_id IS NOT DISTINCT FROM s.session_id
+     AND l.content_mode = s.content_mode
+    GROUP BY s.platform, s.locale_code, s.visitor_id, s.session_id, s.content_mode
+),
+actual AS (
+    SELECT platform, locale_code, visitor_id, session_id, content_mode,
+           CAST(list(tour_index ORDER BY tour_index) AS INTEGER[]) AS actual_indices
+    FROM moded GROUP BY platform, locale_code, visitor_id, session_id, content_mode
+),
+reconstructed AS (
+    SELECT p.*, a.actual_indices FROM predicted p JOIN actual a
+      ON a.platform IS NOT DISTINCT FROM p.platform AND a.locale_code IS NOT DISTINCT FROM p.locale_code
+     AND a.visitor_id IS NOT DISTINCT FROM p.visitor_id AND a.session_id IS NOT DISTINCT FROM p.session_id
+     AND a.content_mode = p.content_mode
+)"""
+
+VAE_RECONSTRUCT_SQL = f"WITH {_PREDICTED_CTE} SELECT * FROM reconstructed"
+
+VAE_PRECISION_RECALL_SQL = f"""WITH {_PREDICTED_CTE},
+sums AS (
+    SELECT content_mode, SUM(len(list_intersect(predicted_indices, actual_indices))) AS tp,
+           SUM(len(predicted_indices)) AS pred, SUM(len(actual_indices)) AS act
+    FROM reconstructed GROUP BY content_mode
+)
+SELECT m.content_mode, CAST(coalesce(tp, 0) AS BIGINT) AS true_positives, CAST(coalesce(pred, 0) AS BIGINT) AS predicted,
+       CAST(coalesce(act, 0) AS BIGINT) AS actual,
+       CASE WHEN coalesce(pred, 0) > 0 THEN tp / pred ELSE 0.0 END AS precision,
+       CASE WHEN coalesce(act, 0) > 0 THEN tp / act ELSE 0.0 END AS recall
+FROM (VALUES ('first_item'), ('per_item')) m(content_mode) LEFT JOIN sums USING (content_mode)"""

@@ -22,3 +22,14 @@ def test_item_projection_matches_sql(spark):
 def test_encoder_input_matches_sql(spark):
     d = sf_dir("sf0.1")
     assert_same_rows(vae_jobs.vae_encoder_input(spark, d), sql.VAE_ENCODER_INPUT_SQL, d, 9)
+
+
+def test_loss_matches_sql(spark):
+    d = sf_dir("sf0.1")
+    assert_same_rows(vae_jobs.vae_loss(spark, d), sql.VAE_LOSS_SQL, d, 6)
+
+
+def test_reconstruct_and_metrics_match_sql(spark):
+    d = sf_dir("sf0.1")
+    assert_same_rows(vae_jobs.vae_reconstruct(spark, d), sql.VAE_RECONSTRUCT_SQL, d, 6)
+    assert_same_rows(vae_jobs.vae_precision_recall(spark, d), sql.VAE_PRECISION_RECALL_SQL, d, 9)
