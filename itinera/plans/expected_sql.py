@@ -455,3 +455,20 @@ SELECT m.content_mode, CAST(coalesce(tp, 0) AS BIGINT) AS true_positives, CAST(c
        CASE WHEN coalesce(pred, 0) > 0 THEN tp / pred ELSE 0.0 END AS precision,
        CASE WHEN coalesce(act, 0) > 0 THEN tp / act ELSE 0.0 END AS recall
 FROM (VALUES ('first_item'), ('per_item')) m(content_mode) LEFT JOIN sums USING (content_mode)"""
+
+
+VAE_ENCODE_SQL = f"""WITH {_VAE_FORWARD_CTE}
+SELECT platform, locale_code, visitor_id, session_id, content_mode,
+       list(mu ORDER BY k) AS mu, list(lv ORDER BY k) AS logvar
+FROM latent GROUP BY platform, locale_code, visitor_id, session_id, content_mode"""
+
+VAE_TOP_K_RECOMMENDATIONS_SQL = f"""WITH {_VAE_FORWARD_CTE},
+ranked AS (
+    SELECT platform, locale_code, visitor_id, session_id, j, round(p, 6) AS p,
+           ROW_NUMBER() OVER (PARTITION BY platform, locale_code, visitor_id, session_id
+                              ORDER BY round(p, 6) DESC, j) AS rank
+    FROM logits WHERE content_mode = 'per_item' AND j >= 1
+)
+SELECT r.platform, r.locale_code, r.visitor_id, r.session_id, CAST(r.rank AS INTEGER) AS rank, v.tour_token, r.p
+FROM ranked r JOIN vocabulary v ON v.tour_index = r.j
+WHERE r.rank <= 10"""

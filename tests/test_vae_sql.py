@@ -33,3 +33,9 @@ def test_reconstruct_and_metrics_match_sql(spark):
     d = sf_dir("sf0.1")
     assert_same_rows(vae_jobs.vae_reconstruct(spark, d), sql.VAE_RECONSTRUCT_SQL, d, 6)
     assert_same_rows(vae_jobs.vae_precision_recall(spark, d), sql.VAE_PRECISION_RECALL_SQL, d, 9)
+
+
+def test_encode_and_recommendations_match_sql(spark):
+    d = sf_dir("sf0.1")
+    assert_same_rows(vae_jobs.vae_encode(spark, d), sql.VAE_ENCODE_SQL, d, 9)
+    assert_same_rows(vae_jobs.vae_top_k_recommendations(spark, d), sql.VAE_TOP_K_RECOMMENDATIONS_SQL, d, 6)
