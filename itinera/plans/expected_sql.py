@@ -472,3 +472,23 @@ ranked AS (
 SELECT r.platform, r.locale_code, r.visitor_id, r.session_id, CAST(r.rank AS INTEGER) AS rank, v.tour_token, r.p
 FROM ranked r JOIN vocabulary v ON v.tour_index = r.j
 WHERE r.rank <= 10"""
+
+
+# All pairs are fine for a statement of the result; the Spark job never forms them.
+CONTENT_SIMILAR_TOURS_SQL = f"""WITH {CLICKS_CTE}, {COUNTS_CTE}, {VOCABULARY_CTE}, {CONTENT_CTE},
+candidates AS (
+    SELECT v.tour_token, v.tour_index, CAST(c.description_embeddings AS DOUBLE[]) AS vec
+    FROM vocabulary v JOIN content c USING (tour_id)
+    WHERE list_sum(list_transform(CAST(c.description_embeddings AS DOUBLE[]), lambda x: x * x)) > 0
+),
+pairs AS (
+    SELECT a.tour_token, b.tour_token AS neighbour_token, b.tour_index AS neighbour_index,
+           list_dot_product(a.vec, b.vec) / (sqrt(list_dot_product(a.vec, a.vec)) * sqrt(list_dot_product(b.vec, b.vec)))
+             AS similarity
+    FROM candidates a JOIN candidates b ON a.tour_index <> b.tour_index
+),
+ranked AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY tour_token ORDER BY similarity DESC, neighbour_index) AS rank
+    FROM pairs
+)
+SELECT tour_token, neighbour_token, CAST(rank AS INTEGER) AS rank, similarity FROM ranked WHERE rank <= 10"""

@@ -20,6 +20,7 @@ CASES = [
     ("session_multi_hot", sql.SESSION_MULTI_HOT_SQL),
     ("mixed_narrative_index_sequences", sql.MIXED_NARRATIVE_INDEX_SEQUENCES_SQL),
     ("session_content_vectors", sql.SESSION_CONTENT_VECTORS_SQL),
+    ("content_similar_tours", sql.CONTENT_SIMILAR_TOURS_SQL),
 ]
 
 
