@@ -10,23 +10,45 @@ values in :mod:`itinera.config`.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from itinera.config import CLICK_COLUMNS, DatasetParams, JobParams
-from itinera.functions.tokens import event_token
-from itinera.operators.narratives import compute_narratives as _compute_narratives
-from itinera.operators.narratives import narrative_clicks_with_locations
-from itinera.operators.popularity import (
-    approx_popular_clicks,
-    approx_tour_visitor_counts as _approx_counts,
+from itinera.functions.tokens import event_token, token_tour_id
+from itinera.models.word2vec import (
+    EmptyVocabularyError,
+    fit_word2vec,
+    save_model,
+    session_embeddings,
+    token_counts,
+    word_vectors,
+    zero_embeddings,
 )
+from itinera.operators.content import clean_content, content_by_index, content_coverage, content_matrix
+from itinera.operators.content import session_content_vectors as _vectors
+from itinera.operators.content import validate_content
+from itinera.operators.encoding import encode_narratives, multi_hot
+from itinera.operators.narratives import compute_narratives as _compute_narratives
+from itinera.operators.narratives import length_profile, narrative_clicks_with_locations, split_narrative_sets
+from itinera.operators.popularity import approx_popular_clicks, daily_visitor_sketches, merged_visitor_counts
+from itinera.operators.popularity import approx_tour_visitor_counts as _approx_counts
+from itinera.operators.similarity import approximate_top_k, exact_top_k
 from itinera.operators.split import split_report as _split_report
+from itinera.operators.validation import destination_payload_failures, tour_payload_failures
 from itinera.plans.dataset import DatasetBuild, dataset_counts
 from itinera.plans.dataset import prepare_dataset as _prepare_dataset
-from itinera.session import output_dir
+from itinera.schemas import NARRATIVE_SCHEMA
+from itinera.session import cut_lineage, output_dir
+from itinera.sources.content import read_content_embeddings
+from itinera.sources.jsonl import read_jsonl, write_jsonl
 from itinera.sources.layout import TableLayout
-from itinera.sources.views import load_destination_clicks, load_mixed_clicks as _load_mixed, read_tour_views
+from itinera.sources.views import load_destination_clicks, read_tour_views
+from itinera.sources.views import load_mixed_clicks as _load_mixed
+from itinera.streaming.jobs import ingest_clicks, maintain_narratives, maintain_visitor_counts, state_tag
 
 DEFAULT = JobParams()
 
@@ -84,8 +106,6 @@ def sketched_tour_visitor_counts(spark: SparkSession, data_dir: str, params: Job
     date, so later runs can add new dates and merge any window without
     rescanning older views.
     """
-    from itinera.operators.popularity import daily_visitor_sketches, merged_visitor_counts
-
     path = output_dir(spark, "popularity", "daily_sketches")
     sketches = daily_visitor_sketches(_build(spark, data_dir, params).clicks)
     sketches.write.mode("overwrite").partitionBy("date").parquet(path)
@@ -117,8 +137,6 @@ def compute_narratives(spark: SparkSession, data_dir: str, params: JobParams = D
 
 def narrative_length_profile(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Session lengths over popular tours per platform and locale, to choose the minimum length."""
-    from itinera.operators.narratives import length_profile
-
     build = _build(spark, data_dir, params)
     return length_profile(build.popular_clicks.drop("n_visitors"), params.dataset.min_narrative_size)
 
@@ -133,10 +151,6 @@ def compute_mixed_narratives(spark: SparkSession, data_dir: str, params: JobPara
 
 def train_test_narratives(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Train and test narratives written as JSON Lines, returned with their side."""
-    from itinera.sources.jsonl import read_jsonl, write_jsonl
-    from itinera.schemas import NARRATIVE_SCHEMA
-    from pyspark.sql import types as T
-
     path = output_dir(spark, "train_test_narratives")
     write_jsonl(_build(spark, data_dir, params).train_test_narratives, path, partition_by=("side",))
     schema = T.StructType(NARRATIVE_SCHEMA.fields + [T.StructField("side", T.StringType())])
@@ -154,9 +168,6 @@ def event_tokens(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT
 
 def dataset_report(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Counts of the dataset job: tours, popular tours, visitors, vocabulary and set sizes."""
-    from itinera.operators.narratives import split_narrative_sets
-    from itinera.session import cut_lineage
-
     build = _build(spark, data_dir, params)
     events = cut_lineage(build.sided_events)
     everything, split = split_narrative_sets(events, params.dataset.min_narrative_size)
@@ -171,8 +182,6 @@ def prepare_dataset(spark: SparkSession, data_dir: str, params: JobParams = DEFA
 
 def with_dataset(params: JobParams = DEFAULT, **changes) -> JobParams:
     """``params`` with some dataset parameters changed, e.g. a lower threshold for small data."""
-    from dataclasses import replace
-
     return replace(params, dataset=DatasetParams(**{**params.dataset.__dict__, **changes}))
 
 
@@ -181,8 +190,6 @@ def with_dataset(params: JobParams = DEFAULT, **changes) -> JobParams:
 
 def validate_event_payloads(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Raw view rows that cannot form a token, written to the quarantine folder."""
-    from itinera.operators.validation import destination_payload_failures, tour_payload_failures
-
     layout = TableLayout(data_dir)
     failures = (
         tour_payload_failures(spark.read.parquet(layout.path("tour_page_views")), "tour_page_views")
@@ -196,9 +203,6 @@ def validate_event_payloads(spark: SparkSession, data_dir: str, params: JobParam
 
 def narratives_json_roundtrip(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Narratives and vocabulary written as JSON Lines; the narratives read back with the declared schema."""
-    from itinera.schemas import NARRATIVE_SCHEMA
-    from itinera.sources.jsonl import read_jsonl, write_jsonl
-
     build = _build(spark, data_dir, params)
     base = output_dir(spark, "json_roundtrip")
     write_jsonl(build.vocabulary, f"{base}/vocabulary")
@@ -210,10 +214,6 @@ def narratives_json_roundtrip(spark: SparkSession, data_dir: str, params: JobPar
 
 
 def _content(spark: SparkSession, data_dir: str, params: JobParams) -> DataFrame:
-    from itinera.operators.content import clean_content
-
-    from itinera.sources.content import read_content_embeddings
-
     return clean_content(read_content_embeddings(spark, TableLayout(data_dir).content_embeddings),
                          params.content.dimension)
 
@@ -227,9 +227,6 @@ def clean_content_embeddings(spark: SparkSession, data_dir: str, params: JobPara
 
 def validate_content_embeddings(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Unusable embedding rows and tours with conflicting latest vectors, written aside."""
-    from itinera.operators.content import validate_content
-
-    from itinera.sources.content import read_content_embeddings
 
     raw = read_content_embeddings(spark, TableLayout(data_dir).content_embeddings)
     bad = validate_content(raw, params.content.dimension)
@@ -240,24 +237,17 @@ def validate_content_embeddings(spark: SparkSession, data_dir: str, params: JobP
 
 def content_embeddings_by_index(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Vocabulary index and content vector of each vocabulary tour that has one."""
-    from itinera.operators.content import content_by_index
-
     return content_by_index(_build(spark, data_dir, params).vocabulary, _content(spark, data_dir, params))
 
 
 def content_embedding_matrix(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """One content vector per index 0..V, zeros where a tour has none."""
-    from itinera.operators.content import content_matrix
-
     return content_matrix(_build(spark, data_dir, params).vocabulary, _content(spark, data_dir, params),
                           params.content.dimension)
 
 
 def content_embedding_coverage(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """How many vocabulary tours have a content vector, and how many rows are unusable."""
-    from itinera.operators.content import content_coverage
-
-    from itinera.sources.content import read_content_embeddings
 
     raw = read_content_embeddings(spark, TableLayout(data_dir).content_embeddings)
     return content_coverage(_build(spark, data_dir, params).vocabulary, _content(spark, data_dir, params), raw,
@@ -266,24 +256,18 @@ def content_embedding_coverage(spark: SparkSession, data_dir: str, params: JobPa
 
 def session_content_vectors(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Average content vector of each narrative over its full length."""
-    from itinera.operators.content import session_content_vectors as _vectors
-
     return _vectors(_build(spark, data_dir, params).narratives, _content(spark, data_dir, params),
                     params.content.dimension)
 
 
 def narrative_index_sequences(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Each narrative as vocabulary indices, in order, repeats kept; unknown tokens fail."""
-    from itinera.operators.encoding import encode_narratives
-
     build = _build(spark, data_dir, params)
     return encode_narratives(build.narratives, build.vocabulary, "error").drop("n_dropped")
 
 
 def session_multi_hot(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Each narrative as its sorted set of vocabulary indices, with the model width V+1."""
-    from itinera.operators.encoding import encode_narratives, multi_hot
-
     build = _build(spark, data_dir, params)
     vocab_size = build.vocabulary.count()
     return multi_hot(encode_narratives(build.narratives, build.vocabulary, "error"), vocab_size)
@@ -291,8 +275,6 @@ def session_multi_hot(spark: SparkSession, data_dir: str, params: JobParams = DE
 
 def mixed_narrative_index_sequences(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Mixed narratives as tour indices; location tokens are dropped and counted."""
-    from itinera.operators.encoding import encode_narratives
-
     build = _build(spark, data_dir, params)
     mixed = compute_mixed_narratives(spark, data_dir, params)
     return encode_narratives(mixed, build.vocabulary, "drop")
@@ -302,8 +284,6 @@ def mixed_narrative_index_sequences(spark: SparkSession, data_dir: str, params:
 
 
 def _content_candidates(spark: SparkSession, data_dir: str, params: JobParams) -> DataFrame:
-    from itinera.operators.content import content_by_index
-
     vocab = _build(spark, data_dir, params).vocabulary
     by_index = content_by_index(vocab, _content(spark, data_dir, params))
     return by_index.join(vocab, "tour_index")
@@ -315,8 +295,6 @@ def _neighbour_columns(top: DataFrame) -> DataFrame:
 
 def content_similar_tours(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """The 10 most content-similar vocabulary tours of every vocabulary tour with a vector."""
-    from itinera.operators.similarity import exact_top_k
-
     sim = params.similarity
     top = exact_top_k(_content_candidates(spark, data_dir, params), "tour_token", "tour_index",
                       "description_embeddings", sim.k, sim.block_size)
@@ -325,8 +303,6 @@ def content_similar_tours(spark: SparkSession, data_dir: str, params: JobParams
 
 def approx_content_similar_tours(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Approximate content neighbours by cluster probing, for catalogues too large for all pairs."""
-    from itinera.operators.similarity import approximate_top_k
-
     sim = params.similarity
     top = approximate_top_k(_content_candidates(spark, data_dir, params), "tour_token", "tour_index",
                             "description_embeddings", sim.k, sim.n_clusters, sim.n_probe, sim.block_size, sim.seed)
@@ -338,9 +314,6 @@ def approx_content_similar_tours(spark: SparkSession, data_dir: str, params: Job
 
 def _word2vec(spark: SparkSession, data_dir: str, params: JobParams):
     """The fitted model, or None when no token occurs often enough."""
-    from itinera.models.word2vec import EmptyVocabularyError, fit_word2vec
-
-    from itinera.session import cut_lineage
 
     # Word2Vec reads its input several times (vocabulary, sizes, training): freeze it once.
     narratives = cut_lineage(_build(spark, data_dir, params).narratives)
@@ -352,8 +325,6 @@ def _word2vec(spark: SparkSession, data_dir: str, params: JobParams):
 
 def w2v_vocabulary(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Tokens a Word2Vec fit keeps, with their occurrence counts."""
-    from itinera.models.word2vec import token_counts
-
     return token_counts(_build(spark, data_dir, params).narratives, params.word2vec.min_count)
 
 
@@ -362,8 +333,6 @@ def train_word2vec(spark: SparkSession, data_dir: str, params: JobParams = DEFAU
 
     With no token frequent enough there is no model; the word table is empty.
     """
-    from itinera.models.word2vec import save_model, word_vectors
-
     model, _ = _word2vec(spark, data_dir, params)
     if model is None:
         return spark.createDataFrame([], "word string, vector array<float>")
@@ -373,8 +342,6 @@ def train_word2vec(spark: SparkSession, data_dir: str, params: JobParams = DEFAU
 
 def w2v_tour_vectors(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Each known tour's learned vector keyed by tour id."""
-    from itinera.functions.tokens import token_tour_id
-
     model, _ = _word2vec(spark, data_dir, params)
     if model is None:
         return spark.createDataFrame([], "tour_id bigint, word string, vector array<double>")
@@ -382,15 +349,11 @@ def w2v_tour_vectors(spark: SparkSession, data_dir: str, params: JobParams = DEF
 
 
 def _vector_table(model) -> DataFrame:
-    from pyspark.ml.functions import vector_to_array
-
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
 def w2v_session_embeddings(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Each narrative's average token vector over its full length."""
-    from itinera.models.word2vec import session_embeddings, zero_embeddings
-
     model, narratives = _word2vec(spark, data_dir, params)
     if model is None:
         return zero_embeddings(narratives, params.word2vec.vector_size)
@@ -399,8 +362,6 @@ def w2v_session_embeddings(spark: SparkSession, data_dir: str, params: JobParams
 
 def w2v_similar_tours(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """The 10 nearest tokens of every model token by cosine similarity; ties by smaller token."""
-    from itinera.operators.similarity import exact_top_k
-
     model, _ = _word2vec(spark, data_dir, params)
     if model is None:
         return spark.createDataFrame([], "word string, rank int, neighbour string, similarity double")
@@ -413,23 +374,17 @@ def w2v_similar_tours(spark: SparkSession, data_dir: str, params: JobParams = DE
 
 
 def _stream_dir(spark: SparkSession, name: str, data_dir: str, params: JobParams) -> str:
-    from itinera.streaming.jobs import state_tag
-
     return output_dir(spark, "streams", name, state_tag(data_dir, params.dataset))
 
 
 def streaming_tour_clicks(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Ingest both tour view tables as a stream into the clean click table."""
-    from itinera.streaming.jobs import ingest_clicks
-
     base = _stream_dir(spark, "tour_clicks", data_dir, params)
     return ingest_clicks(spark, TableLayout(data_dir).tour_views, params.dataset, f"{base}/table", f"{base}/checkpoint")
 
 
 def streaming_tour_visitor_counts(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Per-tour distinct visitor and view counts kept current from the view stream."""
-    from itinera.streaming.jobs import maintain_visitor_counts
-
     base = _stream_dir(spark, "tour_visitor_counts", data_dir, params)
     return maintain_visitor_counts(spark, TableLayout(data_dir).tour_views, params.dataset, f"{base}/changes",
                                    f"{base}/checkpoint")
@@ -437,8 +392,6 @@ def streaming_tour_visitor_counts(spark: SparkSession, data_dir: str, params: Jo
 
 def streaming_session_narratives(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Session narratives kept current from the view stream."""
-    from itinera.streaming.jobs import maintain_narratives
-
     base = _stream_dir(spark, "session_narratives", data_dir, params)
     return maintain_narratives(spark, TableLayout(data_dir).tour_views, params.dataset, f"{base}/store",
                                f"{base}/checkpoint")
