@@ -16,8 +16,12 @@ import inspect
 import sys
 from dataclasses import fields
 
+from pyspark.sql import SparkSession
+
 from itinera.config import DatasetParams, JobParams
 from itinera.plans import jobs, vae_jobs
+from itinera.session import local_session, tune_for_input
+from itinera.sources.layout import TableLayout
 
 
 def job_table() -> dict:
@@ -70,17 +74,10 @@ def main(argv: list[str] | None = None) -> int:
         print(f"unknown job {args.job!r}; see 'python -m itinera list'", file=sys.stderr)
         return 2
     if args.master:
-        from itinera.session import local_session
-
         spark = local_session(cores=args.master.removeprefix("local[").rstrip("]") or "*")
     else:
-        from pyspark.sql import SparkSession
-
         spark = SparkSession.builder.appName(f"itinera-{args.job}").getOrCreate()
     if args.tune:
-        from itinera.session import tune_for_input
-        from itinera.sources.layout import TableLayout
-
         layout = TableLayout(args.data)
         paths = [*layout.tour_views, *layout.destination_views, layout.content_embeddings]
         for key, value in tune_for_input(spark, paths).items():

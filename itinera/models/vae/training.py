@@ -29,7 +29,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from itinera.config import SESSION_KEY, VaeParams
@@ -216,8 +216,6 @@ def loss_history(spark: SparkSession, result: "TrainResult") -> DataFrame:
     Both means divide by the number of batches, not sessions, since each batch
     loss is already a sum over its sessions.
     """
-    from pyspark.sql import Window
-
     rows = spark.createDataFrame(result.batch_losses, "epoch int, batch int, loss double")
     running = Window.orderBy("epoch", "batch").rowsBetween(Window.unboundedPreceding, 0)
     return rows.select(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itinera.functions.tokens import tour_token
+from itinera.functions.tokens import token_tour_id, tour_token
 from itinera.operators.indexing import dense_index
 
 
@@ -22,6 +22,4 @@ def build_vocabulary(popular: DataFrame) -> DataFrame:
 
 def vocabulary_with_ids(vocabulary: DataFrame) -> DataFrame:
     """Vocabulary rows with the tour id parsed back from the token."""
-    from itinera.functions.tokens import token_tour_id
-
     return vocabulary.withColumn("tour_id", token_tour_id("tour_token"))
