@@ -39,3 +39,15 @@ def test_daily_sketches_merge_within_bound(spark):
     ok = [abs(est[t]["n_visitors_est"] - e["n_visitors"]) <= 0.05 * e["n_visitors"] + 1 for t, e in exact.items()]
     assert sum(ok) >= 0.99 * len(ok)
     assert all(est[t]["n_views"] == e["n_views"] for t, e in exact.items())
+
+
+def test_threshold_decisions_are_exact_near_the_threshold(spark):
+    from itinera.operators.popularity import approx_popular_tours
+
+    # Made-up clicks: tour t has exactly sizes[t] distinct visitors, each seen twice, plus NULL visitors.
+    sizes = {1: 490, 2: 500, 3: 510, 4: 1000, 5: 10}
+    rows = [(t, f"v{t}-{i}") for t, n in sizes.items() for i in range(n) for _ in range(2)]
+    rows += [(t, None) for t in sizes]
+    clicks = spark.createDataFrame(rows, "tour_id bigint, visitor_id string")
+    kept = {r["tour_id"] for r in approx_popular_tours(clicks, 500).collect()}
+    assert kept == {2, 3, 4}
