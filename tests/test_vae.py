@@ -159,3 +159,20 @@ def test_precision_recall_pools_cells(spark):
     got = {r["content_mode"]: r for r in precision_recall(rec).collect()}
     assert got["per_item"]["precision"] == pytest.approx(2 / 3) and got["per_item"]["recall"] == pytest.approx(2 / 3)
     assert got["first_item"]["predicted"] == 0 and got["first_item"]["recall"] == 0.0
+
+
+def test_seeded_latent_sample_is_standard_normal_and_repeatable(spark):
+    from itinera.models.vae.scoring import sample_latent
+
+    # Made-up sessions with zero mean and log-variance, so z is the noise itself.
+    rows = [("web", "en", f"v{i}", f"s{i}", [0.0] * 20, [0.0] * 20) for i in range(200)]
+    encoded = spark.createDataFrame(rows, "platform string, locale_code string, visitor_id string, "
+                                          "session_id string, mu array<double>, logvar array<double>")
+    z = np.array([r["z"] for r in sample_latent(encoded, 7).collect()])
+    assert z.shape == (200, 20)
+    assert abs(z.mean()) < 0.05 and 0.95 < z.std() < 1.05
+    again = np.array([r["z"] for r in sample_latent(encoded, 7).orderBy("session_id").collect()])
+    first = np.array([r["z"] for r in sample_latent(encoded, 7).orderBy("session_id").collect()])
+    assert np.array_equal(again, first)
+    other = np.array([r["z"] for r in sample_latent(encoded, 8).orderBy("session_id").collect()])
+    assert not np.array_equal(first, other)
