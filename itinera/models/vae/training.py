@@ -246,6 +246,14 @@ def best_epochs(history: Sequence[EpochRecord], n_saved: int) -> set[int]:
     return {r.epoch for r in sorted(history, key=lambda r: (-r.recall, r.epoch))[:n_saved]}
 
 
+def best_epochs_table(history: DataFrame, n_saved: int) -> DataFrame:
+    """The history table with ``saved`` marking its ``n_saved`` epochs of highest recall, earlier first on ties."""
+    best = history.orderBy(F.desc("recall"), F.asc("epoch")).limit(n_saved).select("epoch", F.lit(True).alias("_best"))
+    return history.join(F.broadcast(best), "epoch", "left").withColumn(
+        "saved", F.coalesce(F.col("_best"), F.lit(False))
+    ).drop("_best")
+
+
 def _keep_best(result: TrainResult, record: EpochRecord, weights: VaeWeights, n_saved: int) -> None:
     """Keep the weights of the ``n_saved`` best epochs by recall; earlier epochs win ties."""
     keep = best_epochs(result.history, n_saved)

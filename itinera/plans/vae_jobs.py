@@ -30,7 +30,7 @@ from itinera.models.vae.scoring import (
     score_vector,
     with_modes,
 )
-from itinera.models.vae.training import TrainParams, loss_history, train
+from itinera.models.vae.training import TrainParams, best_epochs_table, loss_history, train
 from itinera.operators.content import clean_content, content_matrix
 from itinera.operators.encoding import encode_narratives, multi_hot
 from itinera.operators.joins import join_dimension
@@ -180,8 +180,11 @@ def train_vae_early_stopping(spark: SparkSession, data_dir: str, params: JobPara
         weights_to_table(spark, weights).write.mode("overwrite").parquet(
             output_dir(spark, "vae", "best_weights", f"epoch={epoch}")
         )
-    rows = [(r.epoch, r.mean_loss, r.precision, r.recall, r.saved) for r in result.history]
-    history = spark.createDataFrame(rows, "epoch int, mean_loss double, precision double, recall double, saved boolean")
+    rows = [(r.epoch, r.mean_loss, r.precision, r.recall) for r in result.history]
+    history = best_epochs_table(
+        spark.createDataFrame(rows, "epoch int, mean_loss double, precision double, recall double"),
+        train_params.n_saved,
+    ).select("epoch", "mean_loss", "precision", "recall", "saved")
     path = output_dir(spark, "vae", "early_stop_history")
     history.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

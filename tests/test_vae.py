@@ -11,7 +11,7 @@ from itinera.config import VaeParams
 from itinera.models.vae import kernels
 from itinera.models.vae.layers import VaeWeights, init_weights, weights_from_table
 from itinera.models.vae.scoring import precision_recall, score_sessions, with_modes
-from itinera.models.vae.training import EarlyStopping, EpochRecord, best_epochs
+from itinera.models.vae.training import EarlyStopping, EpochRecord, best_epochs, best_epochs_table
 
 SMALL = VaeParams(content_dim=6, item_dim=5, hidden_dim=7, latent_dim=3, max_block_cells=40)
 SESSIONS = [[1, 2], [2, 5, 7], [3], [1, 4, 6, 7]]
@@ -176,3 +176,11 @@ def test_seeded_latent_sample_is_standard_normal_and_repeatable(spark):
     assert np.array_equal(again, first)
     other = np.array([r["z"] for r in sample_latent(encoded, 8).orderBy("session_id").collect()])
     assert not np.array_equal(first, other)
+
+
+def test_best_epochs_table_agrees(spark):
+    recalls = [0.1, 0.3, 0.3, 0.2, 0.05]
+    history = spark.createDataFrame([(i, r) for i, r in enumerate(recalls, start=1)], "epoch int, recall double")
+    marked = {r["epoch"]: r["saved"] for r in best_epochs_table(history, 2).collect()}
+    records = [EpochRecord(i, 0.0, recall=r) for i, r in enumerate(recalls, start=1)]
+    assert {e for e, s in marked.items() if s} == best_epochs(records, 2) == {2, 3}
