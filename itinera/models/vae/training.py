@@ -54,7 +54,7 @@ class TrainParams:
 @dataclass
 class EpochRecord:
     epoch: int
-    mean_loss: float
+    mean_loss: float | None  # None when the epoch had no batches
     precision: float = 0.0
     recall: float = 0.0
     saved: bool = False
@@ -181,7 +181,7 @@ def train(spark: SparkSession, sessions: DataFrame, matrix: DataFrame, initial:
             kernels.adam_step(weights, grads, state, params.learning_rate, params.beta1, params.beta2, params.eps)
             losses.append(loss)
             result.batch_losses.append((epoch, b, loss))
-        record = EpochRecord(epoch, float(np.mean(losses)) if losses else 0.0)
+        record = EpochRecord(epoch, float(np.mean(losses)) if losses else None)
         result.history.append(record)
         if validation is None:
             continue
