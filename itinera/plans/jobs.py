@@ -22,6 +22,7 @@ from itinera.functions.tokens import event_token, token_tour_id
 from itinera.models.word2vec import (
     EmptyVocabularyError,
     fit_word2vec,
+    load_model,
     save_model,
     session_embeddings,
     token_counts,
@@ -42,7 +43,7 @@ from itinera.operators.validation import destination_payload_failures, tour_payl
 from itinera.plans.dataset import DatasetBuild, dataset_counts
 from itinera.plans.dataset import prepare_dataset as _prepare_dataset
 from itinera.schemas import NARRATIVE_SCHEMA
-from itinera.session import cut_lineage, output_dir
+from itinera.session import cut_lineage, output_dir, source_signature
 from itinera.sources.content import read_content_embeddings
 from itinera.sources.jsonl import read_jsonl, write_jsonl
 from itinera.sources.layout import TableLayout
@@ -312,15 +313,34 @@ def approx_content_similar_tours(spark: SparkSession, data_dir: str, params: Job
 # ---------------------------------------------------------------- Word2Vec
 
 
-def _word2vec(spark: SparkSession, data_dir: str, params: JobParams):
-    """The fitted model, or None when no token occurs often enough."""
+def _model_dir(spark: SparkSession, data_dir: str, params: JobParams) -> str:
+    """Where the Word2Vec model fitted on these inputs with these parameters is kept."""
+    signature = source_signature(spark, TableLayout(data_dir).tour_views)
+    return output_dir(spark, "word2vec", state_tag(signature, params.dataset, params.word2vec))
 
+
+def _word2vec(spark: SparkSession, data_dir: str, params: JobParams, refit: bool = False):
+    """The model for these inputs (loaded when already fitted, else fitted and saved) and the narratives.
+
+    The model is None when no token occurs often enough.
+    """
     # Word2Vec reads its input several times (vocabulary, sizes, training): freeze it once.
     narratives = cut_lineage(_build(spark, data_dir, params).narratives)
+    path = _model_dir(spark, data_dir, params)
+    if not refit and _exists(spark, f"{path}/data/_SUCCESS"):
+        return load_model(path), narratives
     try:
-        return fit_word2vec(narratives, params.word2vec), narratives
+        model = fit_word2vec(narratives, params.word2vec)
     except EmptyVocabularyError:
         return None, narratives
+    save_model(model, path)
+    return model, narratives
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def w2v_vocabulary(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
@@ -331,12 +351,13 @@ def w2v_vocabulary(spark: SparkSession, data_dir: str, params: JobParams = DEFAU
 def train_word2vec(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Fit Word2Vec on the narratives, save the model, and return its word table.
 
-    With no token frequent enough there is no model; the word table is empty.
+    The model is saved under a fingerprint of the inputs and parameters, where
+    the other Word2Vec jobs load it. With no token frequent enough there is no
+    model; the word table is empty.
     """
-    model, _ = _word2vec(spark, data_dir, params)
+    model, _ = _word2vec(spark, data_dir, params, refit=True)
     if model is None:
         return spark.createDataFrame([], "word string, vector array<float>")
-    save_model(model, output_dir(spark, "word2vec", "model"))
     return word_vectors(model)
 
 

@@ -124,3 +124,25 @@ def tune_for_input(spark: SparkSession, paths: list[str], target_partition_bytes
     for key, value in settings.items():
         spark.conf.set(key, value)
     return settings
+
+
+def source_signature(spark: SparkSession, paths: list[str]) -> str:
+    """A short fingerprint of the given inputs (size, file count and modification time of each path).
+
+    Derived results stored under this fingerprint are reused only while the
+    inputs are unchanged; adding, replacing or removing a file changes it.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        if not fs.exists(hpath):
+            parts.append(f"{path}:missing")
+            continue
+        summary = fs.getContentSummary(hpath)
+        parts.append(f"{path}:{summary.getLength()}:{summary.getFileCount()}:{fs.getFileStatus(hpath).getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]

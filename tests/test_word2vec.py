@@ -54,3 +54,15 @@ def test_same_seed_same_vectors(spark):
     a = {r["word"]: r["vector"] for r in word_vectors(fit_word2vec(narratives, params)).collect()}
     b = {r["word"]: r["vector"] for r in word_vectors(fit_word2vec(narratives, params)).collect()}
     assert a == b
+
+
+def test_later_jobs_use_the_saved_model(spark):
+    from conftest import sf_dir
+    from itinera.plans import jobs
+
+    d = sf_dir("sf0.1")
+    trained = {r["word"]: r["vector"] for r in jobs.train_word2vec(spark, d).collect()}
+    exported = {r["word"]: r["vector"] for r in jobs.w2v_tour_vectors(spark, d).collect()}
+    assert trained.keys() == exported.keys() and trained
+    for word, vec in trained.items():
+        np.testing.assert_allclose(exported[word], vec, rtol=1e-6)
