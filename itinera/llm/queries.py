@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itinera.llm import bpe_codec, mixing, token_counts, token_shards
+from itinera.llm import (
+    bpe_codec,
+    jaccard_join,
+    language_id,
+    language_model,
+    mixing,
+    prefix_forest,
+    quality_rules,
+    secret_scan,
+    token_counts,
+    token_shards,
+)
 from itinera.llm.bpe_tables import tokenizer_path
 
 
@@ -23,6 +34,27 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.count_tokens(table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors, by inner product, of every vector whose id is divisible by 20."""
+    return prefix_forest.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether learned quality rules keep it."""
+    judged = quality_rules.judge_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets found in every document: counts by known form, a digest of their places, and all places."""
+    found = secret_scan.scan_secrets(table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+        F.sha2(secret_scan.listed(F.col("known")), 256).alias("base_sha256"),
+        secret_scan.listed(F.concat("known", "random")).alias("spans"))
+
+
 def document_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document and the text decoded from them, as digests."""
     return bpe_codec.encode_and_decode(table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
@@ -39,3 +71,22 @@ def document_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = mixing.plan_mix(table(spark, data_dir, "documents"))
     return plan.select(F.col("id").alias("doc_id"), "size", "source_size", "target",
                        (F.col("size") * F.size("shards")).alias("taken"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class and number of near copies of every document, by its five-word shingles."""
+    return jaccard_join.similarity_classes(table(spark, data_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a language model trained without a seventh of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_texts(table(spark, data_dir, "documents"), ~held_out)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned without the third of them that is held out."""
+    documents = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    found = language_id.predict(documents, language_id.train(documents, ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -101,12 +101,12 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, np.cumsum([0, *(len(p) + 1 for p in parts)])
 
 
-def blank_separated_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start offset and hash of each maximal run of bytes that are not blank."""
+def blank_separated_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of each maximal run of bytes that are not blank; ``data`` ends with a blank."""
     blank, values = byte_tables()
-    inside = ~blank[data]
-    starts = np.flatnonzero(inside & np.concatenate([[True], ~inside[:-1]])) if len(data) else np.empty(0, np.int64)
-    return starts, segment_hashes(values[data], starts)
+    edges = np.flatnonzero(np.diff(~blank[data], prepend=False))
+    starts, ends = edges[::2], edges[1::2]
+    return starts, ends, segment_hashes(values[data], starts)
 
 
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
