@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -147,18 +148,28 @@ def _next_paths(rows: DataFrame, similarity: float) -> DataFrame:
     return rows.select("path", "row", "sketch").mapInArrow(run, "path long, row long, sketch binary")
 
 
-def in_blocks(rows: DataFrame, key: str, sizes: DataFrame, block_rows: int) -> DataFrame:
-    """Deal the rows of each ``key`` into pairs of blocks: ``low`` and ``high``, with the row's own block as ``block``.
+def in_blocks(rows: DataFrame) -> DataFrame:
+    """Deal the rows of each group into pairs of its ``blocks``: ``low`` and ``high``, with the row's own as ``block``.
 
-    A key with up to ``block_rows`` rows is one block, paired with itself. ``sizes`` has ``key`` and ``n``.
+    A group of one block is paired with itself.
     """
-    own = F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     return (
-        rows.join(sizes.select(key, F.ceil(F.col("n") / block_rows).cast("int").alias("blocks")), key)
-        .withColumn("block", own).withColumn("other", other)
-        .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-        .drop("blocks", "other"))
+        rows.withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+
+
+def with_blocks(rows: DataFrame, key: str, block_rows: int) -> tuple[DataFrame, bool]:
+    """Add ``blocks``, the number of blocks of up to ``block_rows`` rows in the row's group; is any above 1?
+
+    Only groups larger than a block are listed and joined: at most one for every ``block_rows`` rows.
+    """
+    large = cut_lineage(rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > block_rows)
+                        .select(key, F.ceil(F.col("n") / block_rows).cast("int").alias("blocks")))
+    count = large.count()
+    if not count:
+        return rows.withColumn("blocks", F.lit(1)), False
+    return join_dimension(rows, large, key, "left", n_rows=count).withColumn("blocks", F.coalesce("blocks", F.lit(1))), True
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
@@ -231,20 +242,16 @@ def candidate_links(nodes: DataFrame, similarity: float, recall: float, block_ro
     least = round(similarity * COORDINATES) - MARGIN
     rows, found = cut_lineage(_first_paths(nodes, runs, similarity)), []
     for level in range(1, LEVELS + 1):
-        sizes = cut_lineage(rows.groupBy("path").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
-        small = sizes if level == LEVELS else sizes.filter(F.col("n") <= block_rows)
-        dealt = in_blocks(rows, "path", small, block_rows).select("path", "low", "high", "block", "row", "sketch")
-        found.append(cut_lineage(
-            dealt.repartition("path", "low", "high").sortWithinPartitions("path", "low", "high")
-            .mapInArrow(lambda batches: _bucket_links(batches, least), "a long, b long").distinct()))
-        large = sizes.filter(F.col("n") > block_rows)
-        if level == LEVELS or large.isEmpty():
+        rows, split = with_blocks(rows, "path", block_rows)
+        small = rows.filter("blocks = 1") if split and level < LEVELS else rows
+        found.append(
+            in_blocks(small).select("path", "low", "high", "block", "row", "sketch")
+            .repartition("path", "low", "high").sortWithinPartitions("path", "low", "high")
+            .mapInArrow(lambda batches: _bucket_links(batches, least), "a long, b long"))
+        if not split or level == LEVELS:
             break
-        rows = cut_lineage(_next_paths(rows.join(large, "path"), similarity))
-    links = found[0]
-    for more in found[1:]:
-        links = links.union(more)
-    return links
+        rows = cut_lineage(_next_paths(rows.filter("blocks > 1"), similarity))
+    return cut_lineage(reduce(DataFrame.union, found).distinct())
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -271,6 +278,14 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
 def _exact_links(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     """For each row of a group the number of similar documents in it, and the first row it is joined with."""
     for table in whole_groups(batches, 3):
+        # Rows that share id and text have been read once for each of them.
+        place = np.lexsort([np.asarray(table[name]) for name in ("row", "high", "low", "part")])
+        again = np.ones(len(table), bool)
+        for name in ("row", "high", "low", "part"):
+            values = np.asarray(table[name])[place]
+            again[1:] &= values[1:] == values[:-1]
+        again[0] = False
+        table = table.take(pa.array(place[~again]))
         rows, block, copies = (np.asarray(table[name]) for name in ("row", "block", "copies"))
         apart = np.asarray(table["low"]) != np.asarray(table["high"])
         sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
@@ -291,7 +306,7 @@ def _exact_links(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterat
 
 
 def _with_shingles(documents: DataFrame, members: DataFrame, members_count: int) -> DataFrame:
-    """The members (``row``, ``id``, ``words``, ``copies``, ``part``) with their sets of shingles."""
+    """The members (``row``, ``id``, ``words``, ``copies``, ``part``, ``blocks``) with their sets of shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
@@ -302,13 +317,14 @@ def _with_shingles(documents: DataFrame, members: DataFrame, members_count: int)
                 # An id can occur with several texts; only the member's own counts.
                 right = np.flatnonzero(whole.view(np.int64) == np.asarray(own.column(3)))
                 taken = own.take(pa.array(right))
-                yield pa.RecordBatch.from_arrays([*taken.columns[:3], pa.array([sets[i] for i in right], pa.binary())],
-                                                 ["part", "row", "copies", "shingles"])
+                yield pa.RecordBatch.from_arrays(
+                    [*taken.columns[:3], taken.column(5), pa.array([sets[i] for i in right], pa.binary())],
+                    ["part", "row", "copies", "blocks", "shingles"])
                 at += len(part)
 
     joined = join_dimension(documents, members, "id", n_rows=members_count)
-    return joined.select("part", "row", "copies", "words", "text").mapInArrow(
-        run, "part long, row long, copies long, shingles binary")
+    return joined.select("part", "row", "copies", "words", "text", "blocks").mapInArrow(
+        run, "part long, row long, copies long, blocks int, shingles binary")
 
 
 def similarity_classes(documents: DataFrame, similarity: float = 0.8, recall: float = 0.99, block_rows: int = 1024,
@@ -327,11 +343,10 @@ def similarity_classes(documents: DataFrame, similarity: float = 0.8, recall: fl
 
     parts = component_roots(candidate_links(nodes, similarity, recall, block_rows))
     parts = cut_lineage(parts.union(parts.select("root", "root").distinct()).toDF("row", "part"))
-    members = cut_lineage(copies.join(parts, "row").select("id", "row", "words", "copies", "part"))
-    sets = cut_lineage(_with_shingles(texts, members, members.count()).dropDuplicates(["row"]))
-    dealt = in_blocks(sets, "part", sets.groupBy("part").agg(F.count(F.lit(1)).alias("n")), block_rows)
+    members = cut_lineage(with_blocks(copies.join(parts, "row"), "part", block_rows)[0])
     checked = cut_lineage(
-        dealt.select("part", "low", "high", "block", "row", "copies", "shingles")
+        in_blocks(_with_shingles(texts, members, members.count()))
+        .select("part", "low", "high", "block", "row", "copies", "shingles")
         .repartition("part", "low", "high").sortWithinPartitions("part", "low", "high")
         .mapInArrow(lambda batches: _exact_links(batches, similarity), "row long, root long, links long"))
 
