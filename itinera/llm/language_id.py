@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from itinera.operators.joins import join_dimension
+
 HASH_BITS = 13
 UNKNOWN = "und"
 ROWS = 512
@@ -87,7 +89,7 @@ def train(documents: DataFrame, learn_from: Column | None = None, per_language:
     limits = (
         labelled.select("lang", "draw").withColumn("n", F.row_number().over(order))
         .filter(F.col("n") <= per_language).groupBy("lang").agg(F.max("draw").alias("last")))
-    sample = labelled.join(limits, "lang").filter(F.col("draw") <= F.col("last"))
+    sample = join_dimension(labelled, limits, "lang").filter(F.col("draw") <= F.col("last"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -10,7 +10,7 @@ The mix is planned on sizes alone; texts are never moved for it.
    ``block_size``, so that a source holding a third of the corpus is many
    blocks, not one group. Whole passes over a source take every block; what is
    left of its target takes blocks in a seeded random order, and from the last of
-   them the documents that still fit.
+   them the documents that fit the rest best.
 3. *Shards.* A splitting tree deals the blocks. At each node the blocks of the
    left half of the shards are a multivariate hypergeometric draw from those of
    the node. Every shard thus gets the same number of blocks (give or take one)
@@ -94,18 +94,24 @@ def shard_quotas(blocks: np.ndarray, shard: int, shards: int, seed: int) -> tupl
     return first, own
 
 
+def closest_choice(sizes: list[int], room: int) -> list[bool]:
+    """Which sizes add up closest to ``room``. Reachable sums are the bits of one integer per step."""
+    limit = (1 << 2 * room + 1) - 1
+    reachable = [1]
+    for size in sizes:
+        reachable.append((reachable[-1] | reachable[-1] << size) & limit if 0 < size <= 2 * room else reachable[-1])
+    total = next(t for off in range(room + 1) for t in (room - off, room + off) if reachable[-1] >> t & 1)
+    taken = []
+    for size, before in zip(reversed(sizes), reversed(reachable[:-1])):
+        taken.append(not before >> total & 1)
+        total -= size if taken[-1] else 0
+    return taken[::-1]
+
+
 def _fill(documents: pd.DataFrame) -> pd.DataFrame:
-    """From one block, in random order, every document that still fits the room left."""
+    """From one block in random order, the documents that together fit the room left best."""
     documents = documents.sort_values(["draw", "id"], kind="stable")
-    room, taken = float(documents["room"].iloc[0]), []
-    for size in documents["size"]:
-        taken.append(0 < size <= room)
-        room -= size if taken[-1] else 0
-    # The one document that brings the source nearer to its target than leaving it out.
-    left = documents["size"].where(~np.asarray(taken) & (documents["size"] > 0))
-    if left.notna().any() and left.min() < 2 * room:
-        taken[int(np.nanargmin(left.to_numpy(float)))] = True
-    return documents.assign(extra=taken)
+    return documents.assign(extra=closest_choice(documents["size"].tolist(), round(documents["room"].iloc[0])))
 
 
 def plan_mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, max_repeats: int = 2,
