@@ -30,6 +30,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -84,6 +85,24 @@ def word_counts(documents: DataFrame, text_col: str = "text") -> DataFrame:
     return found.groupBy("word").agg(F.min("suffix").alias("suffix"), F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
+    """The most frequent words, ``limit`` at most, in order.
+
+    A count of words per sixteenth of a doubling, some hundred rows, tells how
+    frequent a word must be, so that only the words themselves reach the driver.
+    """
+    step = F.floor(F.log2("n") * 16)
+    steps = counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
+    room, least = limit, None
+    for row in steps:
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["step"]
+    chosen = counts.filter(step >= least) if least is not None else counts.limit(0)
+    return chosen.toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
+
+
 @dataclass
 class WordTable:
     """The frequent words in order of hash, with their counts; the classes of the most frequent of all."""
@@ -188,7 +207,7 @@ class LogBilinear:
 
 
 def score_texts(documents: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text",
-                frequent: int = 400_000, vector_size: int = 24, steps: int = 1500, seed: int = 1) -> DataFrame:
+                frequent: int = 200_000, vector_size: int = 24, steps: int = 1500, seed: int = 1) -> DataFrame:
     """Log10 probabilities of every text, learned from the rows that ``learn_from`` admits.
 
     Returns ``id_col``, ``held_out``, ``n_tokens``, ``n_known`` (tokens that
@@ -204,7 +223,7 @@ def score_texts(documents: DataFrame, learn_from: Column, id_col: str = "doc_id"
     for r in by_group:
         group_counts[r.suffix], group_words[r.suffix] = r.n, r.words
 
-    top = counts.filter(F.col("word") != int(END_WORD)).orderBy(F.desc("n"), "word").limit(frequent).toPandas()
+    top = most_frequent(counts.filter(F.col("word") != int(END_WORD)), frequent)
     own = np.where(np.arange(len(top)) < OWN_CLASSES, np.arange(len(top)), -1)
     for suffix, n in zip(top["suffix"][:OWN_CLASSES], top["n"][:OWN_CLASSES]):
         group_counts[suffix] -= n
