@@ -70,10 +70,9 @@ class Word2VecParams:
     max_iter: int = 1
     step_size: float = 0.025
     max_sentence_length: int = 1000
-    # 0 chooses from the data: one partition up to ``tokens_per_partition`` tokens
-    # (so small fits repeat exactly), more beyond that; a positive value is used as is.
-    num_partitions: int = 0
-    tokens_per_partition: int = 10_000_000
+    # Tasks that train side by side and are averaged; vectors depend on it. One makes a fit repeat exactly,
+    # large corpora need more.
+    num_partitions: int = 1
     seed: int = 42
 
 
@@ -109,7 +108,7 @@ class SimilarityParams:
     block_size: int = 2048
     # Approximate search: clusters and how many of them each query probes.
     n_clusters: int = 0  # 0 chooses about sqrt(n) clusters
-    n_probe: int = 0  # 0 chooses a quarter of the clusters, at least 3
+    n_probe: int = 16  # the same at every catalogue size
     seed: int = 11
 
 

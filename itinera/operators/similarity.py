@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from itinera.session import cut_lineage
+
 OUT_SCHEMA = T.StructType(
     [
         T.StructField("item", T.StringType()),
@@ -38,6 +40,9 @@ OUT_SCHEMA = T.StructType(
     ]
 )
 
+# Cosines that agree to this many digits count as equal.
+TIE_DIGITS = 10
+
 
 def _unit_items(items: DataFrame, id_col: str, key_col: str, vec_col: str) -> DataFrame:
     """``item``, ``key`` (tie order, as a sortable string) and unit ``vec``; zero vectors dropped."""
@@ -65,7 +70,8 @@ def _top_k_kernel(k: int):
         same = queries["item"].to_numpy()[:, None] == cands["item"].to_numpy()[None, :]
         sims[same] = -np.inf
         take = min(k, c.shape[0])
-        order = np.argsort(-sims, axis=1, kind="stable")[:, :take]
+        # Equal vectors can differ in the last bits of their cosines; they tie, and the smaller key comes first.
+        order = np.argsort(-np.round(sims, TIE_DIGITS), axis=1, kind="stable")[:, :take]
         rows_q = np.repeat(np.arange(q.shape[0]), take)
         cols = order.reshape(-1)
         vals = sims[rows_q, cols]
@@ -83,7 +89,7 @@ def _top_k_kernel(k: int):
 
 
 def _final_top_k(partial: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("item").orderBy(F.desc("similarity"), F.asc("neighbour_key"))
+    w = Window.partitionBy("item").orderBy(F.round("similarity", TIE_DIGITS).desc(), F.asc("neighbour_key"))
     return (
         partial.dropDuplicates(["item", "neighbour"])
         .withColumn("rank", F.row_number().over(w))
@@ -113,17 +119,16 @@ def exact_top_k(items: DataFrame, id_col: str, key_col: str, vec_col: str, k: in
 
 
 def approximate_top_k(items: DataFrame, id_col: str, key_col: str, vec_col: str, k: int = 10,
-                      n_clusters: int = 0, n_probe: int = 0, block_size: int = 2048, seed: int = 11) -> DataFrame:
+                      n_clusters: int = 0, n_probe: int = 16, block_size: int = 2048, seed: int = 11) -> DataFrame:
     """Cluster-probing top-k with exact similarities for the candidates it finds."""
     spark = items.sparkSession
     unit = _unit_items(items, id_col, key_col, vec_col)
     n_items = unit.count()
-    if n_items <= block_size:
-        # One block holds the whole catalogue: the exact search is a single task, cheaper than clustering.
-        return exact_top_k(items, id_col, key_col, vec_col, k, block_size, n_items=n_items)
+    if not n_items:
+        return exact_top_k(items, id_col, key_col, vec_col, k, block_size, n_items=0)
     clusters = n_clusters or max(1, int(math.sqrt(n_items)))
     clusters = min(clusters, n_items)
-    probe = min(clusters, n_probe or max(3, clusters // 4))
+    probe = min(clusters, n_probe)
     model = KMeans(k=clusters, seed=seed, maxIter=10, featuresCol="features", predictionCol="cluster").fit(
         unit.select(array_to_vector("vec").alias("features"))
     )
@@ -139,22 +144,27 @@ def approximate_top_k(items: DataFrame, id_col: str, key_col: str, vec_col: str,
             pdf = pdf.assign(home=top[:, 0].astype(np.int32), probes=list(top[:, :probe].astype(np.int32)))
             yield pdf
 
-    placed = unit.mapInPandas(
-        nearest, "item string, key string, vec array<double>, home int, probes array<int>"
-    )
+    placed = cut_lineage(
+        unit.mapInPandas(nearest, "item string, key string, vec array<double>, home int, probes array<int>"))
     sizes = placed.groupBy(F.col("home").alias("cluster")).agg(F.count(F.lit(1)).alias("n"))
     subs = sizes.select("cluster", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(block_size))).cast("int").alias("n_sub"))
     cands = placed.join(F.broadcast(subs), placed.home == subs.cluster).select(
         F.col("item").alias("c_item"), F.col("key").alias("c_key"), F.col("vec").alias("c_vec"), "cluster",
         F.pmod(F.xxhash64("item"), F.col("n_sub")).cast("int").alias("sub"),
     )
+    # Queries of a cluster are split like its items, so that no task holds more than a block of either.
     probes = placed.select("item", "key", "vec", F.explode("probes").alias("cluster"))
-    queries = probes.join(F.broadcast(subs), "cluster").select(
-        "item", "key", "vec", "cluster", F.explode(F.sequence(F.lit(0), F.col("n_sub") - 1)).alias("sub")
-    )
+    askers = probes.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int").alias("n_part"))
+    grid = subs.join(askers, "cluster")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    queries = probes.join(F.broadcast(grid), "cluster").select(
+        "item", "key", "vec", "cluster", F.pmod(F.xxhash64("item"), F.col("n_part")).cast("int").alias("part"),
+        every("n_sub").alias("sub"))
+    cands = cands.join(F.broadcast(grid.select("cluster", "n_part")), "cluster").select(
+        "c_item", "c_key", "c_vec", "cluster", "sub", every("n_part").alias("part"))
     partial = (
-        queries.groupBy("cluster", "sub")
-        .cogroup(cands.groupBy("cluster", "sub"))
+        queries.groupBy("cluster", "sub", "part")
+        .cogroup(cands.groupBy("cluster", "sub", "part"))
         .applyInPandas(lambda q, c: _top_k_kernel(k)(q, c), OUT_SCHEMA)
     )
     return _final_top_k(partial, k)

@@ -18,8 +18,3 @@ def build_vocabulary(popular: DataFrame) -> DataFrame:
     tours = popular.select("tour_id").distinct()
     numbered = dense_index(tours, "tour_id", "tour_index", start=1)
     return numbered.select(tour_token("tour_id").alias("tour_token"), F.col("tour_index").cast("int"))
-
-
-def vocabulary_with_ids(vocabulary: DataFrame) -> DataFrame:
-    """Vocabulary rows with the tour id parsed back from the token."""
-    return vocabulary.withColumn("tour_id", token_tour_id("tour_token"))

@@ -157,7 +157,10 @@ def prepare_dataset(spark: SparkSession, layout: TableLayout, out_dir: str,
         report_path=f"{out_dir}/report",
     )
     write_jsonl(build.vocabulary, out.vocabulary_path)
-    write_jsonl(split, out.split_path, partition_by=("side",))
+    # A folder for each side, also where a side has no narrative.
+    split = cut_lineage(split)
+    for side, path in (("train", out.train_path), ("test", out.test_path)):
+        write_jsonl(split.filter(F.col("side") == side).drop("side"), path)
     write_jsonl(everything, out.all_path)
     report = dataset_counts(build.counts, sided_events, out.all_narratives(spark), out.split_narratives(spark))
     write_jsonl(report.coalesce(1), out.report_path)

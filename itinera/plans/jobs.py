@@ -42,8 +42,8 @@ from itinera.operators.split import split_report as _split_report
 from itinera.operators.validation import destination_payload_failures, tour_payload_failures
 from itinera.plans.dataset import DatasetBuild, dataset_counts
 from itinera.plans.dataset import prepare_dataset as _prepare_dataset
-from itinera.schemas import NARRATIVE_SCHEMA
-from itinera.session import cut_lineage, output_dir, source_signature
+from itinera.schemas import NARRATIVE_SCHEMA, VOCABULARY_SCHEMA
+from itinera.session import cut_lineage, job_dir, output_dir, source_signature
 from itinera.sources.content import read_content_embeddings
 from itinera.sources.jsonl import read_jsonl, write_jsonl
 from itinera.sources.layout import TableLayout
@@ -107,15 +107,16 @@ def sketched_tour_visitor_counts(spark: SparkSession, data_dir: str, params: Job
     date, so later runs can add new dates and merge any window without
     rescanning older views.
     """
-    path = output_dir(spark, "popularity", "daily_sketches")
+    path = job_dir(spark, data_dir, params, "popularity", "daily_sketches")
     sketches = daily_visitor_sketches(_build(spark, data_dir, params).clicks)
     sketches.write.mode("overwrite").partitionBy("date").parquet(path)
     return merged_visitor_counts(spark.read.parquet(path)).select("tour_id", "n_visitors_est", "n_views")
 
 
 def build_vocabulary(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
-    """Popular tours numbered densely from 1 in ascending tour id."""
-    return _build(spark, data_dir, params).vocabulary
+    """Popular tours numbered densely from 1 in ascending tour id, written as JSON Lines and read back."""
+    path = write_jsonl(_build(spark, data_dir, params).vocabulary, job_dir(spark, data_dir, params, "vocabulary"))
+    return read_jsonl(spark, path, VOCABULARY_SCHEMA)
 
 
 def split_clicks_train_test(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
@@ -152,7 +153,7 @@ def compute_mixed_narratives(spark: SparkSession, data_dir: str, params: JobPara
 
 def train_test_narratives(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Train and test narratives written as JSON Lines, returned with their side."""
-    path = output_dir(spark, "train_test_narratives")
+    path = job_dir(spark, data_dir, params, "train_test_narratives")
     write_jsonl(_build(spark, data_dir, params).train_test_narratives, path, partition_by=("side",))
     schema = T.StructType(NARRATIVE_SCHEMA.fields + [T.StructField("side", T.StringType())])
     back = read_jsonl(spark, path, schema)
@@ -177,7 +178,7 @@ def dataset_report(spark: SparkSession, data_dir: str, params: JobParams = DEFAU
 
 def prepare_dataset(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Run the dataset job, writing its outputs; returns the all-sessions narrative set."""
-    out = _prepare_dataset(spark, TableLayout(data_dir), output_dir(spark, "dataset"), params.dataset)
+    out = _prepare_dataset(spark, TableLayout(data_dir), job_dir(spark, data_dir, params, "dataset"), params.dataset)
     return out.all_narratives(spark)
 
 
@@ -197,7 +198,7 @@ def validate_event_payloads(spark: SparkSession, data_dir: str, params: JobParam
         .unionByName(tour_payload_failures(spark.read.parquet(layout.path("tour_page_views_legacy")), "tour_page_views_legacy"))
         .unionByName(destination_payload_failures(spark.read.parquet(layout.path("destination_page_views")), "destination_page_views"))
     )
-    path = output_dir(spark, "quarantine", "event_payloads")
+    path = job_dir(spark, data_dir, params, "quarantine", "event_payloads")
     failures.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -205,7 +206,7 @@ def validate_event_payloads(spark: SparkSession, data_dir: str, params: JobParam
 def narratives_json_roundtrip(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Narratives and vocabulary written as JSON Lines; the narratives read back with the declared schema."""
     build = _build(spark, data_dir, params)
-    base = output_dir(spark, "json_roundtrip")
+    base = job_dir(spark, data_dir, params, "json_roundtrip")
     write_jsonl(build.vocabulary, f"{base}/vocabulary")
     write_jsonl(build.narratives, f"{base}/narratives")
     return read_jsonl(spark, f"{base}/narratives", NARRATIVE_SCHEMA)
@@ -221,7 +222,7 @@ def _content(spark: SparkSession, data_dir: str, params: JobParams) -> DataFrame
 
 def clean_content_embeddings(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """One latest usable vector per tour, written as the catalog later jobs read."""
-    path = output_dir(spark, "content", "clean")
+    path = job_dir(spark, data_dir, params, "content", "clean")
     _content(spark, data_dir, params).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -231,7 +232,7 @@ def validate_content_embeddings(spark: SparkSession, data_dir: str, params: JobP
 
     raw = read_content_embeddings(spark, TableLayout(data_dir).content_embeddings)
     bad = validate_content(raw, params.content.dimension)
-    path = output_dir(spark, "quarantine", "content_embeddings")
+    path = job_dir(spark, data_dir, params, "quarantine", "content_embeddings")
     bad.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

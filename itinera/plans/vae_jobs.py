@@ -9,6 +9,7 @@ session's multi-hot set. Scoring jobs use the deterministic initial weights of
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ from itinera.operators.encoding import encode_narratives, multi_hot
 from itinera.operators.joins import join_dimension
 from itinera.plans.dataset import DatasetBuild
 from itinera.schemas import WEIGHTS_SCHEMA
-from itinera.session import output_dir, run_dir
+from itinera.session import job_dir, run_dir
 from itinera.sources.content import read_content_embeddings
 from itinera.sources.layout import TableLayout
 
@@ -147,7 +148,7 @@ def vae_top_k_recommendations(spark: SparkSession, data_dir: str, params: JobPar
 
 def vae_weights_roundtrip(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """The weights table written to storage and read back with its declared schema."""
-    path = output_dir(spark, "vae", "weights")
+    path = job_dir(spark, data_dir, params, "vae", "weights")
     vae_inputs(spark, data_dir, params).weights_table.write.mode("overwrite").parquet(path)
     return spark.read.schema(WEIGHTS_SCHEMA).parquet(path)
 
@@ -163,29 +164,30 @@ def train_vae(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT,
     inputs = vae_inputs(spark, data_dir, params)
     result = train(spark, _split_sessions(inputs, "train"), inputs.matrix, inputs.weights, params.vae,
                    train_params, run_dir(spark, "vae-train"), keys=KEYS)
-    loss_history(spark, result).write.mode("overwrite").parquet(output_dir(spark, "vae", "trained_history"))
-    path = output_dir(spark, "vae", "trained_weights")
+    loss_history(spark, result).write.mode("overwrite").parquet(job_dir(spark, data_dir, params, "vae", "trained_history"))
+    path = job_dir(spark, data_dir, params, "vae", "trained_weights")
     weights_to_table(spark, result.weights).write.mode("overwrite").parquet(path)
     return spark.read.schema(WEIGHTS_SCHEMA).parquet(path)
 
 
 def train_vae_early_stopping(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT,
-                             train_params: TrainParams = TrainParams(epochs=12)) -> DataFrame:
+                             train_params: TrainParams = TrainParams(epochs=100)) -> DataFrame:
     """Train with validation on the test sessions after every epoch; stop when recall stalls; keep the two best."""
     inputs = vae_inputs(spark, data_dir, params)
     result = train(spark, _split_sessions(inputs, "train"), inputs.matrix, inputs.weights, params.vae,
                    train_params, run_dir(spark, "vae-early-stop"), validation=_split_sessions(inputs, "test"),
                    keys=KEYS)
-    for epoch, weights in result.saved.items():
-        weights_to_table(spark, weights).write.mode("overwrite").parquet(
-            output_dir(spark, "vae", "best_weights", f"epoch={epoch}")
-        )
+    # All saved epochs replace those of an earlier run together.
+    saved = [weights_to_table(spark, weights).withColumn("epoch", F.lit(epoch)) for epoch, weights in result.saved.items()]
+    if saved:
+        reduce(DataFrame.unionByName, saved).write.mode("overwrite").partitionBy("epoch").parquet(
+            job_dir(spark, data_dir, params, "vae", "best_weights"))
     rows = [(r.epoch, r.mean_loss, r.precision, r.recall) for r in result.history]
     history = best_epochs_table(
         spark.createDataFrame(rows, "epoch int, mean_loss double, precision double, recall double"),
         train_params.n_saved,
     ).select("epoch", "mean_loss", "precision", "recall", "saved")
-    path = output_dir(spark, "vae", "early_stop_history")
+    path = job_dir(spark, data_dir, params, "vae", "early_stop_history")
     history.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

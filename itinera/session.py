@@ -8,6 +8,7 @@ temporary folder. ``spark.itinera.outputDir`` overrides the output location.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -40,11 +41,14 @@ def local_session(app_name: str = "itinera", cores: str = "*", shuffle_partition
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder, registered with the context.
 
-    Read from ``spark.checkpoint.dir``; when the session has none (a bare test
-    session) the folder falls back to the SQL warehouse.
+    Read from ``spark.checkpoint.dir``; when a local session has none, the folder
+    falls back to the SQL warehouse. A cluster needs the setting, because its
+    machines share no other folder.
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not base and not sc.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if sc.getCheckpointDir() is None:
@@ -58,6 +62,15 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def job_dir(spark: SparkSession, data_dir: str, params: object, *parts: str) -> str:
+    """Output folder of one job for one input folder and one set of parameters.
+
+    Runs on other inputs or with other parameters never replace its files.
+    """
+    tag = hashlib.sha1(f"{data_dir}|{params!r}".encode()).hexdigest()[:12]
+    return output_dir(spark, *parts, tag)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh staging folder for one run of a job, never reused."""
     return output_dir(spark, "_staging", f"{name}-{uuid.uuid4().hex[:12]}")
@@ -78,13 +91,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
 
 
 def input_bytes(spark: SparkSession, paths: list[str]) -> int:
@@ -127,13 +133,11 @@ def tune_for_input(spark: SparkSession, paths: list[str], target_partition_bytes
 
 
 def source_signature(spark: SparkSession, paths: list[str]) -> str:
-    """A short fingerprint of the given inputs (size, file count and modification time of each path).
+    """A short fingerprint of the given inputs (path, size and modification time of every file).
 
     Derived results stored under this fingerprint are reused only while the
     inputs are unchanged; adding, replacing or removing a file changes it.
     """
-    import hashlib
-
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
@@ -143,6 +147,10 @@ def source_signature(spark: SparkSession, paths: list[str]) -> str:
         if not fs.exists(hpath):
             parts.append(f"{path}:missing")
             continue
-        summary = fs.getContentSummary(hpath)
-        parts.append(f"{path}:{summary.getLength()}:{summary.getFileCount()}:{fs.getFileStatus(hpath).getModificationTime()}")
+        files = fs.listFiles(hpath, True)
+        found = []
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+        parts += sorted(found)
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]

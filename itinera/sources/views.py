@@ -126,7 +126,3 @@ def load_mixed_clicks(spark: SparkSession, tour_view_paths: str | Sequence[str],
     tours = load_tour_clicks(spark, tour_view_paths, params, keep_columns)
     places = load_destination_clicks(spark, destination_paths, params, keep_columns)
     return tours.unionByName(places, allowMissingColumns=True)
-
-
-def click_columns() -> list[str]:
-    return list(CLICK_COLUMNS)

@@ -43,6 +43,16 @@ def test_exact_matches_brute_force_across_blocks(spark):
             assert g_nb == nb or abs(g_sim - sim) < 1e-12
 
 
+def test_ties_go_to_the_smaller_key_across_blocks(spark):
+    """Every vector is planted four times; its copies are its nearest, in order of key."""
+    draws = np.random.default_rng(6).normal(size=(60, 24))
+    df = spark.createDataFrame([(f"t{i}", i, draws[i % 60].tolist()) for i in range(240)], "token string, idx long, vec array<double>")
+    for r in exact_top_k(df, "token", "idx", "vec", k=3, block_size=50).collect():
+        own = int(r["item"][1:])
+        copies = [i for i in range(own % 60, 240, 60) if i != own]
+        assert r["neighbour"] == f"t{copies[r['rank'] - 1]}"
+
+
 def test_approximate_recall(spark):
     """Blocks smaller than the catalogue, so the cluster search runs."""
     df, vecs = items(spark)
