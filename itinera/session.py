@@ -9,7 +9,6 @@ temporary folder. ``spark.itinera.outputDir`` overrides the output location.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,8 +90,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-
-
 def input_bytes(spark: SparkSession, paths: list[str]) -> int:
     """Total size of the given files or folders, read from the file system's own summary."""
     jvm = spark.sparkContext._jvm
