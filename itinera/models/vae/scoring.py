@@ -62,12 +62,15 @@ def with_modes(sessions: DataFrame, modes: Sequence[str]) -> DataFrame:
 
 
 def score_sessions(sessions: DataFrame, weights: VaeWeights, scores: np.ndarray, outputs: Sequence[str],
-                   params: VaeParams, keys: Sequence[str] = SESSION_KEY, top_k: int = 10) -> DataFrame:
+                   params: VaeParams, keys: Sequence[str] = SESSION_KEY, top_k: int = 10,
+                   unseen_only: bool = False) -> DataFrame:
     """Score sessions (key, ``item_indices``, ``content_mode``) and add the requested outputs.
 
     ``outputs`` chooses among ``encoder_input``, ``latent``, ``reconstruct``,
     ``loss`` and ``top_k``; only the decoder-based ones evaluate the N-wide
     output layer. The latent code used for decoding is the mean (no noise).
+    ``unseen_only`` leaves the session's own slots out of ``top_k``, which can
+    then hold fewer than ``top_k`` slots.
     """
     spark = sessions.sparkSession
     size = weights.nbytes() + scores.nbytes
@@ -111,9 +114,11 @@ def score_sessions(sessions: DataFrame, weights: VaeWeights, scores: np.ndarray,
                         if "loss" in outputs:
                             bces.append(kernels.bce(p, batch.dense(rows, n)))
                         if "top_k" in outputs:
-                            order = np.argsort(-pr[:, 1:], axis=1, kind="stable")[:, :top_k] + 1
-                            top_i.extend(order.astype(np.int32))
-                            top_p.extend(np.take_along_axis(pr, order, axis=1))
+                            ranked = np.where(batch.dense(rows, n) > 0, -1.0, pr)[:, 1:] if unseen_only else pr[:, 1:]
+                            order = np.argsort(-ranked, axis=1, kind="stable")[:, :top_k]
+                            values = np.take_along_axis(ranked, order, axis=1)
+                            top_i.extend((o[v >= 0] + 1).astype(np.int32) for o, v in zip(order, values))
+                            top_p.extend(v[v >= 0] for v in values)
                     if "reconstruct" in outputs:
                         part["predicted_indices"] = pred
                         part["actual_indices"] = [np.asarray(x, dtype=np.int32) for x in group["item_indices"]]

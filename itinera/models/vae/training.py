@@ -170,7 +170,11 @@ def train(spark: SparkSession, sessions: DataFrame, matrix: DataFrame, initial:
     state = kernels.AdamState.zeros(weights)
     result = TrainResult(weights)
     stopper = EarlyStopping(train_params.patience)
-    n_validation = validation.count() if validation is not None else 0
+    n_validation = 0
+    if validation is not None:
+        # Every epoch reads these sessions again.
+        validation = cut_lineage(validation.select(*keys, "item_indices"))
+        n_validation = validation.count()
     for epoch in range(1, train_params.epochs + 1):
         losses = []
         for b, batch in enumerate(_epoch_batches(spark, prepared, n_sessions, n_batches, epoch, train_params, staging,

@@ -492,3 +492,46 @@ ranked AS (
     FROM pairs
 )
 SELECT tour_token, neighbour_token, CAST(rank AS INTEGER) AS rank, similarity FROM ranked WHERE rank <= 10"""
+
+TOURS_VIEWED_TOGETHER_SQL = f"""WITH {CLICKS_CTE},
+visits AS (SELECT DISTINCT platform, locale_code, visitor_id, session_id, tour_id FROM clicks WHERE session_id IS NOT NULL),
+pairs AS (
+    SELECT a.tour_id, b.tour_id AS neighbour_id, COUNT(*) AS n_sessions
+    FROM visits a JOIN visits b ON a.session_id = b.session_id AND a.tour_id <> b.tour_id
+        AND a.platform IS NOT DISTINCT FROM b.platform AND a.locale_code IS NOT DISTINCT FROM b.locale_code
+        AND a.visitor_id IS NOT DISTINCT FROM b.visitor_id
+    GROUP BY ALL
+)
+SELECT tour_id, CAST(ROW_NUMBER() OVER best AS INTEGER) AS rank, neighbour_id, n_sessions FROM pairs
+WINDOW best AS (PARTITION BY tour_id ORDER BY n_sessions DESC, neighbour_id) QUALIFY ROW_NUMBER() OVER best <= 10"""
+
+
+def carry_over_vae_weights_sql(min_visitors: int = MIN_VISITORS) -> str:
+    """Every weight by the formula, at the places where the tour's slot was in March if it had one."""
+    def vocabulary(dates: str) -> str:
+        return f"""SELECT tour_id, ROW_NUMBER() OVER (ORDER BY tour_id) AS slot FROM clicks WHERE {dates}
+    GROUP BY tour_id HAVING COUNT(DISTINCT visitor_id) >= {min_visitors}"""
+
+    return f"""WITH {CLICKS_CTE},
+march AS ({vocabulary("\"date\" <= DATE '2024-03-31'")}),
+april AS ({vocabulary("\"date\" >= DATE '2024-04-01'")}),
+slots AS (
+    SELECT 0 AS slot, 0 AS old_slot
+    UNION ALL SELECT april.slot, march.slot FROM april LEFT JOIN march USING (tour_id)
+),
+unchanged(layer, inputs, outputs) AS (VALUES (1, 768, 300), (2, 300, 1), (4, 256, 20), (5, 256, 20), (6, 20, 256)),
+outputs AS (SELECT layer, inputs, unnest(range(outputs)) AS i FROM unchanged),
+cells AS (
+    SELECT layer, i AS output, j AS input, i, j, inputs FROM (SELECT *, unnest(range(inputs)) AS j FROM outputs)
+    UNION ALL SELECT 3, i, slot, i, coalesce(old_slot, slot),
+        1 + CASE WHEN old_slot IS NULL THEN (SELECT COUNT(*) FROM april) ELSE (SELECT COUNT(*) FROM march) END
+    FROM slots, range(256) t(i)
+    UNION ALL SELECT 7, slot, j, coalesce(old_slot, slot), j, 256 FROM slots, range(256) t(j)
+)
+SELECT CAST(layer AS INTEGER) AS layer, CAST(output AS INTEGER) AS "row",
+       list(((31 * i + 17 * j + 7 * layer) % 23 - 11) / (20 * sqrt(inputs)) ORDER BY input) AS weights,
+       ((13 * any_value(i) + 5 * layer) % 11 - 5) / 50.0::DOUBLE AS bias
+FROM cells GROUP BY layer, output"""
+
+
+CARRY_OVER_VAE_WEIGHTS_SQL = carry_over_vae_weights_sql()

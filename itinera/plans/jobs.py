@@ -32,6 +32,7 @@ from itinera.models.word2vec import (
 from itinera.operators.content import clean_content, content_by_index, content_coverage, content_matrix
 from itinera.operators.content import session_content_vectors as _vectors
 from itinera.operators.content import validate_content
+from itinera.operators.cooccurrence import viewed_together
 from itinera.operators.encoding import encode_narratives, multi_hot
 from itinera.operators.narratives import compute_narratives as _compute_narratives
 from itinera.operators.narratives import length_profile, narrative_clicks_with_locations, split_narrative_sets
@@ -43,7 +44,7 @@ from itinera.operators.validation import destination_payload_failures, tour_payl
 from itinera.plans.dataset import DatasetBuild, dataset_counts
 from itinera.plans.dataset import prepare_dataset as _prepare_dataset
 from itinera.schemas import NARRATIVE_SCHEMA, VOCABULARY_SCHEMA
-from itinera.session import cut_lineage, job_dir, output_dir, source_signature
+from itinera.session import cut_lineage, job_dir, output_dir, path_exists, source_signature
 from itinera.sources.content import read_content_embeddings
 from itinera.sources.jsonl import read_jsonl, write_jsonl
 from itinera.sources.layout import TableLayout
@@ -311,6 +312,11 @@ def approx_content_similar_tours(spark: SparkSession, data_dir: str, params: Job
     return _neighbour_columns(top)
 
 
+def tours_viewed_together(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
+    """The 10 tours sharing most sessions with each tour, popular or not: a yardstick for learned neighbours."""
+    return viewed_together(_build(spark, data_dir, params).clicks, params.similarity.k)
+
+
 # ---------------------------------------------------------------- Word2Vec
 
 
@@ -328,7 +334,7 @@ def _word2vec(spark: SparkSession, data_dir: str, params: JobParams, refit: bool
     # Word2Vec reads its input several times (vocabulary, sizes, training): freeze it once.
     narratives = cut_lineage(_build(spark, data_dir, params).narratives)
     path = _model_dir(spark, data_dir, params)
-    if not refit and _exists(spark, f"{path}/data/_SUCCESS"):
+    if not refit and path_exists(spark, f"{path}/data/_SUCCESS"):
         return load_model(path), narratives
     try:
         model = fit_word2vec(narratives, params.word2vec)
@@ -338,12 +344,6 @@ def _word2vec(spark: SparkSession, data_dir: str, params: JobParams, refit: bool
     return model, narratives
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def w2v_vocabulary(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Tokens a Word2Vec fit keeps, with their occurrence counts."""
     return token_counts(_build(spark, data_dir, params).narratives, params.word2vec.min_count)

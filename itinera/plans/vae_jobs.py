@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itinera.config import SESSION_KEY, JobParams
+from itinera.models.vae.carry_over import carry_over_weights
 from itinera.models.vae.layers import (
+    VaeWeights,
     check_content_matrix,
     init_weights,
     layer_shapes,
@@ -37,7 +39,7 @@ from itinera.operators.encoding import encode_narratives, multi_hot
 from itinera.operators.joins import join_dimension
 from itinera.plans.dataset import DatasetBuild
 from itinera.schemas import WEIGHTS_SCHEMA
-from itinera.session import job_dir, run_dir
+from itinera.session import cut_lineage, job_dir, path_exists, run_dir, source_signature
 from itinera.sources.content import read_content_embeddings
 from itinera.sources.layout import TableLayout
 
@@ -62,12 +64,13 @@ class VaeInputs:
                                                layer_shapes(self.n, self.params.vae))
         return self._weights
 
-    def sessions(self, narratives: DataFrame | None = None) -> DataFrame:
+    def sessions(self, narratives: DataFrame | None = None, keys: list[str] = KEYS) -> DataFrame:
         narratives = self.build.narratives if narratives is None else narratives
-        return multi_hot(encode_narratives(narratives, self.vocabulary, "error", n_vocabulary=self.n - 1), self.n - 1)
+        encoded = encode_narratives(narratives, self.vocabulary, "error", keys, n_vocabulary=self.n - 1)
+        return multi_hot(encoded, self.n - 1, keys)
 
-    def scores(self):
-        return score_vector(item_projection(self.build.spark, self.matrix, self.weights), self.n)
+    def scores(self, weights: VaeWeights | None = None):
+        return score_vector(item_projection(self.build.spark, self.matrix, weights or self.weights), self.n)
 
 
 def vae_inputs(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> VaeInputs:
@@ -77,7 +80,7 @@ def vae_inputs(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT)
     vocabulary = build.vocabulary
     n = vocabulary.count() + 1
     content = clean_content(read_content_embeddings(spark, layout.content_embeddings), params.content.dimension)
-    matrix = content_matrix(vocabulary, content, params.content.dimension)
+    matrix = cut_lineage(content_matrix(vocabulary, content, params.content.dimension))
     check_content_matrix(matrix, n, params.vae.content_dim)
     return VaeInputs(build, vocabulary, n, matrix, init_weights(spark, n, params.vae), params)
 
@@ -138,6 +141,11 @@ def vae_top_k_recommendations(spark: SparkSession, data_dir: str, params: JobPar
     sessions = with_modes(inputs.sessions(), ["per_item"])
     scored = score_sessions(sessions, inputs.weights, inputs.scores(), ["top_k"], params.vae, KEYS,
                             top_k=params.similarity.k)
+    return _ranked_tours(scored, inputs)
+
+
+def _ranked_tours(scored: DataFrame, inputs: VaeInputs) -> DataFrame:
+    """One row per session and rank, with the tour's token and probability."""
     ranked = scored.select(*KEYS, F.posexplode(F.arrays_zip("top_indices", "top_p")).alias("pos", "t")).select(
         *KEYS, (F.col("pos") + 1).cast("int").alias("rank"), F.col("t.top_indices").alias("tour_index"),
         F.col("t.top_p").alias("p"),
@@ -158,15 +166,87 @@ def _split_sessions(inputs: VaeInputs, side: str) -> DataFrame:
     return inputs.sessions(narratives)
 
 
+def _trained_dir(spark: SparkSession, data_dir: str, params: JobParams, train_params: TrainParams, name: str) -> str:
+    """Where results of training on these very files with these parameters are kept."""
+    layout = TableLayout(data_dir)
+    signature = source_signature(spark, [*layout.tour_views, layout.content_embeddings])
+    return job_dir(spark, signature, (params, train_params), "vae", name)
+
+
+def _train(inputs: VaeInputs, data_dir: str, train_params: TrainParams) -> DataFrame:
+    spark, params = inputs.build.spark, inputs.params
+    result = train(spark, _split_sessions(inputs, "train"), inputs.matrix, inputs.weights, params.vae,
+                   train_params, run_dir(spark, "vae-train"), keys=KEYS)
+    history = _trained_dir(spark, data_dir, params, train_params, "trained_history")
+    loss_history(spark, result).write.mode("overwrite").parquet(history)
+    path = _trained_dir(spark, data_dir, params, train_params, "trained_weights")
+    weights_to_table(spark, result.weights).write.mode("overwrite").parquet(path)
+    return spark.read.schema(WEIGHTS_SCHEMA).parquet(path)
+
+
 def train_vae(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT,
               train_params: TrainParams = TrainParams()) -> DataFrame:
     """Train on the training sessions for a fixed number of epochs; write weights and loss history."""
+    return _train(vae_inputs(spark, data_dir, params), data_dir, train_params)
+
+
+def _trained_weights(inputs: VaeInputs, data_dir: str, train_params: TrainParams) -> VaeWeights:
+    """The weights that ``train_vae`` saved for these tables; trained now if there are none."""
+    spark, params = inputs.build.spark, inputs.params
+    path = _trained_dir(spark, data_dir, params, train_params, "trained_weights")
+    saved = path_exists(spark, f"{path}/_SUCCESS")
+    table = spark.read.schema(WEIGHTS_SCHEMA).parquet(path) if saved else _train(inputs, data_dir, train_params)
+    return weights_from_table(table, params.vae.max_broadcast_bytes, layer_shapes(inputs.n, params.vae))
+
+
+def recommend_unseen_tours(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT,
+                           train_params: TrainParams = TrainParams()) -> DataFrame:
+    """For each narrative the 10 tours it lacks that the trained model finds most probable."""
     inputs = vae_inputs(spark, data_dir, params)
-    result = train(spark, _split_sessions(inputs, "train"), inputs.matrix, inputs.weights, params.vae,
-                   train_params, run_dir(spark, "vae-train"), keys=KEYS)
-    loss_history(spark, result).write.mode("overwrite").parquet(job_dir(spark, data_dir, params, "vae", "trained_history"))
-    path = job_dir(spark, data_dir, params, "vae", "trained_weights")
-    weights_to_table(spark, result.weights).write.mode("overwrite").parquet(path)
+    weights = _trained_weights(inputs, data_dir, train_params)
+    scored = score_sessions(with_modes(inputs.sessions(), ["per_item"]), weights, inputs.scores(weights), ["top_k"],
+                            params.vae, KEYS, top_k=params.similarity.k, unseen_only=True)
+    return _ranked_tours(scored, inputs)
+
+
+def evaluate_trained_vae(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT,
+                         train_params: TrainParams = TrainParams()) -> DataFrame:
+    """How well the trained model recovers the tours of each train and test session.
+
+    The figures pooled over each side's sessions are written beside them, as ``evaluation_pooled``.
+    """
+    inputs = vae_inputs(spark, data_dir, params)
+    weights = _trained_weights(inputs, data_dir, train_params)
+    keys = ["side", *KEYS]
+    sessions = with_modes(inputs.sessions(inputs.build.train_test_narratives, keys), ["per_item"])
+    found = score_sessions(sessions, weights, inputs.scores(weights), ["reconstruct"], params.vae, keys)
+    sizes = found.select(
+        *keys, F.size("actual_indices").alias("n_actual"), F.size("predicted_indices").alias("n_predicted"),
+        F.size(F.array_intersect("actual_indices", "predicted_indices")).alias("n_hits"))
+    ratio = lambda divisor: F.when(F.col(divisor) > 0, F.col("n_hits") / F.col(divisor)).otherwise(0.0)
+    rated = {"precision": ratio("n_predicted"), "recall": ratio("n_actual")}
+    path = _trained_dir(spark, data_dir, params, train_params, "evaluation")
+    sizes.withColumns(rated).write.mode("overwrite").parquet(path)
+    evaluation = spark.read.parquet(path)
+    pooled = evaluation.groupBy("side").agg(*[F.sum(c).alias(c) for c in ("n_actual", "n_predicted", "n_hits")])
+    pooled.withColumns(rated).write.mode("overwrite").parquet(
+        _trained_dir(spark, data_dir, params, train_params, "evaluation_pooled"))
+    return evaluation
+
+
+def carry_over_vae_weights(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT,
+                           old_dates: tuple[str, str] = ("2024-03-01", "2024-03-31"),
+                           new_dates: tuple[str, str] = ("2024-04-01", "2024-04-30")) -> DataFrame:
+    """The weights of one date range fitted to the vocabulary of another, written as a table of their own.
+
+    The stand-in weights take the place of the old range's trained ones.
+    """
+    old, new = (
+        DatasetBuild(spark, TableLayout(data_dir), params.dataset.with_(start_date=start, end_date=end)).vocabulary
+        for start, end in (old_dates, new_dates))
+    weights = init_weights(spark, old.count() + 1, params.vae)
+    path = job_dir(spark, data_dir, (params, old_dates, new_dates), "vae", "carried_over_weights")
+    carry_over_weights(weights, old, new, new.count() + 1, params.vae).write.mode("overwrite").parquet(path)
     return spark.read.schema(WEIGHTS_SCHEMA).parquet(path)
 
 
@@ -196,16 +276,13 @@ def vae_session_embeddings(spark: SparkSession, data_dir: str, params: JobParams
                            train_params: TrainParams = TrainParams()) -> DataFrame:
     """Each narrative's 20-value latent mean under weights trained on the training sessions.
 
-    This is the session embedding the model exports: train as ``train_vae`` does,
-    then encode every narrative (content mode per_item) with the trained weights,
-    including the trained content layers.
+    This is the session embedding the model exports: every narrative encoded
+    (content mode per_item) with the saved trained weights, including the
+    trained content layers.
     """
     inputs = vae_inputs(spark, data_dir, params)
-    result = train(spark, _split_sessions(inputs, "train"), inputs.matrix, inputs.weights, params.vae,
-                   train_params, run_dir(spark, "vae-embed"), keys=KEYS)
-    trained = result.weights
-    scores = score_vector(item_projection(spark, inputs.matrix, trained), inputs.n)
+    weights = _trained_weights(inputs, data_dir, train_params)
     sessions = with_modes(inputs.sessions(), ["per_item"])
-    return score_sessions(sessions, trained, scores, ["latent"], params.vae, KEYS).select(
+    return score_sessions(sessions, weights, inputs.scores(weights), ["latent"], params.vae, KEYS).select(
         *KEYS, F.col("mu").alias("embedding")
     )

@@ -129,6 +129,11 @@ def tune_for_input(spark: SparkSession, paths: list[str], target_partition_bytes
     return settings
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def source_signature(spark: SparkSession, paths: list[str]) -> str:
     """A short fingerprint of the given inputs (path, size and modification time of every file).
 
