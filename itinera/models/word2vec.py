@@ -4,8 +4,7 @@ Each narrative is one sentence. The model's vocabulary is every token that
 occurs at least ``min_count`` times across all narratives, repeats included.
 The seed is always set (without it PySpark derives one from a per-process
 string hash), and with one partition a refit on the same input gives the same
-vectors. Large inputs train on several partitions (one per ten million tokens
-by default), trading that exact repeatability for parallel training.
+vectors. More partitions train in parallel and give up that exact repeatability.
 
 A narrative's embedding is the sum of the vectors of its known tokens divided by
 its full length, unknown tokens included, which is what the fitted model's
