@@ -20,7 +20,10 @@ The mix is planned on sizes alone; texts are never moved for it.
    all other shards' ranges.
 4. *Order.* Within a shard, documents stand in a seeded random order.
 
-Only figures per source (name, size, target, blocks) reach the driver.
+Shards hold ``shard_blocks`` blocks each, so there are more of them on larger
+corpora, not larger ones. Blocks are ordered and added up in ranges, so that no
+task holds all blocks of a source. Only figures per source (name, size, target,
+blocks) reach the driver.
 
 Defined results: sizes are words; a null text has size 0 and is never taken;
 null sources form one source, the last; rows that share id and source are taken
@@ -94,6 +97,28 @@ def shard_quotas(blocks: np.ndarray, shard: int, shards: int, seed: int) -> tupl
     return first, own
 
 
+def _placed_blocks(blocks: DataFrame, seed: int) -> DataFrame:
+    """Add each block's ``place`` in its source's permuted order (from 0), the words ``before`` it and the source's ``row`` length.
+
+    Blocks are cut into ranges of that order; a task adds up one range, and one row per range and source gives the rest.
+    """
+    ranged = cut_lineage(
+        blocks.withColumn("draw", F.xxhash64(F.lit(seed), "block")).repartitionByRange("key", "draw", "block")
+        .withColumn("range", F.spark_partition_id()))
+    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    ranges = Window.partitionBy("key").orderBy("range")
+    starts = ranged.groupBy("key", "range").agg(F.count(F.lit(1)).alias("n"), F.sum("words").alias("in_range")).select(
+        "key", "range", F.coalesce(F.sum("n").over(earlier(ranges)), F.lit(0)).alias("first"),
+        F.coalesce(F.sum("in_range").over(earlier(ranges)), F.lit(0)).alias("words_before"),
+        F.sum("n").over(Window.partitionBy("key")).alias("row"))
+    inside = Window.partitionBy("key", "range").orderBy("draw", "block")
+    return (
+        ranged.withColumn("place", F.row_number().over(inside) - 1)
+        .withColumn("before", F.coalesce(F.sum("words").over(earlier(inside)), F.lit(0)))
+        .join(starts, ["key", "range"])
+        .withColumn("place", F.col("place") + F.col("first")).withColumn("before", F.col("before") + F.col("words_before")))
+
+
 def closest_choice(sizes: list[int], room: int) -> list[bool]:
     """Which sizes add up closest to ``room``. Reachable sums are the bits of one integer per step."""
     limit = (1 << 2 * room + 1) - 1
@@ -115,7 +140,7 @@ def _fill(documents: pd.DataFrame) -> pd.DataFrame:
 
 
 def plan_mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, max_repeats: int = 2,
-             shards: int = 64, block_size: int = 20_000, seed: int = 7, id_col: str = "doc_id", text_col: str = "text",
+             shard_blocks: int = 50, block_size: int = 20_000, seed: int = 7, id_col: str = "doc_id", text_col: str = "text",
              source_col: str = "source") -> DataFrame:
     """``id``, ``key`` (its source), ``size``, ``source_size``, ``target`` and ``shards`` of every document.
 
@@ -134,19 +159,16 @@ def plan_mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share:
     dealt = sized.join(targets, "key").withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "id"), deal))
 
     # How often a source is taken whole, and how far the rest of its target reaches into its permuted blocks.
-    permuted = Window.partitionBy("key").orderBy(F.xxhash64(F.lit(seed + 1), "block"), "block")
-    before = F.coalesce(F.sum("words").over(permuted.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
+    summed = dealt.groupBy("key", "block", "source_size", "target").agg(F.sum("size").alias("words"))
     blocks = cut_lineage(
-        dealt.groupBy("key", "block", "source_size", "target").agg(F.sum("size").alias("words"))
-        .withColumn("passes", passes)
-        .withColumn("room", F.col("target") - F.col("passes") * F.col("source_size") - before)
-        .withColumn("place", F.row_number().over(permuted) - 1)
-        .withColumn("row", F.count(F.lit(1)).over(Window.partitionBy("key")))
+        _placed_blocks(summed, seed + 1).withColumn("passes", passes)
+        .withColumn("room", F.col("target") - F.col("passes") * F.col("source_size") - F.col("before"))
         .withColumn("copies", F.col("passes") + (F.col("room") > 0).cast("int"))
         .select("key", "block", "words", "passes", "room", "place", "row", "copies"))
     quotas = blocks.groupBy("key").agg(F.sum("copies").alias("n")).orderBy("key").collect()
     keys, counts = np.asarray([r.key for r in quotas], object), np.asarray([r.n for r in quotas], np.int64)
+    shards = max(1, -(-int(counts.sum()) // shard_blocks))
 
     def leaves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
