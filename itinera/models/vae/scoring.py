@@ -33,6 +33,22 @@ OUTPUT_COLUMNS = {
 }
 
 
+def embed_descriptions(content: DataFrame, weights: VaeWeights) -> DataFrame:
+    """``tour_id`` and ``embedding``, what the first content layer makes of each tour's description vector.
+
+    Vectors are multiplied one at a time, so that equal ones get equal embeddings wherever they stand.
+    """
+    layer = content.sparkSession.sparkContext.broadcast((weights.W[1], weights.b[1]))
+
+    def embed(batches: Iterable[pd.DataFrame]):
+        w, b = layer.value
+        for pdf in batches:
+            found = [(w * np.asarray(v, np.float64)).sum(axis=1) + b for v in pdf["description_embeddings"]]
+            yield pd.DataFrame({"tour_id": pdf["tour_id"], "embedding": found})
+
+    return content.select("tour_id", "description_embeddings").mapInPandas(embed, "tour_id bigint, embedding array<double>")
+
+
 def item_projection(spark: SparkSession, matrix: DataFrame, weights: VaeWeights) -> DataFrame:
     """``item_index``, 300-value ``projection`` and scalar ``score`` for every row of the content matrix."""
     content = VaeWeights({1: weights.W[1], 2: weights.W[2]}, {1: weights.b[1], 2: weights.b[2]})

@@ -26,6 +26,7 @@ from itinera.models.vae.layers import (
 )
 from itinera.models.vae.scoring import (
     CONTENT_MODES,
+    embed_descriptions,
     item_projection,
     precision_recall,
     sample_latent,
@@ -33,11 +34,11 @@ from itinera.models.vae.scoring import (
     score_vector,
     with_modes,
 )
-from itinera.models.vae.training import TrainParams, best_epochs_table, loss_history, train
-from itinera.operators.content import clean_content, content_matrix
+from itinera.models.vae.training import TrainParams, TrainResult, best_epochs, best_epochs_table, loss_history, train
+from itinera.operators.content import clean_content, content_matrix, vocabulary_tours
 from itinera.operators.encoding import encode_narratives, multi_hot
 from itinera.operators.joins import join_dimension
-from itinera.plans.dataset import DatasetBuild
+from itinera.plans.dataset import DatasetBuild, prepare_dataset
 from itinera.schemas import WEIGHTS_SCHEMA
 from itinera.session import cut_lineage, job_dir, path_exists, run_dir, source_signature
 from itinera.sources.content import read_content_embeddings
@@ -75,14 +76,19 @@ class VaeInputs:
 
 def vae_inputs(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> VaeInputs:
     """Vocabulary, N, the checked content matrix and the initial weights table."""
-    layout = TableLayout(data_dir)
-    build = DatasetBuild(spark, layout, params.dataset)
-    vocabulary = build.vocabulary
+    build = DatasetBuild(spark, TableLayout(data_dir), params.dataset)
+    return _inputs(build, build.vocabulary, _clean_content(spark, data_dir, params), params)
+
+
+def _clean_content(spark: SparkSession, data_dir: str, params: JobParams) -> DataFrame:
+    return clean_content(read_content_embeddings(spark, TableLayout(data_dir).content_embeddings), params.content.dimension)
+
+
+def _inputs(build: DatasetBuild, vocabulary: DataFrame, content: DataFrame, params: JobParams) -> VaeInputs:
     n = vocabulary.count() + 1
-    content = clean_content(read_content_embeddings(spark, layout.content_embeddings), params.content.dimension)
     matrix = cut_lineage(content_matrix(vocabulary, content, params.content.dimension))
     check_content_matrix(matrix, n, params.vae.content_dim)
-    return VaeInputs(build, vocabulary, n, matrix, init_weights(spark, n, params.vae), params)
+    return VaeInputs(build, vocabulary, n, matrix, init_weights(build.spark, n, params.vae), params)
 
 
 def vae_init_weights(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
@@ -166,7 +172,7 @@ def _split_sessions(inputs: VaeInputs, side: str) -> DataFrame:
     return inputs.sessions(narratives)
 
 
-def _trained_dir(spark: SparkSession, data_dir: str, params: JobParams, train_params: TrainParams, name: str) -> str:
+def _trained_dir(spark: SparkSession, data_dir: str, params: JobParams, train_params: object, name: str) -> str:
     """Where results of training on these very files with these parameters are kept."""
     layout = TableLayout(data_dir)
     signature = source_signature(spark, [*layout.tour_views, layout.content_embeddings])
@@ -254,24 +260,62 @@ def train_vae_early_stopping(spark: SparkSession, data_dir: str, params: JobPara
                              train_params: TrainParams = TrainParams(epochs=100)) -> DataFrame:
     """Train with validation on the test sessions after every epoch; stop when recall stalls; keep the two best."""
     inputs = vae_inputs(spark, data_dir, params)
-    result = train(spark, _split_sessions(inputs, "train"), inputs.matrix, inputs.weights, params.vae,
-                   train_params, run_dir(spark, "vae-early-stop"), validation=_split_sessions(inputs, "test"),
-                   keys=KEYS)
+    result = _train_until_stale(inputs, _split_sessions(inputs, "train"), _split_sessions(inputs, "test"), train_params)
     # All saved epochs replace those of an earlier run together.
     saved = [weights_to_table(spark, weights).withColumn("epoch", F.lit(epoch)) for epoch, weights in result.saved.items()]
     if saved:
         reduce(DataFrame.unionByName, saved).write.mode("overwrite").partitionBy("epoch").parquet(
             job_dir(spark, data_dir, params, "vae", "best_weights"))
+    return _write_epochs(spark, result, train_params, job_dir(spark, data_dir, params, "vae", "early_stop_history"))
+
+
+def _train_until_stale(inputs: VaeInputs, training: DataFrame, validation: DataFrame, train_params: TrainParams) -> TrainResult:
+    spark = inputs.build.spark
+    return train(spark, training, inputs.matrix, inputs.weights, inputs.params.vae, train_params,
+                 run_dir(spark, "vae-early-stop"), validation=validation, keys=KEYS)
+
+
+def _write_epochs(spark: SparkSession, result: TrainResult, train_params: TrainParams, path: str) -> DataFrame:
+    """One row per epoch with its figures and whether its weights were saved, as read back from ``path``."""
     rows = [(r.epoch, r.mean_loss, r.precision, r.recall) for r in result.history]
     history = best_epochs_table(
         spark.createDataFrame(rows, "epoch int, mean_loss double, precision double, recall double"),
         train_params.n_saved,
     ).select("epoch", "mean_loss", "precision", "recall", "saved")
-    path = job_dir(spark, data_dir, params, "vae", "early_stop_history")
     history.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def learn_tour_embeddings(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT,
+                          train_params: TrainParams = TrainParams(epochs=100), content_table: str | None = None) -> DataFrame:
+    """The whole learning job: write the dataset, train on it, and embed every described tour with the best model.
+
+    ``content_table`` names a catalog table with one clean description vector per
+    tour; without it, the vectors in ``data_dir`` are cleaned and published as one.
+    The dataset, the best epoch's weights and the figures of all epochs are
+    written below one folder. Tours outside the vocabulary are embedded too, with
+    a null ``tour_index``. Without a training session there is no model and no row.
+    """
+    base = _trained_dir(spark, data_dir, params, (train_params, content_table), "tour_embeddings")
+    layout = TableLayout(data_dir)
+    dataset = prepare_dataset(spark, layout, f"{base}/dataset", params.dataset)
+    if content_table is None:
+        content_table = f"tour_content_{base.rpartition('/')[2]}"
+        _clean_content(spark, data_dir, params).write.mode("overwrite").option("path", f"{base}/content").saveAsTable(content_table)
+    training, validation = (dataset.side_narratives(spark, side) for side in ("train", "test"))
+    if training.isEmpty():
+        return spark.createDataFrame([], "tour_id bigint, tour_index int, embedding array<double>")
+    vocabulary, content = dataset.vocabulary(spark), read_content_embeddings(spark, content_table)
+    inputs = _inputs(DatasetBuild(spark, layout, params.dataset), vocabulary, content, params)
+    result = _train_until_stale(inputs, inputs.sessions(training), inputs.sessions(validation), train_params)
+    _write_epochs(spark, result, train_params, f"{base}/epochs")
+    best = result.saved[min(best_epochs(result.history, 1))]
+    weights_to_table(spark, best).write.mode("overwrite").parquet(f"{base}/weights")
+    embedded = embed_descriptions(content, best)
+    return join_dimension(embedded, vocabulary_tours(vocabulary), "tour_id", "left", n_rows=inputs.n - 1).select(
+        "tour_id", F.col("tour_index").cast("int").alias("tour_index"), "embedding")
+
+
 def vae_session_embeddings(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT,
                            train_params: TrainParams = TrainParams()) -> DataFrame:
     """Each narrative's 20-value latent mean under weights trained on the training sessions.

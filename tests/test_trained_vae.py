@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from conftest import assert_same_rows, sf_dir
 
@@ -83,3 +84,27 @@ def test_early_stopping_with_real_validation_sessions(spark):
         assert sorted(r["epoch"] for r in history) == list(range(1, epochs + 1))
         best = sorted(history, key=lambda r: (-r["recall"], r["epoch"]))[:2]
         assert {r["epoch"] for r in history if r["saved"]} == {r["epoch"] for r in best}
+
+
+def test_tour_embeddings_come_from_the_best_saved_model_and_the_named_table(spark, monkeypatch):
+    d = sf_dir("sf0.01")
+    jobs.clean_content_embeddings(spark, d, PARAMS).write.mode("overwrite").saveAsTable("described_tours")
+    vectors = {r["tour_id"]: r["description_embeddings"] for r in spark.table("described_tours").collect()}
+    folders = []
+    own = vae_jobs._trained_dir
+    monkeypatch.setattr(vae_jobs, "_trained_dir", lambda *a: folders.append(own(*a)) or folders[-1])
+    monkeypatch.delattr(vae_jobs, "clean_content")
+    found = {r["tour_id"]: r for r in vae_jobs.learn_tour_embeddings(spark, d, PARAMS, TRAINING, "described_tours").collect()}
+    index = {int(r["tour_token"][1:]): r["tour_index"] for r in jobs.build_vocabulary(spark, d, PARAMS).collect()}
+    assert found.keys() == vectors.keys() and index
+    assert all(r["tour_index"] == index.get(tour) for tour, r in found.items())
+    layer = sorted(spark.read.parquet(f"{folders[0]}/weights").filter("layer = 1").collect(), key=lambda r: r["row"])
+    w, b = np.asarray([r["weights"] for r in layer]), np.asarray([r["bias"] for r in layer])
+    for tour, r in found.items():
+        assert np.allclose(r["embedding"], w @ np.asarray(vectors[tour], float) + b, rtol=1e-6, atol=1e-9)
+    epochs = spark.read.parquet(f"{folders[0]}/epochs").collect()
+    assert len(epochs) == 2 and all(r["mean_loss"] > 0 for r in epochs)
+
+
+def test_no_training_session_gives_no_tour_embeddings(spark):
+    assert vae_jobs.learn_tour_embeddings(spark, sf_dir("sf0.001")).count() == 0
