@@ -36,7 +36,7 @@ from itinera.config import SESSION_KEY, VaeParams
 from itinera.models.vae import kernels
 from itinera.models.vae.layers import VaeWeights
 from itinera.models.vae.scoring import precision_recall, score_sessions, with_modes
-from itinera.session import cut_lineage
+from itinera.session import cut_lineage, temporary_tables
 
 CHUNK = 1 << 16
 LOSS_ROW = "__loss__"
@@ -150,6 +150,7 @@ def validate(sessions: DataFrame, weights: VaeWeights, e: np.ndarray, params: Va
     return float(row["precision"]), float(row["recall"])
 
 
+@temporary_tables()
 def train(spark: SparkSession, sessions: DataFrame, matrix: DataFrame, initial: VaeWeights, params: VaeParams,
           train_params: TrainParams, staging: str, validation: DataFrame | None = None,
           keys: Sequence[str] = SESSION_KEY) -> TrainResult:

@@ -28,7 +28,7 @@ from itinera.operators.popularity import attach_popularity, popular_tours, tour_
 from itinera.operators.split import split_clicks
 from itinera.operators.vocabulary import build_vocabulary
 from itinera.schemas import NARRATIVE_SCHEMA, VOCABULARY_SCHEMA
-from itinera.session import cut_lineage
+from itinera.session import cut_lineage, temporary_tables
 from itinera.sources.jsonl import read_jsonl, write_jsonl
 from itinera.sources.layout import TableLayout
 from itinera.sources.views import load_tour_clicks
@@ -137,6 +137,7 @@ class PreparedDataset:
         return self.split_narratives(spark).filter(F.col("side") == side).drop("side")
 
 
+@temporary_tables()
 def prepare_dataset(spark: SparkSession, layout: TableLayout, out_dir: str,
                     params: DatasetParams | None = None) -> PreparedDataset:
     """Run the whole dataset job and write its four outputs and a report below ``out_dir``.

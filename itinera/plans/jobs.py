@@ -44,7 +44,7 @@ from itinera.operators.validation import destination_payload_failures, tour_payl
 from itinera.plans.dataset import DatasetBuild, dataset_counts
 from itinera.plans.dataset import prepare_dataset as _prepare_dataset
 from itinera.schemas import NARRATIVE_SCHEMA, VOCABULARY_SCHEMA
-from itinera.session import cut_lineage, job_dir, output_dir, path_exists, source_signature
+from itinera.session import cut_lineage, job_dir, output_dir, path_exists, source_signature, temporary_tables
 from itinera.sources.content import read_content_embeddings
 from itinera.sources.jsonl import read_jsonl, write_jsonl
 from itinera.sources.layout import TableLayout
@@ -114,6 +114,7 @@ def sketched_tour_visitor_counts(spark: SparkSession, data_dir: str, params: Job
     return merged_visitor_counts(spark.read.parquet(path)).select("tour_id", "n_visitors_est", "n_views")
 
 
+@temporary_tables()
 def build_vocabulary(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Popular tours numbered densely from 1 in ascending tour id, written as JSON Lines and read back."""
     path = write_jsonl(_build(spark, data_dir, params).vocabulary, job_dir(spark, data_dir, params, "vocabulary"))
@@ -152,6 +153,7 @@ def compute_mixed_narratives(spark: SparkSession, data_dir: str, params: JobPara
     return _compute_narratives(clicks, params.dataset.min_narrative_size)
 
 
+@temporary_tables()
 def train_test_narratives(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Train and test narratives written as JSON Lines, returned with their side."""
     path = job_dir(spark, data_dir, params, "train_test_narratives")
@@ -204,6 +206,7 @@ def validate_event_payloads(spark: SparkSession, data_dir: str, params: JobParam
     return spark.read.parquet(path)
 
 
+@temporary_tables()
 def narratives_json_roundtrip(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Narratives and vocabulary written as JSON Lines; the narratives read back with the declared schema."""
     build = _build(spark, data_dir, params)

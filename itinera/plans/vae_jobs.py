@@ -40,7 +40,7 @@ from itinera.operators.encoding import encode_narratives, multi_hot
 from itinera.operators.joins import join_dimension
 from itinera.plans.dataset import DatasetBuild, prepare_dataset
 from itinera.schemas import WEIGHTS_SCHEMA
-from itinera.session import cut_lineage, job_dir, path_exists, run_dir, source_signature
+from itinera.session import cut_lineage, job_dir, path_exists, run_dir, source_signature, temporary_tables
 from itinera.sources.content import read_content_embeddings
 from itinera.sources.layout import TableLayout
 
@@ -160,6 +160,7 @@ def _ranked_tours(scored: DataFrame, inputs: VaeInputs) -> DataFrame:
     return named.select(*KEYS, "rank", "tour_token", "p")
 
 
+@temporary_tables()
 def vae_weights_roundtrip(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """The weights table written to storage and read back with its declared schema."""
     path = job_dir(spark, data_dir, params, "vae", "weights")
@@ -190,6 +191,7 @@ def _train(inputs: VaeInputs, data_dir: str, train_params: TrainParams) -> DataF
     return spark.read.schema(WEIGHTS_SCHEMA).parquet(path)
 
 
+@temporary_tables()
 def train_vae(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT,
               train_params: TrainParams = TrainParams()) -> DataFrame:
     """Train on the training sessions for a fixed number of epochs; write weights and loss history."""
@@ -215,6 +217,7 @@ def recommend_unseen_tours(spark: SparkSession, data_dir: str, params: JobParams
     return _ranked_tours(scored, inputs)
 
 
+@temporary_tables()
 def evaluate_trained_vae(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT,
                          train_params: TrainParams = TrainParams()) -> DataFrame:
     """How well the trained model recovers the tours of each train and test session.
@@ -240,6 +243,7 @@ def evaluate_trained_vae(spark: SparkSession, data_dir: str, params: JobParams =
     return evaluation
 
 
+@temporary_tables()
 def carry_over_vae_weights(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT,
                            old_dates: tuple[str, str] = ("2024-03-01", "2024-03-31"),
                            new_dates: tuple[str, str] = ("2024-04-01", "2024-04-30")) -> DataFrame:
@@ -256,6 +260,7 @@ def carry_over_vae_weights(spark: SparkSession, data_dir: str, params: JobParams
     return spark.read.schema(WEIGHTS_SCHEMA).parquet(path)
 
 
+@temporary_tables()
 def train_vae_early_stopping(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT,
                              train_params: TrainParams = TrainParams(epochs=100)) -> DataFrame:
     """Train with validation on the test sessions after every epoch; stop when recall stalls; keep the two best."""
@@ -286,6 +291,7 @@ def _write_epochs(spark: SparkSession, result: TrainResult, train_params: TrainP
     return spark.read.parquet(path)
 
 
+@temporary_tables()
 def learn_tour_embeddings(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT,
                           train_params: TrainParams = TrainParams(epochs=100), content_table: str | None = None) -> DataFrame:
     """The whole learning job: write the dataset, train on it, and embed every described tour with the best model.

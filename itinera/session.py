@@ -10,10 +10,14 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.itinera.outputDir"
+# Tables that cut_lineage wrote inside the innermost temporary_tables block.
+_passing: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("passing_tables", default=None)
 
 
 def local_session(app_name: str = "itinera", cores: str = "*", shuffle_partitions: int = 8,
@@ -86,10 +90,32 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/itinera-tables/{uuid.uuid4().hex}"
+    passing = _passing.get()
+    if passing is not None:
+        passing.append((spark, path))
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def temporary_tables():
+    """Delete, at the end of the block, the tables that :func:`cut_lineage` wrote inside it.
+
+    For jobs that write their results elsewhere and return what they read back;
+    a DataFrame that still reads such a table must not leave the block. Also
+    works as a decorator.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    token = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        for spark, path in made:
+            hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def input_bytes(spark: SparkSession, paths: list[str]) -> int:
     """Total size of the given files or folders, read from the file system's own summary."""
     jvm = spark.sparkContext._jvm

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from conftest import sf_dir
-from itinera.session import checkpoint_dir, input_bytes, output_dir, tune_for_input
+from itinera.config import JobParams
+from itinera.plans import jobs
+from itinera.session import checkpoint_dir, cut_lineage, input_bytes, output_dir, temporary_tables, tune_for_input
 
 
 def test_folders_below_the_configured_roots(spark):
@@ -30,3 +33,28 @@ def test_tuning_sizes_from_input(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def stored_tables(spark):
+    return set(os.listdir(f"{checkpoint_dir(spark)}/itinera-tables"))
+
+
+def test_temporary_tables_go_with_their_block(spark):
+    kept = cut_lineage(spark.range(3))
+    before = stored_tables(spark)
+    with pytest.raises(ZeroDivisionError), temporary_tables():
+        cut_lineage(spark.range(4))
+        with temporary_tables():
+            cut_lineage(spark.range(5))
+        assert len(stored_tables(spark) - before) == 1
+        1 / 0
+    assert stored_tables(spark) == before and kept.count() == 3
+
+
+def test_dataset_job_leaves_no_intermediate_table(spark):
+    cut_lineage(spark.range(1))
+    before = stored_tables(spark)
+    params = jobs.with_dataset(JobParams(), min_visitors_per_tour=40, min_narrative_size=5)
+    assert jobs.prepare_dataset(spark, sf_dir("sf0.01"), params).count() > 0
+    assert jobs.build_vocabulary(spark, sf_dir("sf0.01"), params).count() > 0
+    assert stored_tables(spark) == before
