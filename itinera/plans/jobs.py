@@ -147,10 +147,13 @@ def narrative_length_profile(spark: SparkSession, data_dir: str, params: JobPara
 
 def compute_mixed_narratives(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Narratives over popular tour clicks and destination views together."""
-    build = _build(spark, data_dir, params)
-    places = load_destination_clicks(spark, build.layout.destination_views, params.dataset)
+    return _mixed_narratives(_build(spark, data_dir, params))
+
+
+def _mixed_narratives(build: DatasetBuild) -> DataFrame:
+    places = load_destination_clicks(build.spark, build.layout.destination_views, build.params)
     clicks = narrative_clicks_with_locations(build.popular_clicks, places)
-    return _compute_narratives(clicks, params.dataset.min_narrative_size)
+    return _compute_narratives(clicks, build.params.min_narrative_size)
 
 
 @temporary_tables()
@@ -282,8 +285,7 @@ def session_multi_hot(spark: SparkSession, data_dir: str, params: JobParams = DE
 def mixed_narrative_index_sequences(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Mixed narratives as tour indices; location tokens are dropped and counted."""
     build = _build(spark, data_dir, params)
-    mixed = compute_mixed_narratives(spark, data_dir, params)
-    return encode_narratives(mixed, build.vocabulary, "drop")
+    return encode_narratives(_mixed_narratives(build), build.vocabulary, "drop")
 
 
 # ---------------------------------------------------------------- similarity
