@@ -15,15 +15,11 @@ from itinera.llm import bpe_codec, jaccard_join, language_id, mixing, secret_sca
 from itinera.llm.bpe_tables import tokenizer_path
 from itinera.session import cut_lineage
 
-# A text whose best language scores less is like none of the languages known.
-LEAST_LANGUAGE_SCORE = 0.2
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter and texts in none of the languages that the labelled documents are in."""
     found = language_id.predict(docs, language_id.train(docs), keep=True)
-    known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.filter(known).select(docs.columns)
+    return found.filter("known").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,11 +6,17 @@ cosine of the two sets. Nyström landmarks, a few texts of each language, stand
 for the whole kernel: a text is described by its likeness to them. One ridge
 regression per language against the rest then gives the scores.
 
+The scores say which known language is nearest, not whether it is near. That a
+text is in a known language at all is decided on the strings of its words: most
+of them must be usual in one language. How many is learned from labelled texts
+that are kept out when the usual strings are gathered. Words with digits and
+signs don't count, so keys, numbers and mark-up don't make a text foreign.
+
 Scoring is two matrix products per batch and shuffles nothing. Training uses at
 most ``per_language`` labelled texts of each language, those with the smallest
 hashed ids, found among all labelled rows; their sets of strings are 1 KB each.
 
-Defined results: a text that is null or has no letter is ``und`` with score 0;
+Defined results: a text that is null or has no letter is ``und`` with score 0 and not known;
 without any labelled text, everything is ``und``; repeated rows each get their row.
 """
 
@@ -29,11 +35,35 @@ from itinera.operators.joins import join_dimension
 HASH_BITS = 13
 UNKNOWN = "und"
 ROWS = 512
-
-
-def presence(text: str) -> np.ndarray:
-    """Which hashed byte strings of length 1 to 3 occur in the lower-case text."""
-    data = np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8).astype(np.uint32)
+# A string is usual in a language if this share of its texts have it.
+USUAL = 0.03
+# Texts may have this much less of a language's usual strings than 99 of 100 labelled ones have.
+SLACK = 0.8
+DIGIT, BLANK = 1, 32
+# Letters (all bytes of other scripts count as such) stay, digits are marked, all else separates words.
+WORD_BYTES = np.full(256, BLANK, np.uint8)
+WORD_BYTES[ord("0"):ord("9") + 1] = DIGIT
+WORD_BYTES[ord("a"):ord("z") + 1] = np.arange(ord("a"), ord("z") + 1)
+WORD_BYTES[128:] = np.arange(128, 256)
+
+
+def lower_bytes(text: str) -> np.ndarray:
+    return np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8)
+
+
+def only_words(data: np.ndarray) -> np.ndarray:
+    """The words without digits, with one blank before, between and after them."""
+    data = np.concatenate([[BLANK], WORD_BYTES[data], [BLANK]]).astype(np.uint8)
+    blank = data == BLANK
+    word = np.cumsum(blank)
+    data = data[blank | (np.bincount(word, data == DIGIT) == 0)[word]]
+    blank = data == BLANK
+    return data[np.append(True, ~(blank[1:] & blank[:-1]))]
+
+
+def presence(data: np.ndarray) -> np.ndarray:
+    """Which hashed byte strings of length 1 to 3 occur in the bytes of a text."""
+    data = data.astype(np.uint32)
     found = np.zeros(1 << HASH_BITS, bool)
     hashes = data * np.uint32(2654435761)
     found[hashes >> np.uint32(32 - HASH_BITS)] = True
@@ -53,13 +83,43 @@ class KernelModel:
     languages: list[str]
     landmarks: np.ndarray
     weights: np.ndarray
+    usual: np.ndarray
+    least: np.ndarray
 
     def scores(self, sets: np.ndarray) -> np.ndarray:
         """Regression value of each row (near 1: this language, near -1: another) for each language."""
         return (unit_rows(sets) @ self.landmarks.T) ** 2 @ self.weights
 
+    def known(self, word_sets: np.ndarray) -> np.ndarray:
+        """Whether enough of the strings of each row's words are usual in one language."""
+        return (usual_share(word_sets, self.usual) >= self.least).any(axis=1)
+
+
+def usual_share(word_sets: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """For each row and language, the share of the row's strings that are usual in the language."""
+    rows = word_sets.astype(np.float32)
+    return rows @ usual.T / np.maximum(rows.sum(axis=1, keepdims=True), 1)
+
+
+def usual_strings(word_sets: np.ndarray, languages: np.ndarray, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each language's usual strings, and the least share of them that a text in it has.
+
+    Every fifth text of a language is held out to find that share. Languages with
+    fewer than five texts take the middle share of the others.
+    """
+    usual, least = np.zeros((len(names), word_sets.shape[1]), np.float32), np.full(len(names), np.nan)
+    for at, name in enumerate(names):
+        own = np.flatnonzero(languages == name)
+        held_out = np.arange(len(own)) % 5 == 4
+        usual[at] = word_sets[own[~held_out]].mean(axis=0) >= USUAL
+        if held_out.any():
+            least[at] = SLACK * np.quantile(usual_share(word_sets[own[held_out]], usual[at:at + 1]), 0.01)
+    found = least[~np.isnan(least)]
+    return usual, np.where(np.isnan(least), np.median(found) if len(found) else 0.0, least)
+
 
-def fit_kernel_model(sets: np.ndarray, languages: np.ndarray, landmarks: int = 192, ridge: float = 0.1) -> KernelModel:
+def fit_kernel_model(sets: np.ndarray, word_sets: np.ndarray, languages: np.ndarray, landmarks: int = 192,
+                     ridge: float = 0.1) -> KernelModel:
     names = sorted(set(languages.tolist()))
     own = [np.flatnonzero(languages == name)[:max(1, landmarks // len(names))] for name in names]
     rows = unit_rows(sets)
@@ -73,7 +133,7 @@ def fit_kernel_model(sets: np.ndarray, languages: np.ndarray, landmarks: int = 1
     wanted = np.where(languages[:, None] == np.asarray(names)[None, :], 1.0, -1.0)
     left = described.T @ (described * weight[:, None]) + ridge * np.eye(described.shape[1])
     solved = np.linalg.solve(left, described.T @ (wanted * weight[:, None]))
-    return KernelModel(names, marks, (whiten @ solved).astype(np.float32))
+    return KernelModel(names, marks, (whiten @ solved).astype(np.float32), *usual_strings(word_sets, languages, names))
 
 
 def train(documents: DataFrame, learn_from: Column | None = None, per_language: int = 1000, id_col: str = "doc_id",
@@ -93,7 +153,8 @@ def train(documents: DataFrame, learn_from: Column | None = None, per_language:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [np.packbits(presence(text)).tobytes() for text in batch.column(2).to_pylist()]
+            texts = [lower_bytes(text) for text in batch.column(2).to_pylist()]
+            sets = [np.packbits([presence(data), presence(only_words(data))]).tobytes() for data in texts]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sets, pa.binary())],
                                              ["draw", "lang", "found"])
 
@@ -101,13 +162,14 @@ def train(documents: DataFrame, learn_from: Column | None = None, per_language:
         run, "draw long, lang string, found binary").orderBy("draw", "lang", "found").toPandas()
     if rows.empty:
         return None
-    sets = np.unpackbits(np.frombuffer(b"".join(rows["found"]), np.uint8)).reshape(len(rows), -1)
-    return fit_kernel_model(sets, rows["lang"].to_numpy(object).astype(str))
+    sets = np.unpackbits(np.frombuffer(b"".join(rows["found"]), np.uint8)).reshape(len(rows), 2, -1)
+    return fit_kernel_model(sets[:, 0], sets[:, 1], rows["lang"].to_numpy(object).astype(str))
 
 
 def predict(documents: DataFrame, model: KernelModel | None, id_col: str = "doc_id", text_col: str = "text",
             keep: bool = False) -> DataFrame:
-    """Per document ``lang_pred`` and ``score`` (0 to 1); ``keep`` also returns the other columns."""
+    """Per document ``lang_pred``, the nearest language, ``score`` (0 to 1) and ``known``, whether it is in that or
+    another language of the model at all; ``keep`` also returns the other columns."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
     rows = documents if keep else documents.select(id_col, text_col)
     place, names = rows.columns.index(text_col), [] if keep else [text_col]
@@ -123,13 +185,16 @@ def predict(documents: DataFrame, model: KernelModel | None, id_col: str = "doc_
                 part = batch.slice(first, ROWS)
                 texts = part.column(place).to_pylist()
                 best, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-                known = [i for i, t in enumerate(texts) if t and letter.search(t)] if model else []
-                if known:
-                    values = model.scores(np.stack([presence(texts[i]) for i in known]))
-                    best[known] = np.asarray(model.languages, object)[values.argmax(axis=1)]
-                    score[known] = np.clip((values.max(axis=1) + 1) / 2, 0, 1)
+                known = np.zeros(len(texts), bool)
+                written = [i for i, t in enumerate(texts) if t and letter.search(t)] if model else []
+                if written:
+                    data = [lower_bytes(texts[i]) for i in written]
+                    values = model.scores(np.stack([presence(x) for x in data]))
+                    best[written] = np.asarray(model.languages, object)[values.argmax(axis=1)]
+                    score[written] = np.clip((values.max(axis=1) + 1) / 2, 0, 1)
+                    known[written] = model.known(np.stack([presence(only_words(x)) for x in data]))
                 columns = [c for i, c in enumerate(part.columns) if keep or i != place]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(best, pa.string()), pa.array(score)],
-                                                 [*(n for n in part.schema.names if n not in names), "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(best, pa.string()), pa.array(score), pa.array(known)],
+                                                 [*(n for n in part.schema.names if n not in names), "lang_pred", "score", "known"])
 
-    return rows.mapInArrow(run, ", ".join([*kinds, "lang_pred string", "score double"]))
+    return rows.mapInArrow(run, ", ".join([*kinds, "lang_pred string", "score double", "known boolean"]))
