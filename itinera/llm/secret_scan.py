@@ -6,8 +6,11 @@ Everything is a Spark SQL expression; no Python runs on the data.
 hexadecimal strings.
 
 *Random strings* are runs of 20 or more characters that mix digits and letters.
-The encoding is inferred from the characters used: hexadecimal, one letter case
-with digits (36 values), or both cases (64 values). Three tests ask whether a
+The encoding is inferred from the characters used: hexadecimal in either case, one
+letter case with digits (36 values), or both cases (64 values). With one letter
+case, ``-`` and ``_`` only separate groups of characters, as in UUIDs: the string is
+tested without them and found with them. Names such as ``top-10-places-in-rome`` are
+no candidates: less than half of them is in groups that mix digits and letters. Three tests ask whether a
 candidate could be drawn evenly from its alphabet:
 
 - chi-squared: is each fifth of the alphabet used as often as it should be?
@@ -41,6 +44,8 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+# A group of characters that has both a digit and a letter.
+MIXED_GROUP = r"(?<![0-9A-Za-z])(?=[0-9]*[A-Za-z])(?=[A-Za-z]*[0-9])[0-9A-Za-z]+"
 DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 # Alphabets in the order of their values; the web-safe signs of base 64 count as the ordinary ones.
 HEX_ALPHABET, SINGLE_CASE, BASE_64 = DIGITS + LOWER[:6], DIGITS + LOWER, LOWER.upper() + LOWER + DIGITS + "+/"
@@ -107,13 +112,15 @@ def _random_step(found: Column) -> Column:
         places = F.transform(characters, lambda c: F.instr(F.lit(alphabet), c) - 1)
         return let(places, lambda values: test(values, len(alphabet)))
 
-    plain = F.translate(found, "-_", "+/")
+    plain, joined = F.translate(found, "-_", "+/"), F.lower(F.translate(found, "-_", ""))
     lower, upper = F.rlike(found, F.lit("[a-z]")), F.rlike(found, F.lit("[A-Z]"))
+    mixed = F.length(found) - F.length(F.regexp_replace(found, MIXED_GROUP, ""))
     value = (
         F.when(~F.rlike(found, F.lit("[0-9]")) | ~(lower | upper), F.lit(None))
-        .when(~F.rlike(found, F.lit("[^0-9a-f]")), scored(found, HEX_ALPHABET))
-        .when(lower & upper, scored(plain, BASE_64))
-        .when(~F.rlike(found, F.lit("[^0-9A-Za-z]")), scored(F.lower(found), SINGLE_CASE)))
+        .when(lower & upper & F.rlike(joined, F.lit("[^0-9a-f]")), scored(plain, BASE_64))
+        .when(mixed * 2 < F.length(found), F.lit(None))
+        .when(~F.rlike(joined, F.lit("[^0-9a-f]")), scored(joined, HEX_ALPHABET))
+        .when(~F.rlike(joined, F.lit("[^0-9a-z]")), scored(joined, SINGLE_CASE)))
     return F.least(F.floor(value * STEP), F.lit(LAST_STEP)).cast("int")
 
 
