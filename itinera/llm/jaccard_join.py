@@ -20,7 +20,8 @@ written. Shingles travel as 64-bit hashes.
 
 Defined results: texts of one to four words have one shingle, the whole text;
 null texts and texts without a word are alone in their class, without links;
-repeated rows are copies of each other; a class is named by its smallest id.
+repeated rows are copies of each other, also under one id or none; a class is named
+by its smallest id, and has none if no row of it has one.
 """
 
 from __future__ import annotations
@@ -31,7 +32,6 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,23 +94,22 @@ def _child(paths: np.ndarray, coordinates: np.ndarray, values: np.ndarray) -> np
 
 
 def _sketched(documents: DataFrame) -> DataFrame:
-    """``row`` (a number of its own), ``id``, ``words`` (hash) and ``hashes`` of every document; the last null without words."""
+    """``row``, ``id``, ``words`` (hash) and ``hashes`` of every document; the last null without words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 36
         for batch in batches:
             at = 0
-            for part in ta.chunks(batch.column(1)):
+            for part in ta.chunks(batch.column(2)):
                 hashes, counts, whole = shingles(part)
                 found = np.full(len(part), None, object)
                 if len(hashes):
                     found[counts > 0] = [x.tobytes() for x in minimum_hashes(hashes, counts)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(row, row + len(part))), batch.column(0).slice(at, len(part)),
+                    [batch.column(0).slice(at, len(part)), batch.column(1).slice(at, len(part)),
                      pa.array(whole.view(np.int64)), pa.array(found, pa.binary())], ["row", "id", "words", "hashes"])
-                at, row = at + len(part), row + len(part)
+                at += len(part)
 
     kind = documents.schema["id"].dataType.simpleString()
-    return documents.mapInArrow(run, f"row long, id {kind}, words long, hashes binary")
+    return documents.select("row", "id", "text").mapInArrow(run, f"row long, id {kind}, words long, hashes binary")
 
 
 def _first_paths(nodes: DataFrame, runs: int, similarity: float) -> DataFrame:
@@ -278,14 +277,6 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
 def _exact_links(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     """For each row of a group the number of similar documents in it, and the first row it is joined with."""
     for table in whole_groups(batches, 3):
-        # Rows that share id and text have been read once for each of them.
-        place = np.lexsort([np.asarray(table[name]) for name in ("row", "high", "low", "part")])
-        again = np.ones(len(table), bool)
-        for name in ("row", "high", "low", "part"):
-            values = np.asarray(table[name])[place]
-            again[1:] &= values[1:] == values[:-1]
-        again[0] = False
-        table = table.take(pa.array(place[~again]))
         rows, block, copies = (np.asarray(table[name]) for name in ("row", "block", "copies"))
         apart = np.asarray(table["low"]) != np.asarray(table["high"])
         sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
@@ -306,44 +297,39 @@ def _exact_links(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterat
 
 
 def _with_shingles(documents: DataFrame, members: DataFrame, members_count: int) -> DataFrame:
-    """The members (``row``, ``id``, ``words``, ``copies``, ``part``, ``blocks``) with their sets of shingles."""
+    """The members (``row``, ``copies``, ``part``, ``blocks``) with their sets of shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for part in ta.chunks(batch.column(4)):
-                hashes, counts, whole = shingles(part)
+                hashes, counts, _ = shingles(part)
                 sets = [np.unique(x).tobytes() for x in np.split(hashes, np.cumsum(counts)[:-1])]
-                own = batch.slice(at, len(part))
-                # An id can occur with several texts; only the member's own counts.
-                right = np.flatnonzero(whole.view(np.int64) == np.asarray(own.column(3)))
-                taken = own.take(pa.array(right))
                 yield pa.RecordBatch.from_arrays(
-                    [*taken.columns[:3], taken.column(5), pa.array([sets[i] for i in right], pa.binary())],
+                    [*batch.slice(at, len(part)).columns[:4], pa.array(sets, pa.binary())],
                     ["part", "row", "copies", "blocks", "shingles"])
                 at += len(part)
 
-    joined = join_dimension(documents, members, "id", n_rows=members_count)
-    return joined.select("part", "row", "copies", "words", "text", "blocks").mapInArrow(
+    joined = join_dimension(documents.select("row", "text"), members, "row", n_rows=members_count)
+    return joined.select("part", "row", "copies", "blocks", "text").mapInArrow(
         run, "part long, row long, copies long, blocks int, shingles binary")
 
 
-def similarity_classes(documents: DataFrame, similarity: float = 0.8, recall: float = 0.99, block_rows: int = 1024,
-                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every document with ``class_id`` and ``n_links``, the number of other documents similar to it.
+def _classes(texts: DataFrame, similarity: float = 0.8, recall: float = 0.99,
+             block_rows: int = 1024) -> tuple[DataFrame, DataFrame]:
+    """Sketched rows of the stored ``texts`` (``row``, ``id``, ``text``), and the class of each wording.
 
-    Documents linked directly or through others share a class.
+    A class has ``first``, its row with the smallest id; rows without an id come last.
     """
-    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = cut_lineage(_sketched(texts))
     copies = cut_lineage(
         rows.filter(F.col("hashes").isNotNull()).groupBy("words")
-        .agg(F.min(F.struct("id", "row")).alias("first"), F.count(F.lit(1)).alias("copies"))
-        .select("words", "first.id", "first.row", "copies"))
+        .agg(F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "row")).alias("first"), F.count(F.lit(1)).alias("copies"))
+        .select("words", "first", "first.row", "copies"))
     nodes = rows.select("row", "hashes").join(copies.select("row"), "row")
 
     parts = component_roots(candidate_links(nodes, similarity, recall, block_rows))
     parts = cut_lineage(parts.union(parts.select("root", "root").distinct()).toDF("row", "part"))
-    members = cut_lineage(with_blocks(copies.join(parts, "row"), "part", block_rows)[0])
+    members = cut_lineage(with_blocks(copies.select("row", "copies").join(parts, "row"), "part", block_rows)[0])
     checked = cut_lineage(
         in_blocks(_with_shingles(texts, members, members.count()))
         .select("part", "low", "high", "block", "row", "copies", "shingles")
@@ -355,18 +341,34 @@ def similarity_classes(documents: DataFrame, similarity: float = 0.8, recall: fl
     named = (
         copies.join(links, "row", "left").join(roots.withColumnRenamed("node", "row"), "row", "left")
         .withColumn("root", F.coalesce("root", "row")))
-    classes = named.join(named.groupBy("root").agg(F.min("id").alias("class_id")), "root").select(
-        "words", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    firsts = named.groupBy("root").agg(F.min("first").alias("first"))
+    return rows, named.drop("first").join(firsts, "root").select(
+        "words", "first", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+
+
+def similarity_classes(documents: DataFrame, similarity: float = 0.8, recall: float = 0.99, block_rows: int = 1024,
+                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every document with ``class_id`` and ``n_links``, the number of other documents similar to it.
+
+    Documents linked directly or through others share a class.
+    """
+    texts = cut_lineage(documents.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+    rows, classes = _classes(texts, similarity, recall, block_rows)
+    classes = classes.select("words", F.col("first.id").alias("class_id"), "n_links")
     key = F.when(F.col("hashes").isNotNull(), F.col("words")).alias("words")
     return rows.select("id", key).join(classes, "words", "left").select(
         F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
-def one_of_each_class(documents: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents without near copies: of each class, the one with the smallest id stays.
+def one_of_each_class(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The documents without near copies: of each class, one row with the smallest id stays.
 
-    Rows that share an id stay or go together.
+    Rows are told apart by a number stored with them, so ids may repeat or be null.
     """
-    classes = similarity_classes(documents, id_col=id_col, **options)
-    kept = cut_lineage(classes.filter(F.col(id_col).eqNullSafe(F.col("class_id"))).select(F.col(id_col).alias("__id")).distinct())
-    return join_dimension(documents.withColumn("__id", F.col(id_col)), kept, "__id", n_rows=kept.count()).select(documents.columns)
+    stored = cut_lineage(documents.withColumn("__row", F.monotonically_increasing_id()))
+    rows, classes = _classes(stored.select(
+        F.col("__row").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")), **options)
+    alone = rows.filter(F.col("hashes").isNull()).select("row")
+    kept = cut_lineage(classes.select("first.row").distinct().union(alone).toDF("__row"))
+    return join_dimension(stored, kept, "__row", n_rows=kept.count()).select(documents.columns)
