@@ -4,7 +4,8 @@ Each tree gives every vector a long string of sign bits (which side of a random
 plane it lies on) and keeps the strings in a sorted array. A query descends in
 each tree to the strings that share its longest prefix. Then all trees ascend
 together: the common prefix length is cut bit by bit until the trees hold enough
-candidates between them. All strings with that prefix are scored exactly, in
+candidates between them, and at least as many different vectors as neighbours are
+asked for. All strings with that prefix are scored exactly, in
 double precision, so a bucket has no size limit. Inner products are brought to
 angles by one more coordinate that gives all vectors of a block the same length.
 
@@ -49,23 +50,36 @@ class PrefixForest:
         sides = (vectors @ self.planes > 0).reshape(len(vectors), self.trees, BITS)
         return (sides @ (2.0 ** np.arange(BITS - 1, -1, -1))).astype(np.int64).T.copy()
 
-    def candidates(self, queries: np.ndarray, wanted: int):
-        """For each query the numbers of the vectors that the trees reach together."""
+    def candidates(self, queries: np.ndarray, wanted: int, least: np.ndarray):
+        """For each query the numbers of the vectors that the trees reach together.
+
+        Trees ascend until they hold ``wanted`` entries between them and ``least``
+        different vectors (one number per query), or the whole block.
+        """
         own = self._labels(np.column_stack([queries, np.zeros(len(queries))]))
         low, high = np.zeros((2, self.trees, len(queries)), np.int64)
-        searching = np.arange(len(queries))
+        searching, reached = np.arange(len(queries)), np.full(len(queries), BITS)
         for free in range(BITS + 1):
             first = own[:, searching] >> free << free
             for tree in range(self.trees):
                 low[tree, searching] = np.searchsorted(self.labels[tree], first[tree])
                 high[tree, searching] = np.searchsorted(self.labels[tree], first[tree] + (1 << free))
-            searching = searching[(high - low)[:, searching].sum(axis=0) < wanted]
+            enough = (high - low)[:, searching].sum(axis=0) >= wanted
+            reached[searching[enough]] = free
+            searching = searching[~enough]
             if not len(searching):
                 break
         for query in range(len(queries)):
             found = np.zeros(self.order.shape[1], bool)
             for tree in range(self.trees):
                 found[self.order[tree, low[tree, query]:high[tree, query]]] = True
+            free = reached[query]
+            while np.count_nonzero(found) < least[query] and free < BITS:
+                free += 1
+                first = own[:, query] >> free << free
+                for tree in range(self.trees):
+                    ends = np.searchsorted(self.labels[tree], [first[tree], first[tree] + (1 << free)])
+                    found[self.order[tree, slice(*ends)]] = True
             yield np.flatnonzero(found)
 
 
@@ -97,7 +111,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
     """``query_id``, ``rank`` from 1, ``id_col`` and ``score``: each query's ``k`` nearest other rows.
 
     Trees ascend until they hold ``reach`` times as many entries between them as
-    the block has vectors; trees overlap, so fewer vectors are scored.
+    the block has vectors; trees overlap, so fewer vectors are scored, but never fewer
+    than ``k`` others while the block has them.
     """
     good = vectors.filter(F.col(id_col).isNotNull() & usable(F.col(vector_col)))
     total, asked = good.agg(F.count(F.lit(1)), F.count(F.when(is_query, 1))).first()
@@ -116,7 +131,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
             ids, points = np.asarray(rows["id"]), _matrix(rows["vector"])
             asked, wanted = np.asarray(queries["id"]), _matrix(queries["vector"])
             forest = PrefixForest(points, trees, seed)
-            for query, own, found in zip(asked, wanted, forest.candidates(wanted, max(k + 1, int(reach * len(ids))))):
+            # Rows with the query's own id are no neighbours.
+            in_order = np.sort(ids)
+            least = k + np.searchsorted(in_order, asked, "right") - np.searchsorted(in_order, asked)
+            found_by_query = forest.candidates(wanted, max(k + 1, int(reach * len(ids))), least)
+            for query, own, found in zip(asked, wanted, found_by_query):
                 found = found[ids[found] != query]
                 near, scores = _best(ids[found], points[found], own, k)
                 out["query_id"].append(np.full(len(near), query))
