@@ -70,9 +70,9 @@ class Word2VecParams:
     max_iter: int = 1
     step_size: float = 0.025
     max_sentence_length: int = 1000
-    # Tasks that train side by side and are averaged; vectors depend on it. One makes a fit repeat exactly,
-    # large corpora need more.
-    num_partitions: int = 1
+    # Tasks that train side by side and are combined; vectors depend on it. One makes a fit repeat exactly,
+    # very large corpora need more than the default.
+    num_partitions: int = 8
     seed: int = 42
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from itinera.config import Word2VecParams
-from itinera.models.word2vec import EmptyVocabularyError, fit_word2vec, session_embeddings, token_counts, word_vectors
+from itinera.config import JobParams, Word2VecParams
+from itinera.models.word2vec import EmptyVocabularyError, estimator, fit_word2vec, session_embeddings, token_counts, word_vectors
 from itinera.operators.similarity import exact_top_k
 
 KEY = "platform string, locale_code string, visitor_id string, session_id string"
@@ -49,13 +49,17 @@ def test_token_counts_and_empty_fit(spark):
 
 
 def test_same_seed_same_vectors(spark):
-    params = Word2VecParams(vector_size=8, min_count=5, max_iter=1, seed=5)
+    params = Word2VecParams(vector_size=8, min_count=5, max_iter=1, num_partitions=1, seed=5)
     narratives = planted(spark, 200)
     a = {r["word"]: r["vector"] for r in word_vectors(fit_word2vec(narratives, params)).collect()}
     b = {r["word"]: r["vector"] for r in word_vectors(fit_word2vec(narratives, params)).collect()}
     assert a == b
 
 
+def test_jobs_train_in_several_tasks():
+    assert estimator(JobParams().word2vec).getNumPartitions() > 1
+
+
 def test_later_jobs_use_the_saved_model(spark):
     from conftest import sf_dir
     from itinera.plans import jobs
