@@ -9,7 +9,7 @@ the symbols that meet at the boundary are looked up among the merges. Words with
 a failing pair, and only they, are merged step by step.
 
 Each Python worker encodes a distinct word once and keeps its ids under the
-word's 64-bit hash. Nothing is shuffled.
+word's 64-bit hash, in flat arrays of bounded size. Nothing is shuffled.
 
 Defined results: a null text counts as empty (no ids, empty decoded text); a
 special string inside a text becomes its special id and is decoded as that
@@ -19,7 +19,7 @@ string; repeated rows each get their row.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,10 @@ from itinera.llm import text_arrays as ta
 from itinera.llm.bpe_tables import BpeTables, byte_letters, parsed_tables, share_file, split_special
 from itinera.llm.token_counts import merge_in_place
 
-REMEMBERED_WORDS = 600_000
+# Words whose ids a worker keeps, about 25 bytes each.
+REMEMBERED_WORDS = 400_000
+# Hashes below this stand for special strings.
+SPECIAL_KEYS = 1 << 20
 NEVER = np.int64(1 << 40)
 
 
@@ -75,6 +78,33 @@ class PairCheck:
         return good
 
 
+class WordStore:
+    """Ids of words under the words' hashes, in three sorted flat arrays."""
+
+    def __init__(self, special: Iterable[int]):
+        ids = np.asarray(sorted(special), np.uint32)
+        self.hashes, self.lengths, self.ids = ids.astype(np.uint64), np.ones(len(ids), np.int32), ids
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each hash, and whether it is there."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return at, self.hashes[at] == hashes
+
+    def add(self, hashes: np.ndarray, words: list[list[int]], in_use: np.ndarray) -> None:
+        """Add words; if that makes too many, words whose places are not ``in_use`` go first."""
+        kept = np.arange(len(self.hashes))
+        if len(kept) + len(words) > REMEMBERED_WORDS:
+            kept = np.union1d(np.flatnonzero(self.hashes < SPECIAL_KEYS), in_use)
+        lengths = np.concatenate([self.lengths[kept], np.fromiter(map(len, words), np.int32, len(words))])
+        new = np.fromiter((t for word in words for t in word), np.uint32)
+        ids = np.concatenate([ta.spread(self.ids, self.lengths, kept), new])
+        hashes = np.concatenate([self.hashes[kept], hashes])
+        order = np.argsort(hashes)
+        self.hashes, self.lengths, self.ids = hashes[order], lengths[order], ta.spread(ids, lengths, order)
+
+
 class BpeCodec:
     def __init__(self, tables: BpeTables):
         letters = byte_letters()
@@ -94,7 +124,7 @@ class BpeCodec:
         self.longest: dict[bytes, int] = {}
         for piece in self.by_bytes:
             self.longest[piece[:2]] = max(self.longest.get(piece[:2], 1), len(piece))
-        self.known: dict[int, bytes] = {}
+        self.known = WordStore(tables.special.values())
 
     def guess(self, word: bytes) -> list[int]:
         """The longest known token at each place in turn."""
@@ -134,7 +164,7 @@ class BpeCodec:
         return b"".join(map(self.token_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
-def encode_texts(texts: list[str | None], special: dict[str, int], known: dict[int, bytes],
+def encode_texts(texts: list[str | None], special: dict[str, int], known: WordStore,
                  encode_words: Callable[[list[bytes]], list[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
     """Encode texts of byte-level BPE through their distinct words.
 
@@ -160,26 +190,19 @@ def encode_texts(texts: list[str | None], special: dict[str, int], known: dict[i
         keep = ~inside[starts]
         starts, hashes = starts[keep], hashes[keep]
         for p in whole:
-            key = special[pieces[p]]
-            hashes[np.searchsorted(starts, bounds[p])] = key
-            known[key] = np.uint32(key).tobytes()
+            hashes[np.searchsorted(starts, bounds[p])] = special[pieces[p]]
     ends = np.append(starts[1:], len(codes))
     numbers, unique, first = ta.distinct(hashes)
-    if len(known) > REMEMBERED_WORDS:
-        for key in [k for k in known if k >= 1 << 20]:
-            del known[key]
-    keys = unique.tolist()
-    new = [i for i, key in enumerate(keys) if key not in known]
-    if new:
+    at, there = known.find(unique)
+    if not there.all():
         joined = "".join(pieces)
-        words = [joined[starts[at]:ends[at]].encode() for at in first[new].tolist()]
-        for i, ids in zip(new, encode_words(words)):
-            known[keys[i]] = np.asarray(ids, np.uint32).tobytes()
-    found = [known[key] for key in keys]
-    lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
-    ids = ta.spread(np.frombuffer(b"".join(found), np.uint32), lengths, numbers)
+        words = [joined[starts[i]:ends[i]].encode() for i in first[~there].tolist()]
+        known.add(unique[~there], encode_words(words), at[there])
+        at, _ = known.find(unique)
+    at = at[numbers]
+    ids = ta.spread(known.ids, known.lengths, at)
     owner = np.asarray(owners)[np.searchsorted(bounds, starts, "right") - 1]
-    return ids, np.bincount(owner, lengths[numbers], len(texts)).astype(np.int64)
+    return ids, np.bincount(owner, known.lengths[at], len(texts)).astype(np.int64)
 
 
 _codecs: dict[int, BpeCodec] = {}

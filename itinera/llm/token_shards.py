@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from itinera.llm import text_arrays as ta
-from itinera.llm.bpe_codec import encode_texts
+from itinera.llm.bpe_codec import WordStore, encode_texts
 from itinera.llm.bpe_tables import share_file
 from itinera.session import cut_lineage, run_dir
 
@@ -185,7 +185,7 @@ class LibraryEncoder:
         self.library.no_padding()
         self.special = {t.content: n for n, t in self.library.get_added_tokens_decoder().items()}
         self.wide = self.library.get_vocab_size() > 1 << 16
-        self.known: dict[int, bytes] = {}
+        self.known = WordStore(self.special.values())
 
     def encode_words(self, words: list[bytes]) -> list[list[int]]:
         return [e.ids for e in self.library.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
