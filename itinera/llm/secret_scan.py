@@ -10,20 +10,25 @@ The encoding is inferred from the characters used: hexadecimal in either case, o
 letter case with digits (36 values), or both cases (64 values). With one letter
 case, ``-`` and ``_`` only separate groups of characters, as in UUIDs: the string is
 tested without them and found with them. Names such as ``top-10-places-in-rome`` are
-no candidates: less than half of them is in groups that mix digits and letters. Three tests ask whether a
+no candidates: less than half of them is in groups that mix digits and letters. Four tests ask whether a
 candidate could be drawn evenly from its alphabet:
 
 - chi-squared: is each fifth of the alphabet used as often as it should be?
+- letters: are the letters that words use most, and lower-case letters side by
+  side, no more frequent than chance makes them? Names of functions and files
+  such as ``getUserByIdV2AndAccount`` fail here.
 - runs: does the string switch between the lower and the upper half of the
   alphabet as often as chance would?
 - serial correlation: do neighbouring characters hang together?
 
-The smallest of the three p-values, times three, bounds the candidate's p-value.
+The smallest of the four p-values, times four, bounds the candidate's p-value.
 A generated key passes as random; numbered names, paths and other ordinary
 strings fail. Failing is decided by the Benjamini-Hochberg rule over all
 candidates of similar length, so that of all strings that are thrown out, at most
 a ``false_rate`` share is random after all, however large the corpus is. Short
-strings give weak tests, so each length class has its own bar. The rule needs
+strings give weak tests, so each length class has its own bar. Where ordinary
+strings are rare that rule would let them pass, so p-values under ``LEAST_P`` fail
+in any case; that costs at most one random string in a hundred. The rule needs
 only counts of candidates per length class and p-value step, a table of bounded
 size.
 
@@ -53,6 +58,9 @@ SPAN = "array<struct<start:int,kind:int,stop:int,found:string>>"
 KINDS = ("assign", "access", "hex", "random")
 # A candidate's p-value is kept as a step: minus its natural logarithm, in twentieths.
 STEP, LAST_STEP = 20, 800
+LEAST_P = 0.01
+# The letters that European languages use most, about five sixths of ordinary words.
+USUAL_LETTERS = "etaoinsrlhdcu"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -92,8 +100,21 @@ def known_spans(text: Column) -> Column:
 
 def _random_step(found: Column) -> Column:
     """The p-value step of a candidate string; null if it does not mix digits and letters."""
-    def test(values: Column, size: int) -> Column:
-        n = F.size(values)
+    def wordlike(values: Column, pairs: Column, alphabet: str) -> Column:
+        """Minus log p of having so many usual letters and neighbouring lower-case letters, for larger numbers only."""
+        n, usual, lower = F.size(values), len(USUAL_LETTERS) / len(alphabet), len(LOWER) / len(alphabet)
+        first = alphabet.index("a")
+        is_lower = lambda v: v.between(first, first + 25)
+        count = F.size(F.filter(values, lambda v: v.isin([alphabet.index(c) for c in USUAL_LETTERS]))) + F.size(
+            F.filter(pairs, lambda p: is_lower(p["a"]) & is_lower(p["b"])))
+        both = lower * lower
+        variance = n * usual * (1 - usual) + (n - 1) * (
+            both * (1 + 2 * lower - 3 * both) + 4 * usual * lower * (1 - lower))
+        score = F.greatest(F.lit(0.0), (count - n * usual - (n - 1) * both) / F.sqrt(variance))
+        return score * score / 2 + F.log(F.greatest(F.lit(1.0), score * math.sqrt(2 * math.pi)))
+
+    def test(values: Column, alphabet: str) -> Column:
+        n, size = F.size(values), len(alphabet)
         fifths = [sum(1 for v in range(size) if v * 5 // size == part) / size for part in range(5)]
         in_part = lambda part: F.size(F.filter(values, lambda v: F.floor(v * 5 / size) == part))
         chi = sum(F.pow(in_part(part) - n * share, F.lit(2)) / (n * share) for part, share in enumerate(fifths))
@@ -104,13 +125,15 @@ def _random_step(found: Column) -> Column:
         together = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + (p["a"] - middle) * (p["b"] - middle))
         serial = together / spread / F.sqrt(n - 1)
         # Minus log p: exact for chi-squared with four degrees of freedom, a bound for the two normal scores.
-        smallest = F.greatest(chi / 2 - F.log1p(chi / 2), runs * runs / 2, serial * serial / 2)
-        return F.greatest(F.lit(0.0), smallest - F.log(F.lit(3.0)))
+        smallest = [chi / 2 - F.log1p(chi / 2), runs * runs / 2, serial * serial / 2]
+        if size > len(HEX_ALPHABET):
+            smallest.append(wordlike(values, pairs, alphabet))
+        return F.greatest(F.lit(0.0), F.greatest(*smallest) - math.log(4))
 
     def scored(text: Column, alphabet: str) -> Column:
         characters = F.filter(F.split(text, ""), lambda c: c != "")
         places = F.transform(characters, lambda c: F.instr(F.lit(alphabet), c) - 1)
-        return let(places, lambda values: test(values, len(alphabet)))
+        return let(places, lambda values: test(values, alphabet))
 
     plain, joined = F.translate(found, "-_", "+/"), F.lower(F.translate(found, "-_", ""))
     lower, upper = F.rlike(found, F.lit("[a-z]")), F.rlike(found, F.lit("[A-Z]"))
@@ -141,14 +164,15 @@ def randomness_bars(documents: DataFrame, text_col: str = "text", false_rate: fl
     counts = (
         documents.select(F.explode(_candidates(F.coalesce(F.col(text_col), F.lit("")))).alias("c"))
         .groupBy("c.length_class", "c.step").count().collect())
-    bars = {}
+    bars, always = {}, math.ceil(-math.log(LEAST_P) * STEP)
     for length_class in {r.length_class for r in counts}:
         own = sorted(((r.step, r["count"]) for r in counts if r.length_class == length_class), reverse=True)
         total, beyond = sum(n for _, n in own), 0
+        bars[length_class] = always
         for step, n in own:
             beyond += n
             if math.exp(-step / STEP) * total <= false_rate * beyond:
-                bars[length_class] = step
+                bars[length_class] = min(step, always)
     return bars
 
 
