@@ -14,10 +14,12 @@ signs don't count, so keys, numbers and mark-up don't make a text foreign.
 
 Scoring is two matrix products per batch and shuffles nothing. Training uses at
 most ``per_language`` labelled texts of each language, those with the smallest
-hashed ids, found among all labelled rows; their sets of strings are 1 KB each.
+hashes of id and text, found among all labelled rows; their sets of strings are
+1 KB each. Rows repeated with the same id and text count once.
 
 Defined results: a text that is null or has no letter is ``und`` with score 0 and not known;
-without any labelled text, everything is ``und``; repeated rows each get their row.
+without any labelled text, everything is ``und``; repeated rows each get their row; where other
+columns are returned too, those named like a result are replaced by it.
 """
 
 from __future__ import annotations
@@ -143,11 +145,11 @@ def train(documents: DataFrame, learn_from: Column | None = None, per_language:
     if learn_from is not None:
         labelled = labelled.filter(learn_from)
     labelled = labelled.select(
-        F.xxhash64(id_col).alias("draw"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    # One row per language, found without moving a text.
+        F.xxhash64(id_col, text_col).alias("draw"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    # One row per language, found without moving a text. Copies go first, so that no row fills a task or the sample.
     order = Window.partitionBy("lang").orderBy("draw")
     limits = (
-        labelled.select("lang", "draw").withColumn("n", F.row_number().over(order))
+        labelled.select("lang", "draw").distinct().withColumn("n", F.row_number().over(order))
         .filter(F.col("n") <= per_language).groupBy("lang").agg(F.max("draw").alias("last")))
     sample = join_dimension(labelled, limits, "lang").filter(F.col("draw") <= F.col("last"))
 
@@ -159,42 +161,64 @@ def train(documents: DataFrame, learn_from: Column | None = None, per_language:
                                              ["draw", "lang", "found"])
 
     rows = sample.select("draw", "lang", "text").mapInArrow(
-        run, "draw long, lang string, found binary").orderBy("draw", "lang", "found").toPandas()
+        run, "draw long, lang string, found binary").distinct().orderBy("draw", "lang", "found").toPandas()
     if rows.empty:
         return None
     sets = np.unpackbits(np.frombuffer(b"".join(rows["found"]), np.uint8)).reshape(len(rows), 2, -1)
     return fit_kernel_model(sets[:, 0], sets[:, 1], rows["lang"].to_numpy(object).astype(str))
 
 
+def _judge(model: KernelModel | None, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Nearest language, its score, and whether the text is in a language of the model, for each text."""
+    import regex
+
+    letter = regex.compile(r"\p{L}")
+    best, score, known = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.zeros(len(texts), bool)
+    written = [i for i, t in enumerate(texts) if t and letter.search(t)] if model else []
+    if written:
+        data = [lower_bytes(texts[i]) for i in written]
+        values = model.scores(np.stack([presence(x) for x in data]))
+        best[written] = np.asarray(model.languages, object)[values.argmax(axis=1)]
+        score[written] = np.clip((values.max(axis=1) + 1) / 2, 0, 1)
+        known[written] = model.known(np.stack([presence(only_words(x)) for x in data]))
+    return best, score, known
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, batch.num_rows, ROWS):
+            yield batch.slice(first, ROWS)
+
+
+def _columns(rows: DataFrame) -> list[str]:
+    return [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema]
+
+
 def predict(documents: DataFrame, model: KernelModel | None, id_col: str = "doc_id", text_col: str = "text",
             keep: bool = False) -> DataFrame:
     """Per document ``lang_pred``, the nearest language, ``score`` (0 to 1) and ``known``, whether it is in that or
     another language of the model at all; ``keep`` also returns the other columns."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    rows = documents if keep else documents.select(id_col, text_col)
-    place, names = rows.columns.index(text_col), [] if keep else [text_col]
-    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name not in names]
+    results = ["lang_pred", "score", "known"]
+    kept = [F.col(f"`{c}`") for c in documents.columns if c not in results] if keep else [F.col(id_col)]
+    rows = documents.select(*kept, F.col(text_col).alias("__text"))
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import regex
+        for part in _parts(batches):
+            best, score, known = _judge(shared.value, part.columns[-1].to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns[:-1], pa.array(best, pa.string()), pa.array(score), pa.array(known)],
+                [*part.schema.names[:-1], *results])
 
-        letter = regex.compile(r"\p{L}")
-        model = shared.value
-        for batch in batches:
-            for first in range(0, batch.num_rows, ROWS):
-                part = batch.slice(first, ROWS)
-                texts = part.column(place).to_pylist()
-                best, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-                known = np.zeros(len(texts), bool)
-                written = [i for i, t in enumerate(texts) if t and letter.search(t)] if model else []
-                if written:
-                    data = [lower_bytes(texts[i]) for i in written]
-                    values = model.scores(np.stack([presence(x) for x in data]))
-                    best[written] = np.asarray(model.languages, object)[values.argmax(axis=1)]
-                    score[written] = np.clip((values.max(axis=1) + 1) / 2, 0, 1)
-                    known[written] = model.known(np.stack([presence(only_words(x)) for x in data]))
-                columns = [c for i, c in enumerate(part.columns) if keep or i != place]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(best, pa.string()), pa.array(score), pa.array(known)],
-                                                 [*(n for n in part.schema.names if n not in names), "lang_pred", "score", "known"])
-
-    return rows.mapInArrow(run, ", ".join([*kinds, "lang_pred string", "score double", "known boolean"]))
+    return rows.mapInArrow(run, ", ".join([*_columns(rows)[:-1], "lang_pred string", "score double", "known boolean"]))
+
+
+def in_known_languages(documents: DataFrame, model: KernelModel | None, text_col: str = "text") -> DataFrame:
+    """The documents, all columns as they are, whose texts are in one of the model's languages."""
+    place, shared = documents.columns.index(text_col), documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            yield part.filter(pa.array(_judge(shared.value, part.column(place).to_pylist())[2]))
+
+    return documents.mapInArrow(run, ", ".join(_columns(documents)))
