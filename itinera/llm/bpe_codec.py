@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -205,15 +206,10 @@ def encode_texts(texts: list[str | None], special: dict[str, int], known: WordSt
     return ids, np.bincount(owner, known.lengths[at], len(texts)).astype(np.int64)
 
 
-_codecs: dict[int, BpeCodec] = {}
-
-
+@lru_cache(maxsize=1)
 def worker_codec(text: str) -> BpeCodec:
     """The codec of a vocabulary file's text, built once per Python worker."""
-    tables = parsed_tables(text)
-    if id(tables) not in _codecs:
-        _codecs[id(tables)] = BpeCodec(tables)
-    return _codecs[id(tables)]
+    return BpeCodec(parsed_tables(text))
 
 
 def encode_and_decode(documents: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",

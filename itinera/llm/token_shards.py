@@ -26,6 +26,8 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,7 @@ from itinera.session import cut_lineage, run_dir
 
 MAGIC = 0x53444953
 READ_IDS = 2_000_000
+READ_DOCUMENTS = 10_000
 
 
 class PerfectHash:
@@ -174,6 +177,33 @@ class TokenShard:
         return None if number < 0 else self.ids(number, number + 1)
 
 
+    def documents(self) -> Iterator[tuple[int | None, int, np.ndarray]]:
+        """Key, number of ids before it in this file, and ids of every document, in order of keys.
+
+        Each key is looked up in the index; only null keys and the later rows of a
+        repeated key, which the index does not lead to, are taken by their place.
+        """
+        numbers = np.arange(len(self))
+        listed = numbers >= self.nulls
+        listed[self.nulls + 1:] &= self.keys[self.nulls + 1:] != self.keys[self.nulls:-1]
+        numbers[listed] = self.find(self.keys[listed])
+        if (numbers < 0).any():
+            raise ValueError("the index of a token shard misses stored keys")
+        ends = self.ends[numbers]
+        begins = np.concatenate([[0], self.ends])[numbers]
+        first = 0
+        while first < len(self):
+            # Neighbours lie side by side, so one read serves as many of them as READ_IDS allows.
+            last = max(first + 1, int(np.searchsorted(np.cumsum(ends[first:] - begins[first:]), READ_IDS, "right")) + first)
+            low, high = int(begins[first:last].min()), int(ends[first:last].max())
+            width = self.type.itemsize
+            data = np.frombuffer(self.file.read_at((high - low) * width, low * width), self.type)
+            for at in range(first, last):
+                key = None if at < self.nulls else int(self.keys[at])
+                yield key, int(begins[at]), data[begins[at] - low:ends[at] - low]
+            first = last
+
+
 class LibraryEncoder:
     """Ids as the ``tokenizers`` library gives them, asked once per distinct word."""
 
@@ -194,14 +224,9 @@ class LibraryEncoder:
         return encode_texts(texts, self.special, self.known, self.encode_words)
 
 
-_encoders: dict[int, LibraryEncoder] = {}
-
-
+@lru_cache(maxsize=1)
 def _worker_encoder(text: str) -> LibraryEncoder:
-    if id(text) not in _encoders:
-        _encoders.clear()
-        _encoders[id(text)] = LibraryEncoder(text)
-    return _encoders[id(text)]
+    return LibraryEncoder(text)
 
 
 def write_shards(documents: DataFrame, tokenizer_file: str, folder: str | None = None, end_id: int = 0,
@@ -250,26 +275,11 @@ def read_shards(manifest: DataFrame, id_col: str = "doc_id") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                shard = TokenShard(row["path"])
-                numbers = np.arange(len(shard))
-                found = shard.find(shard.keys[shard.nulls:])
-                # A repeated key leads to its first row; the rows after it are read in order.
-                moved = shard.keys[found] != shard.keys[shard.nulls:]
-                if (found < 0).any() or moved.any():
-                    raise ValueError(f"the index of {row['path']} misses stored keys")
-                first = 0
-                while first < len(shard):
-                    begin = int(shard.ends[first - 1]) if first else 0
-                    last = max(first + 1, int(np.searchsorted(shard.ends, begin + READ_IDS, "right")))
-                    own = np.split(shard.ids(first, last).astype("<u4"), shard.ends[first:last - 1] - begin)
-                    starts = row["start"] + np.concatenate([[begin], shard.ends[first:last - 1]])
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(shard.keys[first:last], mask=numbers[first:last] < shard.nulls),
-                        pa.array(starts.astype(np.int64)),
-                        pa.array([len(x) for x in own], pa.int64()),
-                        pa.array([zlib.crc32(x.tobytes()) for x in own], pa.int64()),
-                    ], ["id", "start", "n_tokens", "ids_crc32"])
-                    first = last
+                found = TokenShard(row["path"]).documents()
+                while part := [(key, row["start"] + begin, len(ids), zlib.crc32(ids.astype("<u4").tobytes()))
+                               for key, begin, ids in islice(found, READ_DOCUMENTS)]:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(column, pa.int64()) for column in zip(*part)], ["id", "start", "n_tokens", "ids_crc32"])
 
     return manifest.select("path", "start").repartition(max(1, files)).mapInArrow(
         run, "id long, start long, n_tokens long, ids_crc32 long").withColumnRenamed("id", id_col)
