@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from itinera.llm import (
     bpe_codec,
+    filter_audit,
     jaccard_join,
     language_id,
     language_model,
@@ -21,8 +22,19 @@ from itinera.llm import (
     secret_scan,
     token_counts,
     token_shards,
+    url_filter,
 )
 from itinera.llm.bpe_tables import tokenizer_path
+from itinera.llm.url_filter import ALLOW, BLOCK, UrlRule
+
+# Which hosts and paths the page job takes or leaves, whatever its model says.
+URL_RULES = (
+    UrlRule("org", "/", ALLOW),
+    UrlRule("example.org", "/es/", BLOCK),
+    UrlRule("example.org", "/en/1", BLOCK),
+    UrlRule("com", "/fr/", ALLOW),
+    UrlRule("com", "/de/", BLOCK),
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,3 +102,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     found = language_id.predict(documents, language_id.train(documents, ~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by the rules above or else by the learned model."""
+    model = url_filter.train(url_filter.example_urls(spark))
+    return url_filter.judge_urls(table(spark, data_dir, "pages"), URL_RULES, model)
+
+
+def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes from every source, in all orders of the filters."""
+    failures = filter_audit.text_failures(table(spark, data_dir, "documents"))
+    return filter_audit.audit_filters(failures, table(spark, data_dir, "labels"))
