@@ -18,8 +18,7 @@ from itinera.session import cut_lineage
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter and texts in none of the languages that the labelled documents are in."""
-    found = language_id.predict(docs, language_id.train(docs), keep=True)
-    return found.filter("known").select(docs.columns)
+    return language_id.in_known_languages(docs, language_id.train(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
