@@ -95,7 +95,10 @@ class VaeParams:
     seed: int = 7
     # Upper bound on the float64 cells of one decoder block inside a task.
     max_block_cells: int = 4_000_000
-    # Largest model, in bytes, that is shipped to executors for scoring.
+    # Slots of the two catalogue-wide layers that a scoring task holds at once, and about how many sessions.
+    block_slots: int = 16_384
+    group_sessions: int = 20_000
+    # Largest model, in bytes, that the driver and each task hold while training.
     max_broadcast_bytes: int = 2_000_000_000
 
 

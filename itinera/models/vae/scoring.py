@@ -1,11 +1,10 @@
-"""Scoring sessions with the VAE as Spark jobs.
-
-The weights are a model-sized object (about 2 * 256 * N doubles for the two
-N-wide layers), shipped once per job as a broadcast after a size check; the
-sessions are the data and never leave the executors. Each Arrow batch of
-sessions is scored by the NumPy kernels in :mod:`itinera.models.vae.kernels`,
-and only per-session results come back: latent codes, predicted indices, loss
-terms or the top-k slots, never an N-wide row per session.
+"""Content embeddings, latent samples and metrics, and scoring with a model held in memory.
+
+Training holds the whole model, after a size check, and validates with
+:func:`score_sessions` here: each Arrow batch of sessions is scored by the NumPy
+kernels in :mod:`itinera.models.vae.kernels`, and only per-session results come
+back. Scoring with saved weights is done by :mod:`itinera.models.vae.blocks`,
+which needs no copy of the model.
 """
 
 from __future__ import annotations
@@ -65,14 +64,6 @@ def item_projection(spark: SparkSession, matrix: DataFrame, weights: VaeWeights)
     return matrix.mapInPandas(project, "item_index int, projection array<double>, score double")
 
 
-def score_vector(projection: DataFrame, n: int) -> np.ndarray:
-    """The N content scores as one array (N doubles, the size of one model row)."""
-    scores = np.zeros(n)
-    for row in projection.select("item_index", "score").collect():
-        scores[row["item_index"]] = row["score"]
-    return scores
-
-
 def with_modes(sessions: DataFrame, modes: Sequence[str]) -> DataFrame:
     return sessions.withColumn("content_mode", F.explode(F.array(*[F.lit(m) for m in modes])))
 

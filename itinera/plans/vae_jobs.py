@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itinera.config import SESSION_KEY, JobParams
+from itinera.models.vae.blocks import encoder_input, fixed_layers, score_sessions
 from itinera.models.vae.carry_over import carry_over_weights
 from itinera.models.vae.layers import (
-    VaeWeights,
     check_content_matrix,
     init_weights,
     layer_shapes,
@@ -30,8 +30,6 @@ from itinera.models.vae.scoring import (
     item_projection,
     precision_recall,
     sample_latent,
-    score_sessions,
-    score_vector,
     with_modes,
 )
 from itinera.models.vae.training import TrainParams, TrainResult, best_epochs, best_epochs_table, loss_history, train
@@ -70,8 +68,17 @@ class VaeInputs:
         encoded = encode_narratives(narratives, self.vocabulary, "error", keys, n_vocabulary=self.n - 1)
         return multi_hot(encoded, self.n - 1, keys)
 
-    def scores(self, weights: VaeWeights | None = None):
-        return score_vector(item_projection(self.build.spark, self.matrix, weights or self.weights), self.n)
+    def projection(self, weights: DataFrame | None = None) -> DataFrame:
+        """Each slot's content vector through the two content layers of a weights table."""
+        content = fixed_layers(self.weights_table if weights is None else weights, (1, 2), self.params.vae)
+        return item_projection(self.build.spark, self.matrix, content)
+
+    def scored(self, sessions: DataFrame, outputs: list[str], weights: DataFrame | None = None, keys: list[str] = KEYS,
+               **options) -> DataFrame:
+        """Sessions scored with a weights table, the initial one by default."""
+        return score_sessions(sessions, self.weights_table if weights is None else weights,
+                              cut_lineage(self.projection(weights).select("item_index", "score")), self.n, outputs,
+                              self.params.vae, keys, **options)
 
 
 def vae_inputs(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> VaeInputs:
@@ -99,18 +106,18 @@ def vae_init_weights(spark: SparkSession, data_dir: str, params: JobParams = DEF
 def vae_item_projection(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Each index's content vector through the two content layers: 300 values and a score."""
     inputs = vae_inputs(spark, data_dir, params)
-    return item_projection(spark, inputs.matrix, inputs.weights)
+    return inputs.projection()
 
 
 def _scored(spark: SparkSession, data_dir: str, params: JobParams, outputs, modes=CONTENT_MODES) -> DataFrame:
     inputs = vae_inputs(spark, data_dir, params)
-    sessions = with_modes(inputs.sessions(), modes)
-    return score_sessions(sessions, inputs.weights, inputs.scores(), outputs, params.vae, KEYS)
+    return inputs.scored(with_modes(inputs.sessions(), modes), outputs)
 
 
 def vae_encoder_input(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Each session's sparse encoder input under both content modes."""
-    out = _scored(spark, data_dir, params, ["encoder_input"])
+    inputs = vae_inputs(spark, data_dir, params)
+    out = encoder_input(with_modes(inputs.sessions(), CONTENT_MODES), inputs.projection(), inputs.n, KEYS)
     return out.select(*KEYS, "content_mode", "item_indices", "visited_values", "other_value")
 
 
@@ -145,8 +152,7 @@ def vae_top_k_recommendations(spark: SparkSession, data_dir: str, params: JobPar
     """The 10 tours of highest reconstruction probability for each session."""
     inputs = vae_inputs(spark, data_dir, params)
     sessions = with_modes(inputs.sessions(), ["per_item"])
-    scored = score_sessions(sessions, inputs.weights, inputs.scores(), ["top_k"], params.vae, KEYS,
-                            top_k=params.similarity.k)
+    scored = inputs.scored(sessions, ["top_k"], top_k=params.similarity.k)
     return _ranked_tours(scored, inputs)
 
 
@@ -198,13 +204,12 @@ def train_vae(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT,
     return _train(vae_inputs(spark, data_dir, params), data_dir, train_params)
 
 
-def _trained_weights(inputs: VaeInputs, data_dir: str, train_params: TrainParams) -> VaeWeights:
+def _trained_weights(inputs: VaeInputs, data_dir: str, train_params: TrainParams) -> DataFrame:
     """The weights that ``train_vae`` saved for these tables; trained now if there are none."""
     spark, params = inputs.build.spark, inputs.params
     path = _trained_dir(spark, data_dir, params, train_params, "trained_weights")
     saved = path_exists(spark, f"{path}/_SUCCESS")
-    table = spark.read.schema(WEIGHTS_SCHEMA).parquet(path) if saved else _train(inputs, data_dir, train_params)
-    return weights_from_table(table, params.vae.max_broadcast_bytes, layer_shapes(inputs.n, params.vae))
+    return spark.read.schema(WEIGHTS_SCHEMA).parquet(path) if saved else _train(inputs, data_dir, train_params)
 
 
 def recommend_unseen_tours(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT,
@@ -212,8 +217,8 @@ def recommend_unseen_tours(spark: SparkSession, data_dir: str, params: JobParams
     """For each narrative the 10 tours it lacks that the trained model finds most probable."""
     inputs = vae_inputs(spark, data_dir, params)
     weights = _trained_weights(inputs, data_dir, train_params)
-    scored = score_sessions(with_modes(inputs.sessions(), ["per_item"]), weights, inputs.scores(weights), ["top_k"],
-                            params.vae, KEYS, top_k=params.similarity.k, unseen_only=True)
+    scored = inputs.scored(with_modes(inputs.sessions(), ["per_item"]), ["top_k"], weights, top_k=params.similarity.k,
+                           unseen_only=True)
     return _ranked_tours(scored, inputs)
 
 
@@ -228,7 +233,7 @@ def evaluate_trained_vae(spark: SparkSession, data_dir: str, params: JobParams =
     weights = _trained_weights(inputs, data_dir, train_params)
     keys = ["side", *KEYS]
     sessions = with_modes(inputs.sessions(inputs.build.train_test_narratives, keys), ["per_item"])
-    found = score_sessions(sessions, weights, inputs.scores(weights), ["reconstruct"], params.vae, keys)
+    found = inputs.scored(sessions, ["reconstruct"], weights, keys)
     sizes = found.select(
         *keys, F.size("actual_indices").alias("n_actual"), F.size("predicted_indices").alias("n_predicted"),
         F.size(F.array_intersect("actual_indices", "predicted_indices")).alias("n_hits"))
@@ -333,6 +338,6 @@ def vae_session_embeddings(spark: SparkSession, data_dir: str, params: JobParams
     inputs = vae_inputs(spark, data_dir, params)
     weights = _trained_weights(inputs, data_dir, train_params)
     sessions = with_modes(inputs.sessions(), ["per_item"])
-    return score_sessions(sessions, weights, inputs.scores(weights), ["latent"], params.vae, KEYS).select(
+    return inputs.scored(sessions, ["latent"], weights).select(
         *KEYS, F.col("mu").alias("embedding")
     )
