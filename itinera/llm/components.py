@@ -18,7 +18,8 @@ from itinera.session import cut_lineage
 def _with_smallest(pairs: DataFrame) -> DataFrame:
     """Pairs (``u``, ``v``) with ``m``, the smallest of ``u`` and its neighbours."""
     smallest = pairs.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return pairs.join(smallest, "u")
+    # Dealt anew, so that the join reads two plain shuffles: only then can Spark split the rows of a hub.
+    return pairs.join(smallest.repartition("u"), "u")
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
