@@ -13,9 +13,8 @@ that are kept out when the usual strings are gathered. Words with digits and
 signs don't count, so keys, numbers and mark-up don't make a text foreign.
 
 Scoring is two matrix products per batch and shuffles nothing. Training uses at
-most ``per_language`` labelled texts of each language, those with the smallest
-hashes of id and text, found among all labelled rows; their sets of strings are
-1 KB each. Rows repeated with the same id and text count once.
+most about ``per_language`` labelled texts of each language, chosen among all labelled
+rows by the hash of id and text; their sets of strings are 2 KB each. Rows repeated with the same id and text count once.
 
 Defined results: a text that is null or has no letter is ``und`` with score 0 and not known;
 without any labelled text, everything is ``und``; repeated rows each get their row; where other
@@ -29,7 +28,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itinera.operators.joins import join_dimension
@@ -146,12 +145,10 @@ def train(documents: DataFrame, learn_from: Column | None = None, per_language:
         labelled = labelled.filter(learn_from)
     labelled = labelled.select(
         F.xxhash64(id_col, text_col).alias("draw"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    # One row per language, found without moving a text. Copies go first, so that no row fills a task or the sample.
-    order = Window.partitionBy("lang").orderBy("draw")
-    limits = (
-        labelled.select("lang", "draw").distinct().withColumn("n", F.row_number().over(order))
-        .filter(F.col("n") <= per_language).groupBy("lang").agg(F.max("draw").alias("last")))
-    sample = join_dimension(labelled, limits, "lang").filter(F.col("draw") <= F.col("last"))
+    # Sketches count each language's texts, so no text moves and no language fills a task.
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n"))
+    share = F.pmod("draw", F.lit(1 << 20))
+    sample = join_dimension(labelled, counts, "lang").filter(share * F.col("n") < per_language << 20)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
