@@ -1,17 +1,16 @@
-"""Data-parallel VAE training on Spark.
+"""Data-parallel VAE training on Spark, with one Spark job per epoch.
 
-Each epoch assigns every training session to a batch by a seeded hash of its key
-and writes the sessions partitioned by batch to the run's staging folder, so a
-step reads only its own batch. A step broadcasts the current weights; every
-task computes the summed gradient of its share of the batch with NumPy and
-emits it as fixed-size chunks; Spark adds the chunks of all tasks
-(``groupBy`` + a vector sum), and the driver applies one Adam step to the
-model-sized result. Because the loss is a sum over sessions, this equals one
-step on the whole batch, however the batch is split across tasks.
+Each epoch deals the training sessions to tasks by a seeded hash, about
+``sessions_per_task`` to each. A task starts from the epoch's weights and takes one Adam
+step after another, one per batch of its sessions. At the end Spark averages the
+tasks' weights and Adam moments, weighted by their sessions. The number of jobs
+thus depends on the epochs alone, and a small training set, which fits in one
+task, is trained exactly batch by batch. Sessions are sorted within a task, so
+a task that is run again takes the same steps.
 
-The content matrix E stays frozen. It is shipped once per run, after the same
-size check as the weights, because the gradient of the two content layers needs
-the rows of the indices a batch touches.
+The content matrix E stays frozen. The driver and each task hold the model, its
+moments and E, after a size check; they grow with the catalogue, not with the
+sessions.
 
 Validation scores the held-out sessions with z = mean and pools precision and
 recall. Early stopping ends training after ``patience`` consecutive epochs
@@ -49,6 +48,7 @@ class TrainParams:
     patience: int = 10
     n_saved: int = 2
     seed: int = 7
+    sessions_per_task: int = 100_000
 
 
 @dataclass
@@ -65,7 +65,8 @@ class TrainResult:
     weights: VaeWeights
     history: list[EpochRecord] = field(default_factory=list)
     saved: dict[int, VaeWeights] = field(default_factory=dict)
-    batch_losses: list[tuple[int, int, float]] = field(default_factory=list)
+    # Per epoch and task: the sum of its batches' losses, and their number.
+    task_losses: list[tuple[int, int, float, int]] = field(default_factory=list)
 
 
 def content_matrix_array(matrix: DataFrame, n: int, max_bytes: int) -> np.ndarray:
@@ -79,63 +80,79 @@ def content_matrix_array(matrix: DataFrame, n: int, max_bytes: int) -> np.ndarra
     return e
 
 
-def _flatten(grads: dict[str, np.ndarray], loss: float, count: int) -> pd.DataFrame:
-    names, chunks, values = [], [], []
-    for name, g in grads.items():
-        flat = g.reshape(-1)
-        for c, start in enumerate(range(0, flat.size, CHUNK)):
-            names.append(name)
-            chunks.append(c)
-            values.append(flat[start:start + CHUNK])
-    names.append(LOSS_ROW)
-    chunks.append(0)
-    values.append(np.array([loss, float(count)]))
-    return pd.DataFrame({"name": names, "chunk": chunks, "values": values})
-
-
-def _collect_gradients(summed: DataFrame, weights: VaeWeights) -> tuple[dict[str, np.ndarray], float, int]:
-    shapes = {f"W{t}": w.shape for t, w in weights.W.items()} | {f"b{t}": b.shape for t, b in weights.b.items()}
-    flat = {name: np.zeros(int(np.prod(shape))) for name, shape in shapes.items()}
-    loss, count = 0.0, 0
-    for row in summed.collect():
-        values = np.asarray(row["total"].toArray())
-        if row["name"] == LOSS_ROW:
-            loss, count = float(values[0]), int(round(values[1]))
-            continue
-        start = row["chunk"] * CHUNK
-        flat[row["name"]][start:start + values.size] = values
-    return {k: v.reshape(shapes[k]) for k, v in flat.items()}, loss, count
-
-
-def gradient_step(spark: SparkSession, batch: DataFrame, weights: VaeWeights, e_bc, scores_fn, params: VaeParams,
-                  epoch: int, keys: Sequence[str]) -> tuple[dict[str, np.ndarray], float, int]:
-    """Summed gradient and loss of one batch, computed by the tasks and added by Spark."""
-    bc = spark.sparkContext.broadcast(weights)
-    mode, max_cells, seed = params.content_mode, params.max_block_cells, params.seed
-
-    def grads(batches: Iterable[pd.DataFrame]):
-        w = bc.value
-        e = e_bc.value.astype(np.float64)
-        s = scores_fn(w, e)
-        total, loss, count = None, 0.0, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            b = kernels.Batch.of(pdf["item_indices"].to_list())
-            seeds = pdf["_noise"].to_numpy().astype(np.int64).view(np.uint64) + np.uint64(epoch)
-            eps = kernels.gaussian(seeds, w.W[4].shape[0])
-            g, l = kernels.gradients(w, e, b, s, mode, eps, max_cells)
-            total = g if total is None else {k: total[k] + g[k] for k in g}
-            loss += l
-            count += b.size
-        if total is not None:
-            yield _flatten(total, loss, count)
-
-    parts = batch.select("item_indices", "_noise").mapInPandas(grads, "name string, chunk int, values array<double>")
-    summed = parts.groupBy("name", "chunk").agg(Summarizer.sum(array_to_vector("values")).alias("total"))
-    out = _collect_gradients(summed, weights)
+def _parameters(weights: VaeWeights, state: kernels.AdamState) -> dict[str, np.ndarray]:
+    """Weights, biases and both Adam moments of each, by name."""
+    own = {f"W{t}": w for t, w in weights.W.items()} | {f"b{t}": b for t, b in weights.b.items()}
+    return own | {f"m{k}": v for k, v in state.m.items()} | {f"v{k}": v for k, v in state.v.items()}
+
+
+def _flatten(parameters: dict[str, np.ndarray], share: float) -> pd.DataFrame:
+    """The parameters times ``share``, in chunks."""
+    rows = [(name, c, values[start:start + CHUNK] * share)
+            for name, values in ((k, v.reshape(-1)) for k, v in parameters.items())
+            for c, start in enumerate(range(0, values.size, CHUNK))]
+    return pd.DataFrame(rows, columns=["name", "chunk", "values"])
+
+
+def local_steps(batches: Iterable[pd.DataFrame], weights: VaeWeights, state: kernels.AdamState, e: np.ndarray,
+                params: VaeParams, batch_size: int, epoch: int) -> tuple[list[float], int]:
+    """One Adam step, in place, for every ``batch_size`` sessions; the batches' losses and the number of sessions."""
+    def step(rows: pd.DataFrame) -> float:
+        batch = kernels.Batch.of(rows["item_indices"].to_list())
+        # Only the content scores that the batch uses.
+        touched = np.union1d(batch.flat, [0])
+        scores = np.zeros(weights.width)
+        scores[touched] = kernels.item_projection(weights, e[touched].astype(np.float64))[1]
+        seeds = rows["_noise"].to_numpy().astype(np.int64).view(np.uint64) + np.uint64(epoch)
+        grads, loss = kernels.gradients(weights, e, batch, scores, params.content_mode,
+                                        kernels.gaussian(seeds, weights.W[4].shape[0]), params.max_block_cells)
+        kernels.adam_step(weights, grads, state, params.learning_rate, params.beta1, params.beta2, params.eps)
+        return loss
+
+    losses, held, count = [], None, 0
+    for rows in batches:
+        held = rows if held is None else pd.concat([held, rows])
+        count += len(rows)
+        while len(held) >= batch_size:
+            losses.append(step(held[:batch_size]))
+            held = held[batch_size:]
+    if held is not None and len(held):
+        losses.append(step(held))
+    return losses, count
+
+
+def train_epoch(spark: SparkSession, sessions: DataFrame, n_sessions: int, weights: VaeWeights, state: kernels.AdamState,
+                e_bc, params: VaeParams, train_params: TrainParams, epoch: int) -> list[tuple[int, float, int]]:
+    """Train on all sessions (``item_indices`` and ``_noise``) once, in place; sum and number of losses of each task."""
+    tasks = max(1, math.ceil(n_sessions / train_params.sessions_per_task))
+    bc = spark.sparkContext.broadcast((weights, state))
+    batch_size = train_params.batch_size
+
+    def run(batches: Iterable[pd.DataFrame]):
+        from pyspark import TaskContext
+
+        own, before = bc.value
+        own, moments = own.copy(), kernels.AdamState(before.step, dict(before.m), dict(before.v))
+        losses, count = local_steps(batches, own, moments, e_bc.value, params, batch_size, epoch)
+        if count:
+            yield _flatten(_parameters(own, moments), count / n_sessions)
+            figures = np.array([sum(losses), len(losses)], dtype=np.float64)
+            yield pd.DataFrame({"name": [LOSS_ROW], "chunk": [TaskContext.get().partitionId()], "values": [figures]})
+
+    order = F.xxhash64(F.lit(train_params.seed), F.lit(epoch), "_noise")
+    dealt = sessions.select("item_indices", "_noise", order.alias("_order")).repartition(tasks, "_order")
+    parts = dealt.sortWithinPartitions("_order", "item_indices").mapInPandas(run, "name string, chunk int, values array<double>")
+    summed = parts.groupBy("name", "chunk").agg(Summarizer.sum(array_to_vector("values")).alias("total")).collect()
+    figures = [(r["chunk"], float(r["total"][0]), int(r["total"][1])) for r in summed if r["name"] == LOSS_ROW]
+    if figures:
+        targets = _parameters(weights, state)
+        for r in summed:
+            if r["name"] != LOSS_ROW:
+                values = r["total"].toArray()
+                targets[r["name"]].reshape(-1)[r["chunk"] * CHUNK:r["chunk"] * CHUNK + values.size] = values
+        state.step += max(n for _, _, n in figures)
     bc.unpersist()
-    return out
+    return sorted(figures)
 
 
 def _scores(w: VaeWeights, e: np.ndarray) -> np.ndarray:
@@ -152,7 +169,7 @@ def validate(sessions: DataFrame, weights: VaeWeights, e: np.ndarray, params: Va
 
 @temporary_tables()
 def train(spark: SparkSession, sessions: DataFrame, matrix: DataFrame, initial: VaeWeights, params: VaeParams,
-          train_params: TrainParams, staging: str, validation: DataFrame | None = None,
+          train_params: TrainParams, validation: DataFrame | None = None,
           keys: Sequence[str] = SESSION_KEY) -> TrainResult:
     """Train from ``initial`` on ``sessions`` (key and ``item_indices``) with E = ``matrix`` frozen.
 
@@ -167,7 +184,6 @@ def train(spark: SparkSession, sessions: DataFrame, matrix: DataFrame, initial:
     noise = F.xxhash64(F.lit(params.seed), F.lit("train-noise"), *[F.col(k) for k in keys])
     prepared = cut_lineage(sessions.select(*keys, F.col("item_indices").cast("array<int>"), noise.alias("_noise")))
     n_sessions = prepared.count()
-    n_batches = max(1, math.ceil(n_sessions / train_params.batch_size))
     state = kernels.AdamState.zeros(weights)
     result = TrainResult(weights)
     stopper = EarlyStopping(train_params.patience)
@@ -177,16 +193,10 @@ def train(spark: SparkSession, sessions: DataFrame, matrix: DataFrame, initial:
         validation = cut_lineage(validation.select(*keys, "item_indices"))
         n_validation = validation.count()
     for epoch in range(1, train_params.epochs + 1):
-        losses = []
-        for b, batch in enumerate(_epoch_batches(spark, prepared, n_sessions, n_batches, epoch, train_params, staging,
-                                                 keys), start=1):
-            grads, loss, count = gradient_step(spark, batch, weights, e_bc, _scores, params, epoch, keys)
-            if count == 0:
-                continue
-            kernels.adam_step(weights, grads, state, params.learning_rate, params.beta1, params.beta2, params.eps)
-            losses.append(loss)
-            result.batch_losses.append((epoch, b, loss))
-        record = EpochRecord(epoch, float(np.mean(losses)) if losses else None)
+        figures = train_epoch(spark, prepared, n_sessions, weights, state, e_bc, params, train_params, epoch)
+        result.task_losses += [(epoch, *f) for f in figures]
+        n_batches = sum(n for _, _, n in figures)
+        record = EpochRecord(epoch, sum(loss for _, loss, _ in figures) / n_batches if n_batches else None)
         result.history.append(record)
         if validation is None:
             continue
@@ -199,35 +209,16 @@ def train(spark: SparkSession, sessions: DataFrame, matrix: DataFrame, initial:
     return result
 
 
-def _epoch_batches(spark: SparkSession, prepared: DataFrame, n_sessions: int, n_batches: int, epoch: int,
-                   train_params: TrainParams, staging: str, keys: Sequence[str]):
-    """The epoch's batches. Several batches are written partitioned by batch id so each step reads only its own."""
-    if n_sessions == 0:
-        return
-    if n_batches == 1:
-        yield prepared
-        return
-    batch_id = F.pmod(F.xxhash64(F.lit(train_params.seed), F.lit(epoch), *[F.col(k) for k in keys]), F.lit(n_batches))
-    epoch_dir = f"{staging}/epoch={epoch}"
-    prepared.withColumn("_batch", batch_id).write.mode("overwrite").partitionBy("_batch").parquet(epoch_dir)
-    epoch_sessions = spark.read.parquet(epoch_dir)
-    for b in range(n_batches):
-        yield epoch_sessions.filter(F.col("_batch") == b)
-
-
 def loss_history(spark: SparkSession, result: "TrainResult") -> DataFrame:
-    """Per-batch losses with the epoch's mean and the running mean over all batches so far.
+    """Per epoch and task the sum ``loss`` of its ``batches``' losses, with the epoch's mean and the running mean so far.
 
     Both means divide by the number of batches, not sessions, since each batch
     loss is already a sum over its sessions.
     """
-    rows = spark.createDataFrame(result.batch_losses, "epoch int, batch int, loss double")
-    running = Window.orderBy("epoch", "batch").rowsBetween(Window.unboundedPreceding, 0)
-    return rows.select(
-        "epoch", "batch", "loss",
-        F.avg("loss").over(Window.partitionBy("epoch")).alias("epoch_mean_loss"),
-        F.avg("loss").over(running).alias("running_mean_loss"),
-    )
+    rows = spark.createDataFrame(result.task_losses, "epoch int, task int, loss double, batches int")
+    mean = lambda over: F.sum("loss").over(over) / F.sum("batches").over(over)
+    running = Window.orderBy("epoch").rangeBetween(Window.unboundedPreceding, 0)
+    return rows.select("*", mean(Window.partitionBy("epoch")).alias("epoch_mean_loss"), mean(running).alias("running_mean_loss"))
 
 
 class EarlyStopping:

@@ -38,7 +38,7 @@ from itinera.operators.encoding import encode_narratives, multi_hot
 from itinera.operators.joins import join_dimension
 from itinera.plans.dataset import DatasetBuild, prepare_dataset
 from itinera.schemas import WEIGHTS_SCHEMA
-from itinera.session import cut_lineage, job_dir, path_exists, run_dir, source_signature, temporary_tables
+from itinera.session import cut_lineage, job_dir, path_exists, source_signature, temporary_tables
 from itinera.sources.content import read_content_embeddings
 from itinera.sources.layout import TableLayout
 
@@ -189,7 +189,7 @@ def _trained_dir(spark: SparkSession, data_dir: str, params: JobParams, train_pa
 def _train(inputs: VaeInputs, data_dir: str, train_params: TrainParams) -> DataFrame:
     spark, params = inputs.build.spark, inputs.params
     result = train(spark, _split_sessions(inputs, "train"), inputs.matrix, inputs.weights, params.vae,
-                   train_params, run_dir(spark, "vae-train"), keys=KEYS)
+                   train_params, keys=KEYS)
     history = _trained_dir(spark, data_dir, params, train_params, "trained_history")
     loss_history(spark, result).write.mode("overwrite").parquet(history)
     path = _trained_dir(spark, data_dir, params, train_params, "trained_weights")
@@ -282,7 +282,7 @@ def train_vae_early_stopping(spark: SparkSession, data_dir: str, params: JobPara
 def _train_until_stale(inputs: VaeInputs, training: DataFrame, validation: DataFrame, train_params: TrainParams) -> TrainResult:
     spark = inputs.build.spark
     return train(spark, training, inputs.matrix, inputs.weights, inputs.params.vae, train_params,
-                 run_dir(spark, "vae-early-stop"), validation=validation, keys=KEYS)
+                 validation=validation, keys=KEYS)
 
 
 def _write_epochs(spark: SparkSession, result: TrainResult, train_params: TrainParams, path: str) -> DataFrame:
