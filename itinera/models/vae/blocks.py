@@ -62,11 +62,11 @@ def encoder_input(sessions: DataFrame, scores: DataFrame, n: int, keys: Sequence
         F.lit(other).alias("other_value"))
 
 
-def _groups(n_sessions: int, params: VaeParams) -> int:
+def groups_of(n_sessions: int, params: VaeParams) -> int:
     return max(1, math.ceil(n_sessions / params.group_sessions))
 
 
-def _meet(sessions: DataFrame, weights: DataFrame, groups: int, keys: Sequence[str], score, schema: str) -> DataFrame:
+def meet(sessions: DataFrame, weights: DataFrame, groups: int, keys: Sequence[str], score, schema: str) -> DataFrame:
     """Give each group of sessions and the weights of one ``block`` to ``score`` together."""
     number = F.pmod(F.xxhash64(*keys), F.lit(groups)).cast("int")
     copies = weights.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
@@ -106,7 +106,7 @@ def encode(inputs: DataFrame, weights: DataFrame, n: int, n_sessions: int, param
         return left[[*own, "item_indices", "other_value"]].assign(total=list(total))
 
     kinds = ", ".join(f"`{c}` string" for c in own)
-    sums = _meet(parts, columns, _groups(n_sessions, params), keys, add_up, f"{kinds}, item_indices array<int>, other_value double, total array<double>")
+    sums = meet(parts, columns, groups_of(n_sessions, params), keys, add_up, f"{kinds}, item_indices array<int>, other_value double, total array<double>")
     sums = sums.groupBy(*own).agg(F.first("item_indices", ignorenulls=True).alias("item_indices"),
                                   F.first("other_value").alias("other_value"),
                                   Summarizer.sum(array_to_vector("total")).alias("total"))
@@ -172,7 +172,7 @@ def decode(encoded: DataFrame, weights: DataFrame, n: int, n_sessions: int, outp
                                             best=best or none, best_p=best_p or none)
 
     kinds = ", ".join(f"`{c}` string" for c in own)
-    found = _meet(parts.select(*own, "block", "mu", "slots"), layer, _groups(n_sessions, params), keys, score,
+    found = meet(parts.select(*own, "block", "mu", "slots"), layer, groups_of(n_sessions, params), keys, score,
                   f"{kinds}, block int, predicted array<int>, bce double, best array<int>, best_p array<double>")
     pairs = F.transform(F.arrays_zip("best", "best_p"), lambda x: F.struct((-x["best_p"]).alias("p"), x["best"].alias("slot")))
     merged = {

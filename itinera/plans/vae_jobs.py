@@ -84,10 +84,10 @@ class VaeInputs:
 def vae_inputs(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> VaeInputs:
     """Vocabulary, N, the checked content matrix and the initial weights table."""
     build = DatasetBuild(spark, TableLayout(data_dir), params.dataset)
-    return _inputs(build, build.vocabulary, _clean_content(spark, data_dir, params), params)
+    return _inputs(build, build.vocabulary, clean_tour_content(spark, data_dir, params), params)
 
 
-def _clean_content(spark: SparkSession, data_dir: str, params: JobParams) -> DataFrame:
+def clean_tour_content(spark: SparkSession, data_dir: str, params: JobParams) -> DataFrame:
     return clean_content(read_content_embeddings(spark, TableLayout(data_dir).content_embeddings), params.content.dimension)
 
 
@@ -312,7 +312,7 @@ def learn_tour_embeddings(spark: SparkSession, data_dir: str, params: JobParams
     dataset = prepare_dataset(spark, layout, f"{base}/dataset", params.dataset)
     if content_table is None:
         content_table = f"tour_content_{base.rpartition('/')[2]}"
-        _clean_content(spark, data_dir, params).write.mode("overwrite").option("path", f"{base}/content").saveAsTable(content_table)
+        clean_tour_content(spark, data_dir, params).write.mode("overwrite").option("path", f"{base}/content").saveAsTable(content_table)
     training, validation = (dataset.side_narratives(spark, side) for side in ("train", "test"))
     if training.isEmpty():
         return spark.createDataFrame([], "tour_id bigint, tour_index int, embedding array<double>")
