@@ -9,12 +9,15 @@ and emits only the k best candidates of each query, never all pairs. A final
 window per query keeps the k best of its B partial lists (at most B·k rows).
 Nothing is collected to the driver and no group grows with the table.
 
-Approximate search clusters the unit vectors with Spark ML k-means. Each
-candidate lives in its nearest cluster and each query probes its ``n_probe``
-nearest clusters. Large clusters are split into sub-blocks so that one cluster
+Clustered search groups the unit vectors with Spark ML k-means. Each candidate
+lives in its nearest cluster. A query first probes its ``n_probe`` nearest
+clusters. Its k-th best similarity so far then rules out every cluster whose
+centre is too far away, given the largest angle between that centre and its
+members; the query goes on to all others. So nothing is missed: where
+vectors form clusters few are probed, and where they are scattered evenly many are.
+Large clusters are split into sub-blocks so that one cluster
 holding a large share of the items never becomes one task; the per-cluster
-sub-block counts are a table with one row per cluster. Reported similarities
-are exact cosines; only the candidate set is approximate.
+sub-block counts are a table with one row per cluster.
 """
 
 from __future__ import annotations
@@ -118,34 +121,8 @@ def exact_top_k(items: DataFrame, id_col: str, key_col: str, vec_col: str, k: in
     return _final_top_k(partial, k)
 
 
-def approximate_top_k(items: DataFrame, id_col: str, key_col: str, vec_col: str, k: int = 10,
-                      n_clusters: int = 0, n_probe: int = 16, block_size: int = 2048, seed: int = 11) -> DataFrame:
-    """Cluster-probing top-k with exact similarities for the candidates it finds."""
-    spark = items.sparkSession
-    unit = _unit_items(items, id_col, key_col, vec_col)
-    n_items = unit.count()
-    if not n_items:
-        return exact_top_k(items, id_col, key_col, vec_col, k, block_size, n_items=0)
-    clusters = n_clusters or max(1, int(math.sqrt(n_items)))
-    clusters = min(clusters, n_items)
-    probe = min(clusters, n_probe)
-    model = KMeans(k=clusters, seed=seed, maxIter=10, featuresCol="features", predictionCol="cluster").fit(
-        unit.select(array_to_vector("vec").alias("features"))
-    )
-    centers = np.stack(model.clusterCenters())
-    centers = centers / np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-12)
-    bc = spark.sparkContext.broadcast(centers)
-
-    def nearest(batches):
-        for pdf in batches:
-            v = np.stack(pdf["vec"].to_numpy())
-            sims = v @ bc.value.T
-            top = np.argsort(-sims, axis=1, kind="stable")
-            pdf = pdf.assign(home=top[:, 0].astype(np.int32), probes=list(top[:, :probe].astype(np.int32)))
-            yield pdf
-
-    placed = cut_lineage(
-        unit.mapInPandas(nearest, "item string, key string, vec array<double>, home int, probes array<int>"))
+def _probe_clusters(placed: DataFrame, probes: DataFrame, block_size: int, k: int) -> DataFrame:
+    """The ``k`` best candidates of each query in each ``cluster`` that ``probes`` names."""
     sizes = placed.groupBy(F.col("home").alias("cluster")).agg(F.count(F.lit(1)).alias("n"))
     subs = sizes.select("cluster", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(block_size))).cast("int").alias("n_sub"))
     cands = placed.join(F.broadcast(subs), placed.home == subs.cluster).select(
@@ -153,7 +130,6 @@ def approximate_top_k(items: DataFrame, id_col: str, key_col: str, vec_col: str,
         F.pmod(F.xxhash64("item"), F.col("n_sub")).cast("int").alias("sub"),
     )
     # Queries of a cluster are split like its items, so that no task holds more than a block of either.
-    probes = placed.select("item", "key", "vec", F.explode("probes").alias("cluster"))
     askers = probes.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int").alias("n_part"))
     grid = subs.join(askers, "cluster")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
@@ -162,9 +138,65 @@ def approximate_top_k(items: DataFrame, id_col: str, key_col: str, vec_col: str,
         every("n_sub").alias("sub"))
     cands = cands.join(F.broadcast(grid.select("cluster", "n_part")), "cluster").select(
         "c_item", "c_key", "c_vec", "cluster", "sub", every("n_part").alias("part"))
-    partial = (
+    return (
         queries.groupBy("cluster", "sub", "part")
         .cogroup(cands.groupBy("cluster", "sub", "part"))
         .applyInPandas(lambda q, c: _top_k_kernel(k)(q, c), OUT_SCHEMA)
     )
-    return _final_top_k(partial, k)
+
+
+def clustered_top_k(items: DataFrame, id_col: str, key_col: str, vec_col: str, k: int = 10,
+                    n_clusters: int = 0, n_probe: int = 16, block_size: int = 2048, seed: int = 11) -> DataFrame:
+    """The same rows as :func:`exact_top_k`, found without comparing distant clusters."""
+    spark = items.sparkSession
+    unit = _unit_items(items, id_col, key_col, vec_col)
+    n_items = unit.count()
+    if not n_items:
+        return exact_top_k(items, id_col, key_col, vec_col, k, block_size, n_items=0)
+    clusters = n_clusters or max(1, int(math.sqrt(n_items)))
+    clusters = min(clusters, n_items)
+    probe = min(clusters, n_probe)
+    model = KMeans(k=clusters, seed=seed, maxIter=10, featuresCol="features", predictionCol="cluster").fit(
+        unit.select(array_to_vector("vec").alias("features"))
+    )
+    centers = np.stack(model.clusterCenters())
+    centers = centers / np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-12)
+    bc = spark.sparkContext.broadcast(centers)
+
+    def angles(vectors: pd.Series) -> np.ndarray:
+        return np.arccos(np.clip(np.stack(vectors.to_numpy()) @ bc.value.T, -1.0, 1.0))
+
+    def nearest(batches):
+        for pdf in batches:
+            if len(pdf):
+                away = angles(pdf["vec"])
+                top = np.argsort(away, axis=1, kind="stable")
+                yield pdf.assign(home=top[:, 0].astype(np.int32), away=away.min(axis=1), probes=list(top[:, :probe].astype(np.int32)))
+
+    placed = cut_lineage(
+        unit.mapInPandas(nearest, "item string, key string, vec array<double>, home int, away double, probes array<int>"))
+    found = cut_lineage(_probe_clusters(placed, placed.select("item", "key", "vec", F.explode("probes").alias("cluster")),
+                                        block_size, k))
+    if probe == len(centers):
+        return _final_top_k(found, k)
+    # One number per cluster, like the centres.
+    radii = np.full(len(centers), -np.inf)
+    for row in placed.groupBy("home").agg(F.max("away").alias("radius")).collect():
+        radii[row["home"]] = row["radius"]
+    worst = _final_top_k(found, k).groupBy("item").agg(
+        F.when(F.count(F.lit(1)) == k, F.min("similarity")).otherwise(F.lit(-2.0)).alias("worst"))
+
+    def others(batches):
+        for pdf in batches:
+            if len(pdf):
+                # No member of a cluster is nearer than its centre's angle less its radius.
+                bound = np.cos(np.maximum(angles(pdf["vec"]) - radii, 0.0).clip(max=np.pi))
+                open_clusters = (bound >= pdf["worst"].to_numpy()[:, None] - 10.0 ** -TIE_DIGITS) & np.isfinite(radii)
+                np.put_along_axis(open_clusters, np.stack(pdf["probes"].to_numpy()).astype(np.int64), False, axis=1)
+                yield pdf[["item", "key", "vec"]].assign(clusters=[np.flatnonzero(row).astype(np.int32) for row in open_clusters])
+
+    asked = placed.join(worst, "item", "left").withColumn("worst", F.coalesce("worst", F.lit(-2.0)))
+    more = cut_lineage(asked.select("item", "key", "vec", "probes", "worst").mapInPandas(
+        others, "item string, key string, vec array<double>, clusters array<int>"))
+    probes = more.select("item", "key", "vec", F.explode("clusters").alias("cluster"))
+    return _final_top_k(found.unionByName(_probe_clusters(placed, probes, block_size, k)), k)

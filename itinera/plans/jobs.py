@@ -38,7 +38,7 @@ from itinera.operators.narratives import compute_narratives as _compute_narrativ
 from itinera.operators.narratives import length_profile, narrative_clicks_with_locations, split_narrative_sets
 from itinera.operators.popularity import approx_popular_clicks, daily_visitor_sketches, merged_visitor_counts
 from itinera.operators.popularity import approx_tour_visitor_counts as _approx_counts
-from itinera.operators.similarity import approximate_top_k, exact_top_k
+from itinera.operators.similarity import clustered_top_k, exact_top_k
 from itinera.operators.split import split_report as _split_report
 from itinera.operators.validation import destination_payload_failures, tour_payload_failures
 from itinera.plans.dataset import DatasetBuild, dataset_counts
@@ -312,7 +312,7 @@ def content_similar_tours(spark: SparkSession, data_dir: str, params: JobParams
 def approx_content_similar_tours(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Approximate content neighbours by cluster probing, for catalogues too large for all pairs."""
     sim = params.similarity
-    top = approximate_top_k(_content_candidates(spark, data_dir, params), "tour_token", "tour_index",
+    top = clustered_top_k(_content_candidates(spark, data_dir, params), "tour_token", "tour_index",
                             "description_embeddings", sim.k, sim.n_clusters, sim.n_probe, sim.block_size, sim.seed)
     return _neighbour_columns(top)
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
-from itinera.operators.similarity import approximate_top_k, exact_top_k
+from itinera.operators.similarity import clustered_top_k, exact_top_k
 
 
 def items(spark, n=300, d=16, seed=3):
@@ -58,8 +59,23 @@ def test_approximate_recall(spark):
     df, vecs = items(spark)
     want = brute(vecs, 10)
     found = {}
-    for r in approximate_top_k(df, "token", "idx", "vec", k=10, block_size=64).collect():
+    for r in clustered_top_k(df, "token", "idx", "vec", k=10, block_size=64).collect():
         found.setdefault(r["item"], set()).add(r["neighbour"])
     recall = np.mean([len(found.get(i, set()) & {n for n, _ in nb}) / len(nb) for i, nb in want.items()])
     assert recall >= 0.9
     assert all(i not in nbs for i, nbs in found.items())
+
+
+@pytest.mark.parametrize("spread", [0.1, 100.0])
+def test_cluster_search_misses_nothing(spark, spread):
+    """Three thousand vectors around sixty centres, close together or scattered evenly: 54 clusters, of which 6 are probed first."""
+    draw = np.random.default_rng(7)
+    vecs = draw.normal(size=(60, 12))[draw.integers(0, 60, 3000)] + spread * draw.normal(size=(3000, 12))
+    df = spark.createDataFrame([(f"t{i}", i, v.tolist()) for i, v in enumerate(vecs)], "token string, idx long, vec array<double>")
+    own = vecs / np.linalg.norm(vecs, axis=1, keepdims=True)
+    sims = np.round(own @ own.T, 10)
+    np.fill_diagonal(sims, -2)
+    found = clustered_top_k(df, "token", "idx", "vec", k=5, n_probe=6, block_size=500).toPandas()
+    assert len(found) == 5 * 3000
+    at = found["item"].str[1:].astype(int).to_numpy(), found["neighbour"].str[1:].astype(int).to_numpy()
+    assert np.allclose(np.sort(sims[at].reshape(-1)), np.sort(np.sort(sims, axis=1)[:, -5:].reshape(-1)))
