@@ -7,9 +7,11 @@ share the vectors of their group, which their last two bytes give, and have a
 probability within the group by their count.
 
 *Training.* The contexts of all training texts are counted and dealt out in shares
-of bounded size. A first model learns from one share of the texts; tasks then train
-it further, each on a share of the counts, and the results are averaged. Training is
-noise-contrastive estimation in NumPy and grows with the corpus.
+of bounded size. A first model learns from one share; tasks then train it further,
+each on a share of its own, and the results are averaged. Corpora of every size go
+through both steps. Shares are made of neighbouring texts, whatever these say, so a text
+repeated any number of times fills none. Training is noise-contrastive estimation in
+NumPy and grows with the corpus.
 
 *Normalising.* Words with like endings form classes of at most 128. A word's
 probability is that of its class times that within the class, both after the same
@@ -259,10 +261,11 @@ def train(documents: DataFrame, table, model: LogBilinear, tokens: int, steps: i
         if n:
             model.unpack(total / n)
 
-    if shares > 1:
-        some = documents.filter(F.pmod(F.xxhash64(text_col), F.lit(shares)) == 0)
-        fitted(context_counts(some, table, 1, text_col), steps, 0.1)
-    fitted(context_counts(documents, table, shares, text_col), 1 if shares > 1 else steps, 0.05 if shares > 1 else 0.1)
+    counts = cut_lineage(context_counts(documents, table, shares, text_col))
+    first = counts.agg(F.min("share")).first()[0]
+    if first is not None:
+        fitted(counts.filter(F.col("share") == first), steps, 0.1)
+        fitted(counts, 1, 0.05)
 
 
 class Normalised:
