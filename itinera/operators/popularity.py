@@ -87,6 +87,14 @@ def daily_visitor_sketches(clicks: DataFrame, lg_config_k: int = 14) -> DataFram
     )
 
 
+def unite_daily_sketches(sketches: DataFrame) -> DataFrame:
+    """One row per tour and date from sketches of several batches of views."""
+    return sketches.groupBy("tour_id", "date").agg(
+        F.sum("n_views").cast("bigint").alias("n_views"),
+        F.hll_union_agg("visitor_sketch").alias("visitor_sketch"),
+    )
+
+
 def merged_visitor_counts(sketches: DataFrame, min_visitors: int | None = None) -> DataFrame:
     """Per tour: estimated distinct visitors over all given sketch rows, and exact views."""
     out = sketches.groupBy("tour_id").agg(

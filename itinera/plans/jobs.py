@@ -36,7 +36,7 @@ from itinera.operators.cooccurrence import viewed_together
 from itinera.operators.encoding import encode_narratives, multi_hot
 from itinera.operators.narratives import compute_narratives as _compute_narratives
 from itinera.operators.narratives import length_profile, narrative_clicks_with_locations, split_narrative_sets
-from itinera.operators.popularity import approx_popular_clicks, daily_visitor_sketches, merged_visitor_counts
+from itinera.operators.popularity import approx_popular_clicks, merged_visitor_counts
 from itinera.operators.popularity import approx_tour_visitor_counts as _approx_counts
 from itinera.operators.similarity import clustered_top_k, exact_top_k
 from itinera.operators.split import split_report as _split_report
@@ -50,7 +50,13 @@ from itinera.sources.jsonl import read_jsonl, write_jsonl
 from itinera.sources.layout import TableLayout
 from itinera.sources.views import load_destination_clicks, read_tour_views
 from itinera.sources.views import load_mixed_clicks as _load_mixed
-from itinera.streaming.jobs import ingest_clicks, maintain_narratives, maintain_visitor_counts, state_tag
+from itinera.streaming.jobs import (
+    ingest_clicks,
+    maintain_daily_sketches,
+    maintain_narratives,
+    maintain_visitor_counts,
+    state_tag,
+)
 
 DEFAULT = JobParams()
 
@@ -104,14 +110,14 @@ def approx_popular_tour_clicks(spark: SparkSession, data_dir: str, params: JobPa
 def sketched_tour_visitor_counts(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Estimated distinct visitors per tour merged from daily visitor sketches, with exact views.
 
-    The daily sketches are written below the output folder, one partition per
-    date, so later runs can add new dates and merge any window without
-    rescanning older views.
+    Sketches per tour and date are kept below the output folder. A later run reads
+    only files that were added since, and the counts of any window come from its
+    sketches without rescanning views.
     """
-    path = job_dir(spark, data_dir, params, "popularity", "daily_sketches")
-    sketches = daily_visitor_sketches(_build(spark, data_dir, params).clicks)
-    sketches.write.mode("overwrite").partitionBy("date").parquet(path)
-    return merged_visitor_counts(spark.read.parquet(path)).select("tour_id", "n_visitors_est", "n_views")
+    base = _stream_dir(spark, "daily_sketches", data_dir, params)
+    sketches = maintain_daily_sketches(spark, TableLayout(data_dir).tour_views, params.dataset, f"{base}/sketches",
+                                       f"{base}/checkpoint")
+    return merged_visitor_counts(sketches).select("tour_id", "n_visitors_est", "n_views")
 
 
 @temporary_tables()
