@@ -27,8 +27,10 @@ from itinera.operators.encoding import encode_narratives
 from itinera.operators.joins import join_dimension
 from itinera.operators.narratives import collect_session_events
 from itinera.operators.ranking import rank_targets, summed_vectors, unit
-from itinera.plans.vae_jobs import DEFAULT, VaeInputs, clean_tour_content, vae_inputs
+from itinera.plans.dataset import clean_tour_content
+from itinera.plans.vae_jobs import DEFAULT, VaeInputs, vae_inputs
 from itinera.session import cut_lineage, job_dir, temporary_tables
+from itinera.sources.versions import save_version
 
 HIT_RANK = 10
 METHODS = ("popularity", "content", "word2vec", "vae")
@@ -117,5 +119,4 @@ def compare_tour_models(spark: SparkSession, data_dir: str, params: JobParams =
         F.lit(n_sessions).cast("long").alias("n_sessions"),
         share(F.sum((F.col("rank") <= HIT_RANK).cast("double"))).alias("hit_rate"),
         share(F.sum(1 / F.col("rank"))).alias("mean_reciprocal_rank"))
-    found.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return save_version(found, path)

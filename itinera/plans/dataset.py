@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from itinera.config import DatasetParams
+from itinera.config import DatasetParams, JobParams
+from itinera.operators.content import clean_content
 from itinera.operators.narratives import (
     collect_session_events,
     compute_narratives,
@@ -27,10 +28,12 @@ from itinera.operators.narratives import (
 from itinera.operators.popularity import attach_popularity, popular_tours, tour_visitor_counts
 from itinera.operators.split import split_clicks
 from itinera.operators.vocabulary import build_vocabulary
-from itinera.schemas import NARRATIVE_SCHEMA, VOCABULARY_SCHEMA
-from itinera.session import cut_lineage, temporary_tables
+from itinera.schemas import CONTENT_SCHEMA, NARRATIVE_SCHEMA, VOCABULARY_SCHEMA
+from itinera.session import cut_lineage, job_dir, source_signature, temporary_tables
+from itinera.sources.content import read_content_embeddings
 from itinera.sources.jsonl import read_jsonl, write_jsonl
 from itinera.sources.layout import TableLayout
+from itinera.sources.versions import current_version, new_version, save_version
 from itinera.sources.views import load_tour_clicks
 
 
@@ -107,12 +110,45 @@ def dataset_counts(clicks_counts: DataFrame, popular_clicks: DataFrame, all_narr
     )
 
 
+def write_sides(split: DataFrame, path: str) -> None:
+    """Write train and test narratives as JSON Lines, a folder for each side, also where a side has no narrative."""
+    split = cut_lineage(split)
+    for side in ("train", "test"):
+        write_jsonl(split.filter(F.col("side") == side).drop("side"), f"{path}/side={side}")
+
+
+def read_sides(spark: SparkSession, path: str) -> DataFrame:
+    """The narratives that :func:`write_sides` wrote, with their ``side``."""
+    return read_jsonl(spark, path, T.StructType(NARRATIVE_SCHEMA.fields + [T.StructField("side", T.StringType())]))
+
+
 @dataclass(frozen=True)
 class PreparedDataset:
-    vocabulary_path: str
-    all_path: str
-    split_path: str
-    report_path: str
+    """The outputs of one run of :func:`prepare_dataset`."""
+
+    folder: str
+
+    @classmethod
+    def current(cls, spark: SparkSession, out_dir: str) -> PreparedDataset | None:
+        """What the last complete run with this ``out_dir`` wrote."""
+        folder = current_version(spark, out_dir)
+        return cls(folder) if folder else None
+
+    @property
+    def vocabulary_path(self) -> str:
+        return f"{self.folder}/vocabulary"
+
+    @property
+    def all_path(self) -> str:
+        return f"{self.folder}/narratives/all"
+
+    @property
+    def split_path(self) -> str:
+        return f"{self.folder}/narratives/split"
+
+    @property
+    def report_path(self) -> str:
+        return f"{self.folder}/report"
 
     @property
     def train_path(self) -> str:
@@ -130,8 +166,7 @@ class PreparedDataset:
 
     def split_narratives(self, spark: SparkSession) -> DataFrame:
         """Train and test narratives with their ``side``."""
-        schema = T.StructType(NARRATIVE_SCHEMA.fields + [T.StructField("side", T.StringType())])
-        return read_jsonl(spark, self.split_path, schema)
+        return read_sides(spark, self.split_path)
 
     def side_narratives(self, spark: SparkSession, side: str) -> DataFrame:
         return self.split_narratives(spark).filter(F.col("side") == side).drop("side")
@@ -144,25 +179,30 @@ def prepare_dataset(spark: SparkSession, layout: TableLayout, out_dir: str,
 
     The popular clicks, tagged with their split side, are grouped by session once;
     that grouping is materialised in the shared checkpoint folder and the all,
-    train and test narrative sets are cut from it. Each output folder is replaced
-    whole, so a rerun after a stop is safe.
+    train and test narrative sets are cut from it. Each run writes a version of its
+    own, so a stopped run leaves the last one current.
     """
     build = DatasetBuild(spark, layout, params)
-    p = build.params
     sided_events = cut_lineage(build.sided_events)
-    everything, split = split_narrative_sets(sided_events, p.min_narrative_size)
-    out = PreparedDataset(
-        vocabulary_path=f"{out_dir}/vocabulary",
-        all_path=f"{out_dir}/narratives/all",
-        split_path=f"{out_dir}/narratives/split",
-        report_path=f"{out_dir}/report",
-    )
-    write_jsonl(build.vocabulary, out.vocabulary_path)
-    # A folder for each side, also where a side has no narrative.
-    split = cut_lineage(split)
-    for side, path in (("train", out.train_path), ("test", out.test_path)):
-        write_jsonl(split.filter(F.col("side") == side).drop("side"), path)
-    write_jsonl(everything, out.all_path)
-    report = dataset_counts(build.counts, sided_events, out.all_narratives(spark), out.split_narratives(spark))
-    write_jsonl(report.coalesce(1), out.report_path)
+    everything, split = split_narrative_sets(sided_events, build.params.min_narrative_size)
+    with new_version(spark, out_dir) as folder:
+        out = PreparedDataset(folder)
+        write_jsonl(build.vocabulary, out.vocabulary_path)
+        write_sides(split, out.split_path)
+        write_jsonl(everything, out.all_path)
+        report = dataset_counts(build.counts, sided_events, out.all_narratives(spark), out.split_narratives(spark))
+        write_jsonl(report.coalesce(1), out.report_path)
     return out
+
+
+def clean_tour_content(spark: SparkSession, data_dir: str, params: JobParams, renew: bool = False) -> DataFrame:
+    """One usable vector per described tour, from the clean table kept for these inputs.
+
+    The table is written when there is none for the present vectors, or on ``renew``.
+    """
+    raw = TableLayout(data_dir).content_embeddings
+    root = job_dir(spark, source_signature(spark, [raw]), params.content, "content", "clean")
+    current = current_version(spark, root)
+    if current and not renew:
+        return spark.read.schema(CONTENT_SCHEMA).parquet(current)
+    return save_version(clean_content(read_content_embeddings(spark, raw), params.content.dimension), root)

@@ -15,7 +15,6 @@ from dataclasses import replace
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from itinera.config import CLICK_COLUMNS, DatasetParams, JobParams
 from itinera.functions.tokens import event_token, token_tour_id
@@ -29,7 +28,7 @@ from itinera.models.word2vec import (
     word_vectors,
     zero_embeddings,
 )
-from itinera.operators.content import clean_content, content_by_index, content_coverage, content_matrix
+from itinera.operators.content import content_by_index, content_coverage, content_matrix
 from itinera.operators.content import session_content_vectors as _vectors
 from itinera.operators.content import validate_content
 from itinera.operators.cooccurrence import viewed_together
@@ -41,13 +40,14 @@ from itinera.operators.popularity import approx_tour_visitor_counts as _approx_c
 from itinera.operators.similarity import clustered_top_k, exact_top_k
 from itinera.operators.split import split_report as _split_report
 from itinera.operators.validation import destination_payload_failures, tour_payload_failures
-from itinera.plans.dataset import DatasetBuild, dataset_counts
+from itinera.plans.dataset import DatasetBuild, clean_tour_content, dataset_counts, read_sides, write_sides
 from itinera.plans.dataset import prepare_dataset as _prepare_dataset
 from itinera.schemas import NARRATIVE_SCHEMA, VOCABULARY_SCHEMA
-from itinera.session import cut_lineage, job_dir, output_dir, path_exists, source_signature, temporary_tables
+from itinera.session import cut_lineage, job_dir, output_dir, source_signature, temporary_tables
 from itinera.sources.content import read_content_embeddings
 from itinera.sources.jsonl import read_jsonl, write_jsonl
 from itinera.sources.layout import TableLayout
+from itinera.sources.versions import current_version, new_version, save_version
 from itinera.sources.views import load_destination_clicks, read_tour_views
 from itinera.sources.views import load_mixed_clicks as _load_mixed
 from itinera.streaming.jobs import (
@@ -123,7 +123,8 @@ def sketched_tour_visitor_counts(spark: SparkSession, data_dir: str, params: Job
 @temporary_tables()
 def build_vocabulary(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Popular tours numbered densely from 1 in ascending tour id, written as JSON Lines and read back."""
-    path = write_jsonl(_build(spark, data_dir, params).vocabulary, job_dir(spark, data_dir, params, "vocabulary"))
+    with new_version(spark, job_dir(spark, data_dir, params, "vocabulary")) as path:
+        write_jsonl(_build(spark, data_dir, params).vocabulary, path)
     return read_jsonl(spark, path, VOCABULARY_SCHEMA)
 
 
@@ -165,11 +166,9 @@ def _mixed_narratives(build: DatasetBuild) -> DataFrame:
 @temporary_tables()
 def train_test_narratives(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Train and test narratives written as JSON Lines, returned with their side."""
-    path = job_dir(spark, data_dir, params, "train_test_narratives")
-    write_jsonl(_build(spark, data_dir, params).train_test_narratives, path, partition_by=("side",))
-    schema = T.StructType(NARRATIVE_SCHEMA.fields + [T.StructField("side", T.StringType())])
-    back = read_jsonl(spark, path, schema)
-    return back.select("side", "platform", "locale_code", "visitor_id", "session_id", "events", "narrative")
+    with new_version(spark, job_dir(spark, data_dir, params, "train_test_narratives")) as path:
+        write_sides(_build(spark, data_dir, params).train_test_narratives, path)
+    return read_sides(spark, path).select("side", "platform", "locale_code", "visitor_id", "session_id", "events", "narrative")
 
 
 def event_tokens(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
@@ -210,34 +209,25 @@ def validate_event_payloads(spark: SparkSession, data_dir: str, params: JobParam
         .unionByName(tour_payload_failures(spark.read.parquet(layout.path("tour_page_views_legacy")), "tour_page_views_legacy"))
         .unionByName(destination_payload_failures(spark.read.parquet(layout.path("destination_page_views")), "destination_page_views"))
     )
-    path = job_dir(spark, data_dir, params, "quarantine", "event_payloads")
-    failures.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return save_version(failures, job_dir(spark, data_dir, params, "quarantine", "event_payloads"))
 
 
 @temporary_tables()
 def narratives_json_roundtrip(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Narratives and vocabulary written as JSON Lines; the narratives read back with the declared schema."""
     build = _build(spark, data_dir, params)
-    base = job_dir(spark, data_dir, params, "json_roundtrip")
-    write_jsonl(build.vocabulary, f"{base}/vocabulary")
-    write_jsonl(build.narratives, f"{base}/narratives")
+    with new_version(spark, job_dir(spark, data_dir, params, "json_roundtrip")) as base:
+        write_jsonl(build.vocabulary, f"{base}/vocabulary")
+        write_jsonl(build.narratives, f"{base}/narratives")
     return read_jsonl(spark, f"{base}/narratives", NARRATIVE_SCHEMA)
 
 
 # ---------------------------------------------------------------- content vectors and encodings
 
 
-def _content(spark: SparkSession, data_dir: str, params: JobParams) -> DataFrame:
-    return clean_content(read_content_embeddings(spark, TableLayout(data_dir).content_embeddings),
-                         params.content.dimension)
-
-
 def clean_content_embeddings(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """One latest usable vector per tour, written as the catalog later jobs read."""
-    path = job_dir(spark, data_dir, params, "content", "clean")
-    _content(spark, data_dir, params).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return clean_tour_content(spark, data_dir, params, renew=True)
 
 
 def validate_content_embeddings(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
@@ -245,19 +235,17 @@ def validate_content_embeddings(spark: SparkSession, data_dir: str, params: JobP
 
     raw = read_content_embeddings(spark, TableLayout(data_dir).content_embeddings)
     bad = validate_content(raw, params.content.dimension)
-    path = job_dir(spark, data_dir, params, "quarantine", "content_embeddings")
-    bad.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return save_version(bad, job_dir(spark, data_dir, params, "quarantine", "content_embeddings"))
 
 
 def content_embeddings_by_index(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Vocabulary index and content vector of each vocabulary tour that has one."""
-    return content_by_index(_build(spark, data_dir, params).vocabulary, _content(spark, data_dir, params))
+    return content_by_index(_build(spark, data_dir, params).vocabulary, clean_tour_content(spark, data_dir, params))
 
 
 def content_embedding_matrix(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """One content vector per index 0..V, zeros where a tour has none."""
-    return content_matrix(_build(spark, data_dir, params).vocabulary, _content(spark, data_dir, params),
+    return content_matrix(_build(spark, data_dir, params).vocabulary, clean_tour_content(spark, data_dir, params),
                           params.content.dimension)
 
 
@@ -265,13 +253,13 @@ def content_embedding_coverage(spark: SparkSession, data_dir: str, params: JobPa
     """How many vocabulary tours have a content vector, and how many rows are unusable."""
 
     raw = read_content_embeddings(spark, TableLayout(data_dir).content_embeddings)
-    return content_coverage(_build(spark, data_dir, params).vocabulary, _content(spark, data_dir, params), raw,
+    return content_coverage(_build(spark, data_dir, params).vocabulary, clean_tour_content(spark, data_dir, params), raw,
                             params.content.dimension)
 
 
 def session_content_vectors(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """Average content vector of each narrative over its full length."""
-    return _vectors(_build(spark, data_dir, params).narratives, _content(spark, data_dir, params),
+    return _vectors(_build(spark, data_dir, params).narratives, clean_tour_content(spark, data_dir, params),
                     params.content.dimension)
 
 
@@ -299,7 +287,7 @@ def mixed_narrative_index_sequences(spark: SparkSession, data_dir: str, params:
 
 def _content_candidates(spark: SparkSession, data_dir: str, params: JobParams) -> DataFrame:
     vocab = _build(spark, data_dir, params).vocabulary
-    by_index = content_by_index(vocab, _content(spark, data_dir, params))
+    by_index = content_by_index(vocab, clean_tour_content(spark, data_dir, params))
     return by_index.join(vocab, "tour_index")
 
 
@@ -344,14 +332,16 @@ def _word2vec(spark: SparkSession, data_dir: str, params: JobParams, refit: bool
     """
     # Word2Vec reads its input several times (vocabulary, sizes, training): freeze it once.
     narratives = cut_lineage(_build(spark, data_dir, params).narratives)
-    path = _model_dir(spark, data_dir, params)
-    if not refit and path_exists(spark, f"{path}/data/_SUCCESS"):
-        return load_model(path), narratives
+    root = _model_dir(spark, data_dir, params)
+    saved = current_version(spark, root)
+    if saved and not refit:
+        return load_model(saved), narratives
     try:
         model = fit_word2vec(narratives, params.word2vec)
     except EmptyVocabularyError:
         return None, narratives
-    save_model(model, path)
+    with new_version(spark, root) as path:
+        save_model(model, path)
     return model, narratives
 
 

@@ -33,14 +33,15 @@ from itinera.models.vae.scoring import (
     with_modes,
 )
 from itinera.models.vae.training import TrainParams, TrainResult, best_epochs, best_epochs_table, loss_history, train
-from itinera.operators.content import clean_content, content_matrix, vocabulary_tours
+from itinera.operators.content import content_matrix, vocabulary_tours
 from itinera.operators.encoding import encode_narratives, multi_hot
 from itinera.operators.joins import join_dimension
-from itinera.plans.dataset import DatasetBuild, prepare_dataset
+from itinera.plans.dataset import DatasetBuild, clean_tour_content, prepare_dataset
 from itinera.schemas import WEIGHTS_SCHEMA
-from itinera.session import cut_lineage, job_dir, path_exists, source_signature, temporary_tables
+from itinera.session import cut_lineage, job_dir, source_signature, temporary_tables
 from itinera.sources.content import read_content_embeddings
 from itinera.sources.layout import TableLayout
+from itinera.sources.versions import current_version, new_version, save_version
 
 DEFAULT = JobParams()
 KEYS = list(SESSION_KEY)
@@ -87,10 +88,6 @@ def vae_inputs(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT)
     return _inputs(build, build.vocabulary, clean_tour_content(spark, data_dir, params), params)
 
 
-def clean_tour_content(spark: SparkSession, data_dir: str, params: JobParams) -> DataFrame:
-    return clean_content(read_content_embeddings(spark, TableLayout(data_dir).content_embeddings), params.content.dimension)
-
-
 def _inputs(build: DatasetBuild, vocabulary: DataFrame, content: DataFrame, params: JobParams) -> VaeInputs:
     n = vocabulary.count() + 1
     matrix = cut_lineage(content_matrix(vocabulary, content, params.content.dimension))
@@ -169,9 +166,8 @@ def _ranked_tours(scored: DataFrame, inputs: VaeInputs) -> DataFrame:
 @temporary_tables()
 def vae_weights_roundtrip(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT) -> DataFrame:
     """The weights table written to storage and read back with its declared schema."""
-    path = job_dir(spark, data_dir, params, "vae", "weights")
-    vae_inputs(spark, data_dir, params).weights_table.write.mode("overwrite").parquet(path)
-    return spark.read.schema(WEIGHTS_SCHEMA).parquet(path)
+    return save_version(vae_inputs(spark, data_dir, params).weights_table, job_dir(spark, data_dir, params, "vae", "weights"),
+                        WEIGHTS_SCHEMA)
 
 
 def _split_sessions(inputs: VaeInputs, side: str) -> DataFrame:
@@ -190,11 +186,9 @@ def _train(inputs: VaeInputs, data_dir: str, train_params: TrainParams) -> DataF
     spark, params = inputs.build.spark, inputs.params
     result = train(spark, _split_sessions(inputs, "train"), inputs.matrix, inputs.weights, params.vae,
                    train_params, keys=KEYS)
-    history = _trained_dir(spark, data_dir, params, train_params, "trained_history")
-    loss_history(spark, result).write.mode("overwrite").parquet(history)
-    path = _trained_dir(spark, data_dir, params, train_params, "trained_weights")
-    weights_to_table(spark, result.weights).write.mode("overwrite").parquet(path)
-    return spark.read.schema(WEIGHTS_SCHEMA).parquet(path)
+    save_version(loss_history(spark, result), _trained_dir(spark, data_dir, params, train_params, "trained_history"))
+    return save_version(weights_to_table(spark, result.weights),
+                        _trained_dir(spark, data_dir, params, train_params, "trained_weights"), WEIGHTS_SCHEMA)
 
 
 @temporary_tables()
@@ -207,9 +201,8 @@ def train_vae(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT,
 def _trained_weights(inputs: VaeInputs, data_dir: str, train_params: TrainParams) -> DataFrame:
     """The weights that ``train_vae`` saved for these tables; trained now if there are none."""
     spark, params = inputs.build.spark, inputs.params
-    path = _trained_dir(spark, data_dir, params, train_params, "trained_weights")
-    saved = path_exists(spark, f"{path}/_SUCCESS")
-    return spark.read.schema(WEIGHTS_SCHEMA).parquet(path) if saved else _train(inputs, data_dir, train_params)
+    saved = current_version(spark, _trained_dir(spark, data_dir, params, train_params, "trained_weights"))
+    return spark.read.schema(WEIGHTS_SCHEMA).parquet(saved) if saved else _train(inputs, data_dir, train_params)
 
 
 def recommend_unseen_tours(spark: SparkSession, data_dir: str, params: JobParams = DEFAULT,
@@ -239,12 +232,9 @@ def evaluate_trained_vae(spark: SparkSession, data_dir: str, params: JobParams =
         F.size(F.array_intersect("actual_indices", "predicted_indices")).alias("n_hits"))
     ratio = lambda divisor: F.when(F.col(divisor) > 0, F.col("n_hits") / F.col(divisor)).otherwise(0.0)
     rated = {"precision": ratio("n_predicted"), "recall": ratio("n_actual")}
-    path = _trained_dir(spark, data_dir, params, train_params, "evaluation")
-    sizes.withColumns(rated).write.mode("overwrite").parquet(path)
-    evaluation = spark.read.parquet(path)
+    evaluation = save_version(sizes.withColumns(rated), _trained_dir(spark, data_dir, params, train_params, "evaluation"))
     pooled = evaluation.groupBy("side").agg(*[F.sum(c).alias(c) for c in ("n_actual", "n_predicted", "n_hits")])
-    pooled.withColumns(rated).write.mode("overwrite").parquet(
-        _trained_dir(spark, data_dir, params, train_params, "evaluation_pooled"))
+    save_version(pooled.withColumns(rated), _trained_dir(spark, data_dir, params, train_params, "evaluation_pooled"))
     return evaluation
 
 
@@ -261,8 +251,7 @@ def carry_over_vae_weights(spark: SparkSession, data_dir: str, params: JobParams
         for start, end in (old_dates, new_dates))
     weights = init_weights(spark, old.count() + 1, params.vae)
     path = job_dir(spark, data_dir, (params, old_dates, new_dates), "vae", "carried_over_weights")
-    carry_over_weights(weights, old, new, new.count() + 1, params.vae).write.mode("overwrite").parquet(path)
-    return spark.read.schema(WEIGHTS_SCHEMA).parquet(path)
+    return save_version(carry_over_weights(weights, old, new, new.count() + 1, params.vae), path, WEIGHTS_SCHEMA)
 
 
 @temporary_tables()
@@ -271,11 +260,11 @@ def train_vae_early_stopping(spark: SparkSession, data_dir: str, params: JobPara
     """Train with validation on the test sessions after every epoch; stop when recall stalls; keep the two best."""
     inputs = vae_inputs(spark, data_dir, params)
     result = _train_until_stale(inputs, _split_sessions(inputs, "train"), _split_sessions(inputs, "test"), train_params)
-    # All saved epochs replace those of an earlier run together.
+    # All saved epochs take the place of those of an earlier run together.
     saved = [weights_to_table(spark, weights).withColumn("epoch", F.lit(epoch)) for epoch, weights in result.saved.items()]
     if saved:
-        reduce(DataFrame.unionByName, saved).write.mode("overwrite").partitionBy("epoch").parquet(
-            job_dir(spark, data_dir, params, "vae", "best_weights"))
+        save_version(reduce(DataFrame.unionByName, saved), job_dir(spark, data_dir, params, "vae", "best_weights"),
+                     partition_by=["epoch"])
     return _write_epochs(spark, result, train_params, job_dir(spark, data_dir, params, "vae", "early_stop_history"))
 
 
@@ -286,14 +275,13 @@ def _train_until_stale(inputs: VaeInputs, training: DataFrame, validation: DataF
 
 
 def _write_epochs(spark: SparkSession, result: TrainResult, train_params: TrainParams, path: str) -> DataFrame:
-    """One row per epoch with its figures and whether its weights were saved, as read back from ``path``."""
+    """One row per epoch with its figures and whether its weights were saved, as read back from below ``path``."""
     rows = [(r.epoch, r.mean_loss, r.precision, r.recall) for r in result.history]
     history = best_epochs_table(
         spark.createDataFrame(rows, "epoch int, mean_loss double, precision double, recall double"),
         train_params.n_saved,
     ).select("epoch", "mean_loss", "precision", "recall", "saved")
-    history.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return save_version(history, path)
 
 
 @temporary_tables()
@@ -312,7 +300,8 @@ def learn_tour_embeddings(spark: SparkSession, data_dir: str, params: JobParams
     dataset = prepare_dataset(spark, layout, f"{base}/dataset", params.dataset)
     if content_table is None:
         content_table = f"tour_content_{base.rpartition('/')[2]}"
-        clean_tour_content(spark, data_dir, params).write.mode("overwrite").option("path", f"{base}/content").saveAsTable(content_table)
+        with new_version(spark, f"{base}/content") as path:
+            clean_tour_content(spark, data_dir, params).write.mode("overwrite").option("path", path).saveAsTable(content_table)
     training, validation = (dataset.side_narratives(spark, side) for side in ("train", "test"))
     if training.isEmpty():
         return spark.createDataFrame([], "tour_id bigint, tour_index int, embedding array<double>")
@@ -321,7 +310,7 @@ def learn_tour_embeddings(spark: SparkSession, data_dir: str, params: JobParams
     result = _train_until_stale(inputs, inputs.sessions(training), inputs.sessions(validation), train_params)
     _write_epochs(spark, result, train_params, f"{base}/epochs")
     best = result.saved[min(best_epochs(result.history, 1))]
-    weights_to_table(spark, best).write.mode("overwrite").parquet(f"{base}/weights")
+    save_version(weights_to_table(spark, best), f"{base}/weights")
     embedded = embed_descriptions(content, best)
     return join_dimension(embedded, vocabulary_tours(vocabulary), "tour_id", "left", n_rows=inputs.n - 1).select(
         "tour_id", F.col("tour_index").cast("int").alias("tour_index"), "embedding")

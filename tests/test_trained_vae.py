@@ -11,6 +11,7 @@ from itinera.models.vae.training import TrainParams
 from itinera.operators.cooccurrence import viewed_together
 from itinera.plans import expected_sql as sql
 from itinera.plans import jobs, vae_jobs
+from itinera.sources.versions import current_version
 
 PARAMS = jobs.with_dataset(JobParams(), min_visitors_per_tour=40, min_narrative_size=5, test_ratio=0.3)
 TRAINING = TrainParams(epochs=2)
@@ -93,16 +94,16 @@ def test_tour_embeddings_come_from_the_best_saved_model_and_the_named_table(spar
     folders = []
     own = vae_jobs._trained_dir
     monkeypatch.setattr(vae_jobs, "_trained_dir", lambda *a: folders.append(own(*a)) or folders[-1])
-    monkeypatch.delattr(vae_jobs, "clean_content")
+    monkeypatch.delattr(vae_jobs, "clean_tour_content")
     found = {r["tour_id"]: r for r in vae_jobs.learn_tour_embeddings(spark, d, PARAMS, TRAINING, "described_tours").collect()}
     index = {int(r["tour_token"][1:]): r["tour_index"] for r in jobs.build_vocabulary(spark, d, PARAMS).collect()}
     assert found.keys() == vectors.keys() and index
     assert all(r["tour_index"] == index.get(tour) for tour, r in found.items())
-    layer = sorted(spark.read.parquet(f"{folders[0]}/weights").filter("layer = 1").collect(), key=lambda r: r["row"])
+    layer = sorted(spark.read.parquet(current_version(spark, f"{folders[0]}/weights")).filter("layer = 1").collect(), key=lambda r: r["row"])
     w, b = np.asarray([r["weights"] for r in layer]), np.asarray([r["bias"] for r in layer])
     for tour, r in found.items():
         assert np.allclose(r["embedding"], w @ np.asarray(vectors[tour], float) + b, rtol=1e-6, atol=1e-9)
-    epochs = spark.read.parquet(f"{folders[0]}/epochs").collect()
+    epochs = spark.read.parquet(current_version(spark, f"{folders[0]}/epochs")).collect()
     assert len(epochs) == 2 and all(r["mean_loss"] > 0 for r in epochs)
 
 
