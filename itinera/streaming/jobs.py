@@ -68,7 +68,8 @@ def click_stream(spark: SparkSession, view_paths: Sequence[str], params: Dataset
     return flatten_tour_views(views, params.start_date, params.end_date)
 
 
-def _consume(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
+def _consume(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
+             mode: str = "append") -> None:
     """Hand everything that is available to ``write``, batch by batch, then stop."""
     (stream.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
@@ -101,11 +102,14 @@ def maintain_visitor_counts(spark: SparkSession, view_paths: Sequence[str], para
     log = BatchLog(spark, changes, COUNT_SCHEMA, _add_counts)
     clicks = click_stream(spark, view_paths, params, max_files_per_trigger).select("tour_id", "visitor_id")
     one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
-    new_visitors = clicks.filter(F.col("visitor_id").isNotNull()).dropDuplicates(["tour_id", "visitor_id"])
-    added = new_visitors.select("tour_id", one.alias("n_visitors"), none.alias("n_views")).unionByName(
+    # A pair is new if this batch, told by its time, is the only one it occurred in. Unlike dropDuplicates, an
+    # aggregation collapses the views of a pair before the shuffle.
+    pairs = clicks.filter(F.col("visitor_id").isNotNull()).withColumn("at", F.current_timestamp())
+    pairs = pairs.groupBy("tour_id", "visitor_id").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    added = pairs.filter(F.col("first") == F.col("last")).select("tour_id", one.alias("n_visitors"), none.alias("n_views")).unionByName(
         clicks.select("tour_id", none.alias("n_visitors"), one.alias("n_views"))
     )
-    _consume(added, lambda batch, batch_id: log.write(_add_counts(batch), batch_id), checkpoint)
+    _consume(added, lambda batch, batch_id: log.write(_add_counts(batch), batch_id), checkpoint, mode="update")
     log.fold()
     return log.table().withColumn("is_popular", F.col("n_visitors") >= F.lit(params.min_visitors_per_tour))
 
