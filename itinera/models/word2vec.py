@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itinera.config import SESSION_KEY, Word2VecParams
+from itinera.operators.content import average_token_vectors
 
 
 class EmptyVocabularyError(ValueError):
@@ -79,9 +80,12 @@ def word_vectors(model: Word2VecModel) -> DataFrame:
 
 
 def session_embeddings(model: Word2VecModel, narratives: DataFrame) -> DataFrame:
-    """Session key and ``embedding`` (doubles): known-token sum over the full length."""
-    scored = model.transform(narratives.select(*SESSION_KEY, "narrative"))
-    return scored.select(*SESSION_KEY, vector_to_array("embedding").alias("embedding"))
+    """Session key and ``embedding`` (doubles): known-token sum over the full length.
+
+    The vectors are a table that meets the tokens in a join, broadcast only when it is small.
+    """
+    vectors = model.getVectors().select(F.col("word").alias("token"), vector_to_array("vector").alias("vector"))
+    return average_token_vectors(narratives, vectors, model.getVectorSize()).withColumnRenamed("vector", "embedding")
 
 
 def zero_embeddings(narratives: DataFrame, size: int) -> DataFrame:

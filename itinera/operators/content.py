@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itinera.config import SESSION_KEY
-from itinera.functions.tokens import token_tour_id
+from itinera.functions.tokens import token_tour_id, tour_token
 from itinera.operators.joins import DEFAULT_MAX_BROADCAST_BYTES, fits_broadcast, materialise
 
 
@@ -136,26 +136,32 @@ def content_coverage(vocabulary: DataFrame, content: DataFrame, embeddings: Data
 
 def session_content_vectors(narratives: DataFrame, content: DataFrame, dimension: int,
                             max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
-    """Per narrative: sum of its tours' vectors (repeats counted) over its full token count.
+    """Per narrative: sum of its tours' description vectors (repeats counted) over its full token count."""
+    vectors = content.select(tour_token().alias("token"), F.col("description_embeddings").alias("vector"))
+    return average_token_vectors(narratives, vectors, dimension, max_broadcast_bytes)
 
-    When the vector table is provably small it is broadcast: tokens are exploded
+
+def average_token_vectors(narratives: DataFrame, vectors: DataFrame, dimension: int,
+                          max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+    """Per narrative: sum of its tokens' vectors over its full token count; tokens without a vector add zeros.
+
+    ``vectors`` has a ``token``, each at most once, and its ``vector``. When the vector table is provably small it is broadcast: tokens are exploded
     and matched inside the narrative's own partition, and each session's vectors
     are summed there by a JVM vector aggregate, so no vector crosses a shuffle
-    per token. Otherwise the tokens are first counted per (session, tour), so the
+    per token. Otherwise the tokens are first counted per (session, token), so the
     shuffle join with the vector table carries one row per distinct pair, and the
     scaled vectors are summed per session.
     """
     keys = list(SESSION_KEY)
-    vectors, n = materialise(content.select("tour_id", F.col("description_embeddings").alias("_vec")))
+    vectors, n = materialise(vectors.select(F.col("token").alias("_token"), F.col("vector").alias("_vec")))
     tokens = narratives.select(*keys, F.size("narrative").alias("_n"), F.explode_outer("narrative").alias("_token"))
-    tokens = tokens.withColumn("tour_id", token_tour_id("_token"))
     if fits_broadcast(vectors, n, max_broadcast_bytes):
-        joined = tokens.join(F.broadcast(vectors), "tour_id", "left").select(
+        joined = tokens.join(F.broadcast(vectors), "_token", "left").select(
             *keys, "_n", F.coalesce(F.col("_vec"), zeros(dimension)).alias("_w")
         )
     else:
-        pairs = tokens.groupBy(*keys, "_n", "tour_id").agg(F.count(F.lit(1)).alias("_k"))
-        joined = pairs.join(vectors, "tour_id", "left").select(
+        pairs = tokens.groupBy(*keys, "_n", "_token").agg(F.count(F.lit(1)).alias("_k"))
+        joined = pairs.join(vectors, "_token", "left").select(
             *keys, "_n",
             F.coalesce(F.transform("_vec", lambda x: x * F.col("_k")), zeros(dimension, "double")).alias("_w"),
         )
