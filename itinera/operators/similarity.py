@@ -108,7 +108,8 @@ def exact_top_k(items: DataFrame, id_col: str, key_col: str, vec_col: str, k: in
     if n_items is None:
         n_items = unit.count()
     blocks = max(1, math.ceil(n_items / block_size))
-    block = F.pmod(F.xxhash64("item"), F.lit(blocks))
+    # An int, like the grid: Spark sends equal numbers of different types to different partitions.
+    block = F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int")
     grid = F.sequence(F.lit(0), F.lit(blocks - 1))
     queries = unit.select("item", "key", "vec", block.alias("qb"), F.explode(grid).alias("cb"))
     cands = unit.select(F.col("item").alias("c_item"), F.col("key").alias("c_key"), F.col("vec").alias("c_vec"),

@@ -54,6 +54,19 @@ def test_ties_go_to_the_smaller_key_across_blocks(spark):
         assert r["neighbour"] == f"t{copies[r['rank'] - 1]}"
 
 
+def test_blocks_meet_in_every_partition(spark):
+    """Shuffle partitions stay apart, as they do when a catalogue is large."""
+    df, vecs = items(spark)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        found = {(r["item"], r["rank"]): r["similarity"] for r in exact_top_k(df, "token", "idx", "vec", k=5, block_size=64).collect()}
+    finally:
+        spark.conf.set(merging, "true")
+    want = {(item, rank): sim for item, near in brute(vecs, 5).items() for rank, (_, sim) in enumerate(near, start=1)}
+    assert found == pytest.approx(want)
+
+
 def test_approximate_recall(spark):
     """Blocks smaller than the catalogue, so the cluster search runs."""
     df, vecs = items(spark)
