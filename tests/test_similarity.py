@@ -92,3 +92,12 @@ def test_cluster_search_misses_nothing(spark, spread):
     assert len(found) == 5 * 3000
     at = found["item"].str[1:].astype(int).to_numpy(), found["neighbour"].str[1:].astype(int).to_numpy()
     assert np.allclose(np.sort(sims[at].reshape(-1)), np.sort(np.sort(sims, axis=1)[:, -5:].reshape(-1)))
+
+
+@pytest.mark.parametrize("n", [1, 2, 5, 9])
+def test_blocks_without_items(spark, n):
+    """As many blocks as items: some stay empty."""
+    df, vecs = items(spark, n=10)
+    found = exact_top_k(df.filter(f"idx < {n}"), "token", "idx", "vec", k=3, block_size=1).collect()
+    want = brute(vecs[:n], 3)
+    assert {(r["item"], r["rank"]) for r in found} == {(item, rank) for item, near in want.items() for rank in range(1, len(near) + 1)}
