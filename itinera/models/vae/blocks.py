@@ -11,7 +11,9 @@ other layers have a fixed size and go to every task.
   slots, loss and best slots, and these are put together.
 
 Sessions meet a block in groups of about ``group_sessions``, so that a block's
-weights are copied once per group, and a group fits in one task.
+weights are copied once per group, and a group fits in one task. A session's
+predicted slots grow with the catalogue, so the decoder's groups are smaller
+where blocks are wide.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ from itinera.operators.joins import join_dimension
 from itinera.session import cut_lineage
 
 
+# Sessions times slots that a decoded group may have, in decoder blocks. Up to half of these slots are results.
+GROUP_BLOCKS = 4
+
+
 def fixed_layers(weights: DataFrame, layers: Sequence[int], params: VaeParams) -> VaeWeights:
     """NumPy copy of layers whose size doesn't depend on the catalogue."""
     return weights_from_table(weights.filter(F.col("layer").isin(list(layers))), params.max_broadcast_bytes)
@@ -62,8 +68,10 @@ def encoder_input(sessions: DataFrame, scores: DataFrame, n: int, keys: Sequence
         F.lit(other).alias("other_value"))
 
 
-def groups_of(n_sessions: int, params: VaeParams) -> int:
-    return max(1, math.ceil(n_sessions / params.group_sessions))
+def groups_of(n_sessions: int, params: VaeParams, slots: int = 1) -> int:
+    """How many groups of about ``group_sessions``, or of fewer sessions where each has results for many ``slots``."""
+    size = min(params.group_sessions, max(1, GROUP_BLOCKS * params.max_block_cells // slots))
+    return max(1, math.ceil(n_sessions / size))
 
 
 def meet(sessions: DataFrame, weights: DataFrame, groups: int, keys: Sequence[str], score, schema: str) -> DataFrame:
@@ -156,7 +164,7 @@ def decode(encoded: DataFrame, weights: DataFrame, n: int, n_sessions: int, outp
             rounded = np.round(p, 6)
             seen = batch.dense(rows, len(w)) if unseen_only or "loss" in outputs else None
             if "reconstruct" in outputs:
-                predicted += [np.flatnonzero(r >= params.threshold) + first for r in rounded]
+                predicted += [(np.flatnonzero(r >= params.threshold) + first).astype(np.int32) for r in rounded]
             if "loss" in outputs:
                 bce.append(kernels.bce(p, seen))
             if "top_k" in outputs:
@@ -172,7 +180,8 @@ def decode(encoded: DataFrame, weights: DataFrame, n: int, n_sessions: int, outp
                                             best=best or none, best_p=best_p or none)
 
     kinds = ", ".join(f"`{c}` string" for c in own)
-    found = meet(parts.select(*own, "block", "mu", "slots"), layer, groups_of(n_sessions, params), keys, score,
+    groups = groups_of(n_sessions, params, min(size, n))
+    found = meet(parts.select(*own, "block", "mu", "slots"), layer, groups, keys, score,
                   f"{kinds}, block int, predicted array<int>, bce double, best array<int>, best_p array<double>")
     pairs = F.transform(F.arrays_zip("best", "best_p"), lambda x: F.struct((-x["best_p"]).alias("p"), x["best"].alias("slot")))
     merged = {

@@ -50,3 +50,17 @@ def test_no_sessions_give_no_rows(spark):
     scores = spark.range(N).select(F.col("id").cast("int").alias("item_index"), F.lit(0.5).alias("score"))
     for outputs in (["latent"], ["loss", "top_k"]):
         assert blocks.score_sessions(sessions, init_weights(spark, N, params), scores, N, outputs, params).count() == 0
+
+
+def test_sessions_decoded_together_fit_in_memory(spark, monkeypatch):
+    """A wide catalogue means fewer sessions in a task, not more memory."""
+    params = VaeParams(content_dim=5, item_dim=4, hidden_dim=6, latent_dim=3, max_block_cells=1000)
+    made, meet = [], blocks.meet
+    monkeypatch.setattr(blocks, "meet", lambda sessions, weights, groups, *rest: made.append(groups) or meet(sessions, weights, groups, *rest))
+    sessions = spark.range(400).select(F.col("id").cast("string").alias("session"), F.lit("per_item").alias("content_mode"),
+                                       F.array(F.lit(1), F.lit(7)).alias("item_indices"))
+    n = 200
+    scores = spark.range(n).select(F.col("id").cast("int").alias("item_index"), F.lit(0.5).alias("score"))
+    found = blocks.score_sessions(sessions, init_weights(spark, n, params), scores, n, ["reconstruct"], params, ["session"])
+    assert found.count() == 400
+    assert 400 * n / made[-1] <= 4 * params.max_block_cells
