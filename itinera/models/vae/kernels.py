@@ -41,6 +41,17 @@ def item_projection(weights: VaeWeights, embeddings: np.ndarray) -> tuple[np.nda
     return proj, score
 
 
+def item_scores(weights: VaeWeights, embeddings: np.ndarray) -> np.ndarray:
+    """The scalar scores of :func:`item_projection` alone: both layers are linear, so they act as one vector."""
+    return embeddings @ (weights.W[2][0] @ weights.W[1]) + (weights.W[2][0] @ weights.b[1] + weights.b[2][0])
+
+
+def sum_by_key(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of the sorted ``keys``, and the sum of the ``rows`` of each."""
+    distinct, first = np.unique(keys, return_index=True)
+    return distinct, np.add.reduceat(rows, first, axis=0)
+
+
 @dataclass
 class Batch:
     """Visited indices of B sessions, flattened with their session numbers."""
@@ -97,7 +108,8 @@ def encode(weights: VaeWeights, batch: Batch, scores: np.ndarray, mode: str,
     delta = visited - c
     a1 = np.tile(b3 + c * W3.sum(axis=1), (batch.size, 1))
     if batch.flat.size:
-        np.add.at(a1, batch.seg, W3[:, batch.flat].T * delta[:, None])
+        sessions, sums = sum_by_key(batch.seg, W3.T[batch.flat] * delta[:, None])
+        a1[sessions] += sums
     h = relu(a1)
     mu = h @ weights.W[4].T + weights.b[4]
     logvar = h @ weights.W[5].T + weights.b[5]
@@ -181,9 +193,11 @@ def gradients(weights: VaeWeights, embeddings: np.ndarray, batch: Batch, scores:
     da1 = (dmu @ W[4] + dlv @ W[5]) * (fw.a1 > 0)
     grads["b3"] += da1.sum(axis=0)
     # Encoder weights: every slot sees c, visited slots see c + delta.
-    grads["W3"] += np.outer(da1.sum(axis=0), np.full(n, fw.c))
+    grads["W3"] += (da1.sum(axis=0) * fw.c)[:, None]
     if batch.flat.size:
-        np.add.at(grads["W3"].T, batch.flat, da1[batch.seg] * fw.delta[:, None])
+        order = np.argsort(batch.flat, kind="stable")
+        slots, sums = sum_by_key(batch.flat[order], da1[batch.seg[order]] * fw.delta[order, None])
+        grads["W3"][:, slots] += sums.T
     # Gradient of each content score s(i), then of the two content layers.
     ds = np.zeros(n)
     du_all = da1 @ W[3].sum(axis=1)
@@ -192,9 +206,8 @@ def gradients(weights: VaeWeights, embeddings: np.ndarray, batch: Batch, scores:
     if batch.flat.size:
         np.add.at(ds, content_slots(batch, scores, mode), du_visited)
     touched = np.nonzero(ds)[0]
-    proj = embeddings[touched] @ W[1].T + weights.b[1]
     weighted_e = ds[touched] @ embeddings[touched]
-    grads["W2"] += (ds[touched] @ proj)[None, :]
+    grads["W2"] += (W[1] @ weighted_e + weights.b[1] * ds[touched].sum())[None, :]
     grads["b2"] += ds.sum()
     grads["W1"] += np.outer(W[2][0], weighted_e)
     grads["b1"] += W[2][0] * ds.sum()

@@ -102,7 +102,7 @@ def local_steps(batches: Iterable[pd.DataFrame], weights: VaeWeights, state: ker
         # Only the content scores that the batch uses.
         touched = np.union1d(batch.flat, [0])
         scores = np.zeros(weights.width)
-        scores[touched] = kernels.item_projection(weights, e[touched].astype(np.float64))[1]
+        scores[touched] = kernels.item_scores(weights, e[touched].astype(np.float64))
         seeds = rows["_noise"].to_numpy().astype(np.int64).view(np.uint64) + np.uint64(epoch)
         grads, loss = kernels.gradients(weights, e, batch, scores, params.content_mode,
                                         kernels.gaussian(seeds, weights.W[4].shape[0]), params.max_block_cells)

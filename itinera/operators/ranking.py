@@ -26,7 +26,8 @@ SCORE_DIGITS = 6
 def unit(vector: Column) -> Column:
     """The vector at length 1; null for a zero vector."""
     length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
-    return F.when(length > 0, F.transform(vector, lambda x: x / length))
+    # The outer function names the length, or Spark would compute it again for every value.
+    return F.transform(F.array(length), lambda n: F.when(n > 0, F.transform(vector, lambda x: x / n)))[0]
 
 
 def summed_vectors(sessions: DataFrame, items: DataFrame, n_items: int) -> DataFrame:
@@ -79,5 +80,5 @@ def rank_targets(sessions: DataFrame, vectors: DataFrame, items: DataFrame, n_it
             better.append(ahead.sum(axis=1))
         return pd.DataFrame({"session": left["session"], "better": np.concatenate(better)})
 
-    counts = meet(asked, stored, groups_of(n_sessions, params), ["session"], count, "session string, better long")
+    counts = meet(asked, stored, groups_of(n_sessions, params, min(size, n_items)), ["session"], count, "session string, better long")
     return counts.groupBy("session").agg((F.sum("better") + 1).alias("rank"))

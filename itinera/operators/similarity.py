@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from itinera.operators.ranking import unit
 from itinera.session import cut_lineage
 
 OUT_SCHEMA = T.StructType(
@@ -52,13 +53,8 @@ def _unit_items(items: DataFrame, id_col: str, key_col: str, vec_col: str) -> Da
     key = F.col(key_col)
     if not isinstance(items.schema[key_col].dataType, T.StringType):
         key = F.lpad(key.cast("bigint").cast("string"), 20, "0")
-    vec = F.col(vec_col).cast("array<double>")
-    norm = F.sqrt(F.aggregate(vec, F.lit(0.0), lambda acc, x: acc + x * x))
-    return (
-        items.select(F.col(id_col).cast("string").alias("item"), key.alias("key"), vec.alias("vec"), norm.alias("norm"))
-        .filter(F.col("norm") > 0)
-        .select("item", "key", F.transform("vec", lambda x: x / F.col("norm")).alias("vec"))
-    )
+    vec = unit(F.col(vec_col).cast("array<double>"))
+    return items.select(F.col(id_col).cast("string").alias("item"), key.alias("key"), vec.alias("vec")).filter("vec is not null")
 
 
 def _top_k_kernel(k: int):
@@ -104,15 +100,15 @@ def _final_top_k(partial: DataFrame, k: int) -> DataFrame:
 def exact_top_k(items: DataFrame, id_col: str, key_col: str, vec_col: str, k: int = 10,
                 block_size: int = 2048, n_items: int | None = None) -> DataFrame:
     """``item``, ``neighbour``, ``rank`` 1..k and exact cosine ``similarity``; ties by smaller key."""
-    unit = _unit_items(items, id_col, key_col, vec_col)
+    vectors = _unit_items(items, id_col, key_col, vec_col)
     if n_items is None:
-        n_items = unit.count()
+        n_items = vectors.count()
     blocks = max(1, math.ceil(n_items / block_size))
     # An int, like the grid: Spark sends equal numbers of different types to different partitions.
     block = F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int")
     grid = F.sequence(F.lit(0), F.lit(blocks - 1))
-    queries = unit.select("item", "key", "vec", block.alias("qb"), F.explode(grid).alias("cb"))
-    cands = unit.select(F.col("item").alias("c_item"), F.col("key").alias("c_key"), F.col("vec").alias("c_vec"),
+    queries = vectors.select("item", "key", "vec", block.alias("qb"), F.explode(grid).alias("cb"))
+    cands = vectors.select(F.col("item").alias("c_item"), F.col("key").alias("c_key"), F.col("vec").alias("c_vec"),
                         block.alias("cb"), F.explode(grid).alias("qb"))
     partial = (
         queries.groupBy("qb", "cb")
@@ -150,22 +146,22 @@ def clustered_top_k(items: DataFrame, id_col: str, key_col: str, vec_col: str, k
                     n_clusters: int = 0, n_probe: int = 16, block_size: int = 2048, seed: int = 11) -> DataFrame:
     """The same rows as :func:`exact_top_k`, found without comparing distant clusters."""
     spark = items.sparkSession
-    unit = _unit_items(items, id_col, key_col, vec_col)
-    n_items = unit.count()
+    vectors = _unit_items(items, id_col, key_col, vec_col)
+    n_items = vectors.count()
     if not n_items:
         return exact_top_k(items, id_col, key_col, vec_col, k, block_size, n_items=0)
     clusters = n_clusters or max(1, int(math.sqrt(n_items)))
     clusters = min(clusters, n_items)
     probe = min(clusters, n_probe)
     model = KMeans(k=clusters, seed=seed, maxIter=10, featuresCol="features", predictionCol="cluster").fit(
-        unit.select(array_to_vector("vec").alias("features"))
+        vectors.select(array_to_vector("vec").alias("features"))
     )
     centers = np.stack(model.clusterCenters())
     centers = centers / np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-12)
     bc = spark.sparkContext.broadcast(centers)
 
-    def angles(vectors: pd.Series) -> np.ndarray:
-        return np.arccos(np.clip(np.stack(vectors.to_numpy()) @ bc.value.T, -1.0, 1.0))
+    def angles(rows: pd.Series) -> np.ndarray:
+        return np.arccos(np.clip(np.stack(rows.to_numpy()) @ bc.value.T, -1.0, 1.0))
 
     def nearest(batches):
         for pdf in batches:
@@ -175,7 +171,7 @@ def clustered_top_k(items: DataFrame, id_col: str, key_col: str, vec_col: str, k
                 yield pdf.assign(home=top[:, 0].astype(np.int32), away=away.min(axis=1), probes=list(top[:, :probe].astype(np.int32)))
 
     placed = cut_lineage(
-        unit.mapInPandas(nearest, "item string, key string, vec array<double>, home int, away double, probes array<int>"))
+        vectors.mapInPandas(nearest, "item string, key string, vec array<double>, home int, away double, probes array<int>"))
     found = cut_lineage(_probe_clusters(placed, placed.select("item", "key", "vec", F.explode("probes").alias("cluster")),
                                         block_size, k))
     if probe == len(centers):

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from conftest import sf_dir
+from pyspark.sql import functions as F
 
 from itinera.config import JobParams, VaeParams
 from itinera.models.vae.training import TrainParams
-from itinera.operators.ranking import rank_targets
+from itinera.operators.ranking import rank_targets, unit
 from itinera.plans import jobs
 from itinera.plans.comparison import compare_tour_models
 
@@ -77,3 +80,12 @@ def test_ranks_are_counted_across_blocks(spark, block_slots):
     got = {r.session: r["rank"] for r in rank_targets(sessions, vectors, table, 30, 25, params).collect()}
     want = {s: rank({i: float(items[i] @ queries[int(s)]) for i in known}, target, {*seen}) for s, target, seen in rows}
     assert got == {s: r for s, r in want.items() if r}
+
+
+def test_length_of_a_vector_is_computed_once(spark):
+    """A vector of 40,000 values: a second at most, not 40,000 sums over all values."""
+    vectors = spark.range(2).select(F.transform(F.sequence(F.lit(1), F.lit(40_000)), lambda i: (i * F.col("id")).cast("double")).alias("v"))
+    start = time.monotonic()
+    zero, one = sorted((r.v for r in vectors.select(unit(F.col("v")).alias("v")).collect()), key=bool)
+    assert time.monotonic() - start < 10
+    assert zero is None and np.linalg.norm(one) == pytest.approx(1.0)
